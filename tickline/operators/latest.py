@@ -14,7 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.operators.staging import BAR_COLUMNS, intraday_bars, stage_crypto_daily, stage_overview
+from tickline.operators.staging import (
+    BAR_COLUMNS,
+    CRYPTO_BARS_CTE,
+    OVERVIEW_CTE,
+    intraday_bars,
+    stage_crypto_daily,
+    stage_overview,
+)
 
 
 def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,3 +48,19 @@ def latest_overview(raw: DataFrame) -> DataFrame:
     cols = ["symbol", "raw_id", "name", "exchange", "sector", "industry", "market_cap", "pe_ratio",
             "eps", "dividend_yield", "fifty_two_week_high", "fifty_two_week_low", "ingested_at"]
     return newest_per_key(stage_overview(raw), ["symbol"]).select(*cols)
+
+
+# Reference SQL (DuckDB) for the newest-version queries; see staging for the CTEs.
+
+LATEST_CRYPTO_BARS_SQL = "WITH " + CRYPTO_BARS_CTE + """
+SELECT raw_id, symbol, ts, open_usd, high_usd, low_usd, close_usd, volume, market_cap_usd, ingested_at
+FROM crypto WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ingested_at DESC, raw_id DESC) = 1
+"""
+
+LATEST_OVERVIEW_SQL = "WITH " + OVERVIEW_CTE + """
+SELECT symbol, raw_id, name, exchange, sector, industry, market_cap, pe_ratio, eps, dividend_yield,
+       fifty_two_week_high, fifty_two_week_low, ingested_at
+FROM overview
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ingested_at DESC, raw_id DESC) = 1
+"""

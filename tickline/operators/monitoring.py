@@ -180,3 +180,91 @@ def recent_ingestions(log: DataFrame, n: int = DEFAULT_RECENT_ROWS) -> DataFrame
     order = [F.col("ingested_at").desc(), F.col("request_id").desc(), F.col("position").desc()]
     top = log.select(*cols).distinct().orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
+
+
+# Reference SQL (DuckDB) for the monitoring queries, with as_of the newest log time.
+_LOADED_SQL = "coalesce(loaded, records_loaded > 0)"
+
+FAILED_INGESTIONS_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT request_id, position, run_id, data_type, symbol, success, {_LOADED_SQL} AS is_loaded
+    FROM ingest_log WHERE run_id IS NOT NULL
+)
+SELECT run_id, data_type, count(*) AS items,
+       count(*) FILTER (WHERE NOT success) AS failed,
+       count(*) FILTER (WHERE is_loaded) AS loaded,
+       count(*) FILTER (WHERE NOT success) > 0 AS gate_failed,
+       coalesce(list_sort(list_distinct(list(symbol) FILTER (WHERE NOT success))), []) AS failed_symbols
+FROM l GROUP BY run_id, data_type
+"""
+
+RECOVERY_WORKLIST_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT request_id, position, symbol, data_type, ingested_at, {_LOADED_SQL} AS is_loaded
+    FROM ingest_log
+),
+newest AS (
+    SELECT * FROM l
+    QUALIFY row_number() OVER (PARTITION BY symbol, data_type
+                               ORDER BY ingested_at DESC, request_id DESC, position DESC) = 1
+),
+failures AS (
+    SELECT symbol, data_type, max(ingested_at) AS last_failure_at FROM l WHERE NOT is_loaded GROUP BY ALL
+)
+SELECT n.symbol, n.data_type, f.last_failure_at
+FROM newest n JOIN failures f ON n.symbol = f.symbol AND n.data_type = f.data_type
+WHERE NOT n.is_loaded
+"""
+
+LAST_INGESTION_SQL = f"""
+SELECT max(ingested_at) FILTER (WHERE success) AS last_success_at,
+       max(ingested_at) FILTER (WHERE {_LOADED_SQL}) AS last_loaded_at
+FROM ingest_log
+"""
+
+DATA_FRESHNESS_SQL = f"""
+WITH a AS (SELECT max(ingested_at) AS as_of FROM ingest_log),
+s AS (
+    SELECT symbol, any_value(as_of) AS as_of,
+           max(ingested_at) FILTER (WHERE {_LOADED_SQL}) AS last_loaded_at
+    FROM ingest_log, a WHERE ingested_at <= as_of GROUP BY symbol
+),
+aged AS (SELECT *, (epoch_us(as_of) - epoch_us(last_loaded_at)) / 1000000.0 AS age_seconds FROM s)
+SELECT symbol, last_loaded_at, age_seconds,
+       CASE WHEN age_seconds < 300 THEN 'green' WHEN age_seconds < 900 THEN 'yellow' ELSE 'red' END AS band
+FROM aged
+"""
+
+_WINDOW_ROWS_SQL = """
+WITH a AS (SELECT max(ingested_at) AS as_of FROM ingest_log),
+w AS (
+    SELECT DISTINCT request_id, position, data_type, success
+    FROM ingest_log, a WHERE ingested_at > as_of - INTERVAL 24 HOUR AND ingested_at <= as_of
+)
+"""
+
+_RATES_SQL = """count(*) AS total, count(*) FILTER (WHERE success) AS succeeded,
+       count(*) FILTER (WHERE NOT success) AS failed,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE success) / count(*) END AS success_rate"""
+
+SUCCESS_RATE_24H_SQL = _WINDOW_ROWS_SQL + f"SELECT {_RATES_SQL} FROM w\n"
+SUCCESS_RATE_BY_FEED_SQL = _WINDOW_ROWS_SQL + f"SELECT data_type, {_RATES_SQL} FROM w GROUP BY data_type\n"
+
+ROLLING_LATENCY_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT request_id, position, symbol, data_type, ingested_at, requested_at
+    FROM ingest_log WHERE {_LOADED_SQL} AND requested_at IS NOT NULL
+),
+x AS (SELECT *, (epoch_us(ingested_at) - epoch_us(requested_at)) / 1000000.0 AS latency_seconds FROM l)
+SELECT request_id, position, symbol, data_type, ingested_at, latency_seconds,
+       avg(latency_seconds) OVER (PARTITION BY symbol, data_type ORDER BY ingested_at
+                                  RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) AS rolling_mean_seconds
+FROM x
+"""
+
+RECENT_INGESTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingested_at DESC, request_id DESC, position DESC) AS INTEGER) AS rank, *
+FROM (SELECT DISTINCT request_id, position, run_id, symbol, data_type, records_loaded, ingested_at, success,
+                      loaded, error FROM ingest_log)
+ORDER BY rank LIMIT 100
+"""

@@ -187,3 +187,159 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
                               F.inline(F.array(*checks)))
     bad = exploded.where(F.col("raw_value").isNotNull() & ~F.col("ok"))
     return bad.select("raw_id", "symbol", "interval", "bar_key", "field", "raw_value").distinct()
+
+
+# Reference SQL (DuckDB, over the stored tables registered as views under their
+# own names) stating what the staging operators return; tests compare them.
+
+# Stored documents once per id, the series member named by each row's interval
+# (a repeated key keeps its last occurrence), and its typed members.
+INTRADAY_BARS_CTE = """
+docs AS (
+    SELECT DISTINCT id AS raw_id, symbol, coalesce("interval", '1min') AS "interval", ingested_at,
+           CASE WHEN json_valid(raw_data) THEN raw_data END AS doc
+    FROM raw_intraday
+),
+series AS (
+    SELECT d.raw_id, d.symbol, d."interval", d.ingested_at, j.value AS series
+    FROM docs d, json_each(d.doc) j
+    WHERE json_type(d.doc) = 'OBJECT' AND j.key = 'Time Series (' || d."interval" || ')'
+    QUALIFY row_number() OVER (PARTITION BY d.raw_id, j.key ORDER BY j.id DESC) = 1
+),
+members AS (
+    SELECT s.raw_id, s.symbol, s."interval", s.ingested_at,
+           CASE WHEN json_type(s.series) = 'OBJECT' THEN m.key END AS bar_key, m.value AS bar,
+           json_type(s.series) AS series_type
+    FROM series s, json_each(s.series) m
+    WHERE json_type(s.series) IN ('OBJECT', 'ARRAY')
+    QUALIFY json_type(s.series) = 'ARRAY'
+         OR row_number() OVER (PARTITION BY s.raw_id, m.key ORDER BY m.id DESC) = 1
+),
+bars AS (
+    SELECT raw_id, symbol, "interval",
+           CASE WHEN regexp_full_match(bar_key, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN TRY_CAST(bar_key AS TIMESTAMP) END AS ts,
+           TRY_CAST(json_extract_string(bar, '$."1. open"') AS DECIMAL(18,4)) AS open_price,
+           TRY_CAST(json_extract_string(bar, '$."2. high"') AS DECIMAL(18,4)) AS high_price,
+           TRY_CAST(json_extract_string(bar, '$."3. low"') AS DECIMAL(18,4)) AS low_price,
+           TRY_CAST(json_extract_string(bar, '$."4. close"') AS DECIMAL(18,4)) AS close_price,
+           CASE WHEN regexp_full_match(json_extract_string(bar, '$."5. volume"'), '[+-]?[0-9]+')
+                THEN TRY_CAST(json_extract_string(bar, '$."5. volume"') AS BIGINT) END AS volume,
+           ingested_at
+    FROM members
+),
+latest AS (
+    SELECT * FROM bars WHERE ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, "interval", ts ORDER BY ingested_at DESC, raw_id DESC) = 1
+)
+"""
+
+STG_INTRADAY_INTERVALS_SQL = "WITH " + INTRADAY_BARS_CTE + """
+SELECT raw_id, symbol, "interval", ts, open_price, high_price, low_price, close_price, volume, ingested_at
+FROM bars
+"""
+
+STG_INTRADAY_SQL = STG_INTRADAY_INTERVALS_SQL + """WHERE "interval" = '1min'
+"""
+
+LATEST_BARS_SQL = "WITH " + INTRADAY_BARS_CTE + """
+SELECT raw_id, symbol, "interval", ts, open_price, high_price, low_price, close_price, volume, ingested_at
+FROM latest
+"""
+
+QUARANTINE_BAD_BARS_SQL = "WITH " + INTRADAY_BARS_CTE + """,
+checks AS (
+    SELECT raw_id, symbol, "interval", bar_key, 'key' AS field, bar_key AS raw_value,
+           regexp_full_match(bar_key, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           AND TRY_CAST(bar_key AS TIMESTAMP) IS NOT NULL AS ok
+    FROM members WHERE series_type = 'OBJECT'
+    UNION ALL
+    SELECT raw_id, symbol, "interval", bar_key, f.field, json_extract_string(bar, '$."' || f.field || '"'),
+           CASE WHEN f.field = '5. volume'
+                THEN regexp_full_match(json_extract_string(bar, '$."' || f.field || '"'), '[+-]?[0-9]+')
+                     AND TRY_CAST(json_extract_string(bar, '$."' || f.field || '"') AS BIGINT) IS NOT NULL
+                ELSE TRY_CAST(json_extract_string(bar, '$."' || f.field || '"') AS DECIMAL(18,4)) IS NOT NULL END
+    FROM members, (VALUES ('1. open'), ('2. high'), ('3. low'), ('4. close'), ('5. volume')) f(field)
+    WHERE series_type = 'OBJECT'
+)
+SELECT raw_id, symbol, "interval", bar_key, field, raw_value
+FROM checks WHERE raw_value IS NOT NULL AND NOT ok
+"""
+
+_NUMBER = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _number_sql(text: str) -> str:
+    """DuckDB: numeric text as double, anything else null."""
+    return f"CASE WHEN regexp_full_match({text}, {_NUMBER}) THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def _field_sql(field: str) -> str:
+    """DuckDB: the text of one member of a bar object."""
+    return f"""json_extract_string(bar, '$."{field}"')"""
+
+
+CRYPTO_BARS_CTE = """
+docs AS (
+    SELECT DISTINCT id AS raw_id, symbol, ingested_at,
+           CASE WHEN json_valid(raw_data) THEN raw_data END AS doc
+    FROM raw_crypto_daily
+),
+series AS (
+    SELECT d.raw_id, d.symbol, d.ingested_at, j.value AS series
+    FROM docs d, json_each(d.doc) j
+    WHERE json_type(d.doc) = 'OBJECT' AND j.key = 'Time Series (Digital Currency Daily)'
+    QUALIFY row_number() OVER (PARTITION BY d.raw_id, j.key ORDER BY j.id DESC) = 1
+),
+members AS (
+    SELECT s.raw_id, s.symbol, s.ingested_at, m.key AS day_key, m.value AS bar
+    FROM series s, json_each(s.series) m
+    WHERE json_type(s.series) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY s.raw_id, m.key ORDER BY m.id DESC) = 1
+),
+crypto AS (
+    SELECT raw_id, symbol,
+           CASE WHEN regexp_full_match(day_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(TRY_CAST(day_key AS DATE) AS TIMESTAMP) END AS ts,
+""" + "".join(f"           {_number_sql(_field_sql(field))} AS {name},\n" for field, name in CRYPTO_FIELDS) + """           ingested_at
+    FROM members
+)
+"""
+
+STG_CRYPTO_DAILY_SQL = "WITH " + CRYPTO_BARS_CTE + """
+SELECT raw_id, symbol, ts, open_usd, high_usd, low_usd, close_usd, volume, market_cap_usd, ingested_at FROM crypto
+"""
+
+_VALUE_TEXT = "(value ->> '$')"
+
+OVERVIEW_CTE = """
+docs AS (
+    SELECT DISTINCT id AS raw_id, ingested_at, CASE WHEN json_valid(raw_data) THEN raw_data END AS doc
+    FROM raw_overview
+),
+fields AS (
+    SELECT d.raw_id, d.ingested_at, j.key, j.value, j.type
+    FROM docs d, json_each(d.doc) j
+    WHERE json_type(d.doc) = 'OBJECT'
+    QUALIFY row_number() OVER (PARTITION BY d.raw_id, j.key ORDER BY j.id DESC) = 1
+),
+snapshots AS (
+    SELECT raw_id, ingested_at,
+           max(CASE WHEN key = 'Symbol' AND type = 'VARCHAR' THEN value ->> '$' END) AS symbol,
+""" + "".join(
+    f"           max(CASE WHEN key = '{field}' THEN value ->> '$' END) AS {name},\n"
+    for field, name in OVERVIEW_TEXT_FIELDS
+) + ",\n".join(
+    f"           max(CASE WHEN key = '{field}' THEN {_number_sql(_VALUE_TEXT)} END) AS {name}"
+    for field, name in OVERVIEW_NUMBER_FIELDS
+) + """
+    FROM fields GROUP BY raw_id, ingested_at
+),
+overview AS (
+    SELECT raw_id, symbol, name, exchange, sector, industry, market_cap, pe_ratio, eps, dividend_yield,
+           fifty_two_week_high, fifty_two_week_low, ingested_at
+    FROM snapshots WHERE symbol IS NOT NULL AND length(symbol) > 0
+)
+"""
+
+STG_OVERVIEW_SQL = "WITH " + OVERVIEW_CTE + "SELECT * FROM overview\n"

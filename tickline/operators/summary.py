@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions import exact_vwap, weighted_close_units
 from tickline.operators.latest import latest_bars
-from tickline.operators.staging import DEFAULT_INTERVAL
+from tickline.operators.staging import DEFAULT_INTERVAL, INTRADAY_BARS_CTE
 
 SUMMARY_COLUMNS = [
     "open_price", "high_price", "low_price", "close_price", "total_volume", "vwap", "record_count",
@@ -65,3 +65,39 @@ def session_open_close(raw: DataFrame, interval: str = DEFAULT_INTERVAL) -> Data
         F.min_by("open_price", "ts").alias("open_price"),
         F.max_by("close_price", "ts").alias("close_price"),
     )
+
+
+# Reference SQL (DuckDB) for the summaries.  The VWAP divides an exact integer
+# count of 1/10000 units by the volume and rounds once, half up.
+def _summary_sql(keys: str, where: str) -> str:
+    return "WITH " + INTRADAY_BARS_CTE + f"""
+SELECT {keys}, CAST(ts AS DATE) AS trade_date,
+       first(open_price ORDER BY ts) AS open_price,
+       max(high_price) AS high_price,
+       min(low_price) AS low_price,
+       first(close_price ORDER BY ts DESC) AS close_price,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       CASE WHEN sum(volume) IS NULL OR sum(volume) = 0 THEN NULL
+            ELSE CAST(CAST(
+                (CASE WHEN (sum(CASE WHEN close_price IS NOT NULL AND volume IS NOT NULL
+                                     THEN CAST(close_price * 10000 AS HUGEINT) * volume END) < 0)
+                           <> (sum(volume) < 0) THEN -1 ELSE 1 END)
+                * ((2 * abs(sum(CASE WHEN close_price IS NOT NULL AND volume IS NOT NULL
+                                     THEN CAST(close_price * 10000 AS HUGEINT) * volume END))
+                    + abs(sum(volume))) // (2 * abs(sum(volume))))
+            AS DECIMAL(18,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(18,4)) END AS vwap,
+       count(*) AS record_count
+FROM latest {where}
+GROUP BY ALL
+"""
+
+
+DAILY_SUMMARY_SQL = _summary_sql("symbol", """WHERE "interval" = '1min'""")
+DAILY_SUMMARY_INTERVALS_SQL = _summary_sql('symbol, "interval"', "")
+
+SESSION_OPEN_CLOSE_SQL = "WITH " + INTRADAY_BARS_CTE + """
+SELECT symbol, CAST(ts AS DATE) AS trade_date, min(ts) AS first_bar_ts, max(ts) AS last_bar_ts,
+       first(open_price ORDER BY ts) AS open_price, first(close_price ORDER BY ts DESC) AS close_price
+FROM latest WHERE "interval" = '1min'
+GROUP BY ALL
+"""

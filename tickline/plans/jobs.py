@@ -293,7 +293,7 @@ def stream_ingest(spark, folder):
     return stream_ingest_jobs.current_log(lake, requests_df, load_time)
 
 
-def paced_live_ingest(spark, folder, quota: int = 100, period_seconds: float = 1.0):
+def paced_live_ingest(spark, folder, quota: int = 100, period_seconds: float = 1.0, partitions: int = 8):
     """The live fetch loop (pacing, retries, classification) run on executors
     against the archived responses as transport.  The quota is raised from the
     service's five calls a minute because replayed calls cost nothing."""
@@ -305,4 +305,4 @@ def paced_live_ingest(spark, folder, quota: int = 100, period_seconds: float = 1
     )
     with_archive = routed.join(archive, ["request_id", "position"], "left")
     return live.fetch_live(with_archive, live.ReplayTransport(), quota=quota, period_seconds=period_seconds,
-                           base_delay=0.0)
+                           base_delay=0.0, partitions=partitions)

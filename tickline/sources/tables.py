@@ -20,9 +20,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream: new files under the path arrive as new rows."""
+    """The table as a file stream.  The export folder is watched and files named
+    like the table (``<name>.parquet`` or ``<name>*.parquet`` for later drops)
+    arrive as new rows; ``max_files_per_trigger`` bounds one micro-batch."""
     configure(spark)
-    reader = spark.readStream.schema(SOURCE_TABLES[name])
+    reader = spark.readStream.schema(SOURCE_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder.rstrip("/"))
