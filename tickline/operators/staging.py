@@ -21,6 +21,7 @@ from tickline.functions import (
     price,
     whole_number,
 )
+from tickline.session import configure
 
 DEFAULT_INTERVAL = "1min"
 CRYPTO_SERIES = "Time Series (Digital Currency Daily)"
@@ -78,7 +79,7 @@ def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> Data
     A row's interval (null means 1min) names the series member that is read;
     ``intervals`` optionally restricts the scan (pushed down to Parquet).
     """
-    spark = raw.sparkSession
+    spark = configure(raw.sparkSession)
     if intervals is not None:
         cond = F.col("interval").isin(*intervals)
         if DEFAULT_INTERVAL in intervals:
@@ -130,7 +131,7 @@ def stage_intraday(raw: DataFrame, intervals: list[str] | None = None) -> DataFr
 def stage_crypto_daily(raw: DataFrame) -> DataFrame:
     """Daily crypto bars in US dollars, one per stored document (copies of an id
     count once) and series date.  A series that is not an object gives no rows."""
-    spark = raw.sparkSession
+    spark = configure(raw.sparkSession)
     docs = raw.select(
         F.col("id").alias("raw_id"),
         "symbol",
@@ -149,6 +150,7 @@ def stage_crypto_daily(raw: DataFrame) -> DataFrame:
 def stage_overview(raw: DataFrame) -> DataFrame:
     """Company fundamentals, one row per stored snapshot (copies of an id count
     once) whose document is an object with a non-empty text ``Symbol``."""
+    configure(raw.sparkSession)
     doc = json_document("raw_data")
     docs = raw.select(
         F.col("id").alias("raw_id"),
