@@ -21,6 +21,7 @@ from tickline.functions import (
     price,
     whole_number,
 )
+from tickline.operators.parallel import spread_for_parsing
 from tickline.session import configure
 
 DEFAULT_INTERVAL = "1min"
@@ -85,7 +86,7 @@ def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> Data
         if DEFAULT_INTERVAL in intervals:
             cond = cond | F.col("interval").isNull()
         raw = raw.where(cond)
-    docs = raw.select(
+    docs = spread_for_parsing(raw).select(
         F.col("id").alias("raw_id"),
         "symbol",
         F.coalesce(F.col("interval"), F.lit(DEFAULT_INTERVAL)).alias("interval"),
@@ -132,7 +133,7 @@ def stage_crypto_daily(raw: DataFrame) -> DataFrame:
     """Daily crypto bars in US dollars, one per stored document (copies of an id
     count once) and series date.  A series that is not an object gives no rows."""
     spark = configure(raw.sparkSession)
-    docs = raw.select(
+    docs = spread_for_parsing(raw).select(
         F.col("id").alias("raw_id"),
         "symbol",
         "ingested_at",
@@ -152,7 +153,7 @@ def stage_overview(raw: DataFrame) -> DataFrame:
     once) whose document is an object with a non-empty text ``Symbol``."""
     configure(raw.sparkSession)
     doc = json_document("raw_data")
-    docs = raw.select(
+    docs = spread_for_parsing(raw).select(
         F.col("id").alias("raw_id"),
         "ingested_at",
         F.try_variant_get(doc, '$["Symbol"]', "variant").alias("symbol_value"),

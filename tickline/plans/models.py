@@ -12,7 +12,9 @@ Re-merging the same rows leaves the tables unchanged.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,29 +54,37 @@ def read_bars(lake: Lakehouse) -> DataFrame:
     return lake.read("intraday_bars").select(*BAR_COLUMNS)
 
 
-def merge_bars(lake: Lakehouse, new_raw: DataFrame) -> DataFrame:
+def merge_bars(lake: Lakehouse, new_raw: DataFrame) -> list[date]:
     """Upsert the bars of newly stored documents into the bar table; an incoming
     version replaces a stored one only when its (ingested_at, raw_id) is
-    greater.  Returns the touched trade dates (checkpointed)."""
+    greater.  Returns the touched trade dates.
+
+    The touched dates are collected to the driver: one value per calendar day,
+    so their number is bounded by the span of the data, not its size.  As
+    literals they prune the bar table to exactly those partitions."""
     checkpoint_root(lake.spark)
-    incoming = latest_bars(new_raw).withColumn("trade_date", F.to_date("ts")).checkpoint()
-    touched = incoming.select("trade_date").distinct().checkpoint()
-    stored = lake.read("intraday_bars").join(touched, "trade_date", "left_semi")
-    merged = newest_per_key(stored.unionByName(incoming), ["symbol", "interval", "ts"]).checkpoint()
-    lake.overwrite_partitions(merged, "intraday_bars")
+    incoming = latest_bars(new_raw).withColumn("trade_date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in incoming.select("trade_date").distinct().collect())
+        if not touched:
+            return []
+        stored = lake.read("intraday_bars").where(F.col("trade_date").isin(touched))
+        merged = newest_per_key(stored.unionByName(incoming), ["symbol", "interval", "ts"]).checkpoint()
+        lake.overwrite_partitions(merged, "intraday_bars")
+    finally:
+        incoming.unpersist()
     return touched
 
 
-def merge_summary(lake: Lakehouse, touched: DataFrame, interval: str = DEFAULT_INTERVAL) -> None:
+def merge_summary(lake: Lakehouse, touched: list[date], interval: str = DEFAULT_INTERVAL) -> None:
     """Recompute the summary of the touched trade dates from all their stored bars."""
-    bars = lake.read("intraday_bars").join(touched, "trade_date", "left_semi").where(
-        F.col("interval") == interval
-    )
-    fresh = summarize_days(bars, ["symbol"]).select(*SUMMARY_COLUMNS).checkpoint()
-    lake.overwrite_partitions(fresh, "fct_market_summary")
+    if not touched:
+        return
+    bars = lake.read("intraday_bars").where(F.col("trade_date").isin(touched) & (F.col("interval") == interval))
+    lake.overwrite_partitions(summarize_days(bars, ["symbol"]).select(*SUMMARY_COLUMNS), "fct_market_summary")
 
 
-def upsert(lake: Lakehouse, new_raw: DataFrame, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+def upsert(lake: Lakehouse, new_raw: DataFrame, interval: str = DEFAULT_INTERVAL) -> list[date]:
     """Merge new documents into the bar table, then refresh the touched days of
     the summary.  Returns the touched trade dates."""
     touched = merge_bars(lake, new_raw)

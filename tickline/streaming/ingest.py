@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,16 +47,18 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
     lake.overwrite_partitions(attempts, ATTEMPTS, "batch_id")
     touched = attempts.select(*KEY).distinct().checkpoint()
     stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA).join(touched, KEY, "left_semi").drop("batch_id")
-    resolved = resolve_attempts(stored).checkpoint()
-    valid_touched = valid.join(touched, KEY, "left_semi").checkpoint()
+    resolved = resolve_attempts(stored).persist(StorageLevel.MEMORY_AND_DISK)
+    valid_touched = valid.join(touched, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     delivered = valid_touched.join(
         resolved.where(F.col("outcome") == "data").select(*KEY, "payload"), KEY
-    ).checkpoint()
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     bronze = append_bronze(lake, delivered, load_time)
     outcomes = outcome_rows(valid_touched, resolved, bronze, load_time)
     lake.overwrite_partitions(
-        outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(), OUTCOMES, "batch_id"
+        outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), OUTCOMES, "batch_id"
     )
+    for frame in (delivered, valid_touched, resolved):
+        frame.unpersist()
 
 
 def stream_ingest(lake: Lakehouse, requests: DataFrame, response_stream: DataFrame, load_time: datetime | str,
