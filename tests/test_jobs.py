@@ -118,3 +118,24 @@ def test_create_layers_is_idempotent(spark, tmp_path):
     second = sorted(lake.create_layers().collect())
     assert first == second and len(first) == 6
     assert spark.catalog.tableExists("raw.raw_intraday") and spark.catalog.tableExists("transformed.fct_market_summary")
+
+
+def test_recovery_rerun_requests_cover_the_worklist(spark, tmp_path, folder):
+    from tickline.operators.monitoring import recovery_worklist
+
+    log = read_table(spark, folder, "ingest_log")
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    requests, result = ingest.recovery_rerun(lake, read_table(spark, folder, "fetch_responses"),
+                                             default_load_time(spark, folder))
+    expected = {}
+    for row in recovery_worklist(log).collect():
+        if len(row["symbol"]) <= 10:
+            expected.setdefault(row["data_type"], set()).add(row["symbol"])
+    got = {r["data_type"]: r for r in requests.collect()}
+    assert set(got) == set(expected)
+    for data_type, row in got.items():
+        assert row["symbols"] == sorted(expected[data_type]) and row["run_id"]
+        assert row["interval"] == ("1min" if data_type == "intraday" else None)
+    logged = result.outcomes.count()
+    assert logged == sum(len(v) for v in expected.values())
+    assert lake.read("ingest_log").count() == logged

@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from tickline.operators import latest, monitoring, quality, requests, responses, staging, summary
-from tickline.plans import jobs
+from tickline.plans import ingest, jobs
 
 CASES = {
     "stg_intraday": (jobs.stg_intraday, staging.STG_INTRADAY_SQL),
@@ -39,6 +39,7 @@ CASES = {
     "quality_not_null": (jobs.quality_not_null, quality.QUALITY_NOT_NULL_SQL),
     "quality_contracts": (jobs.quality_contracts, quality.QUALITY_CONTRACTS_SQL),
     "bronze_distinct": (jobs.bronze_distinct, quality.BRONZE_DISTINCT_SQL),
+    "scheduled_tick": (jobs.scheduled_tick, ingest.SCHEDULED_TICK_SQL),
 }
 
 

@@ -18,9 +18,9 @@ from tickline.operators.staging import (
     BAR_COLUMNS,
     CRYPTO_BARS_CTE,
     OVERVIEW_CTE,
+    crypto_bars,
     intraday_bars,
-    stage_crypto_daily,
-    stage_overview,
+    overview_rows,
 )
 
 
@@ -38,8 +38,9 @@ def latest_bars(raw: DataFrame, intervals: list[str] | None = None) -> DataFrame
 
 
 def latest_crypto_bars(raw: DataFrame) -> DataFrame:
-    """Newest version of every (symbol, ts) daily crypto bar."""
-    bars = stage_crypto_daily(raw).where(F.col("ts").isNotNull())
+    """Newest version of every (symbol, ts) daily crypto bar.  Every poll re-sends
+    the whole history, so the partial top-1 before the shuffle matters most here."""
+    bars = crypto_bars(raw).where(F.col("ts").isNotNull()).drop("pos")
     return newest_per_key(bars, ["symbol", "ts"])
 
 
@@ -47,7 +48,7 @@ def latest_overview(raw: DataFrame) -> DataFrame:
     """Newest fundamentals snapshot per symbol, null fields included."""
     cols = ["symbol", "raw_id", "name", "exchange", "sector", "industry", "market_cap", "pe_ratio",
             "eps", "dividend_yield", "fifty_two_week_high", "fifty_two_week_low", "ingested_at"]
-    return newest_per_key(stage_overview(raw), ["symbol"]).select(*cols)
+    return newest_per_key(overview_rows(raw), ["symbol"]).select(*cols)
 
 
 # Reference SQL (DuckDB) for the newest-version queries; see staging for the CTEs.

@@ -129,9 +129,9 @@ def stage_intraday(raw: DataFrame, intervals: list[str] | None = None) -> DataFr
     return intraday_bars(raw, intervals).distinct().select(*BAR_COLUMNS)
 
 
-def stage_crypto_daily(raw: DataFrame) -> DataFrame:
-    """Daily crypto bars in US dollars, one per stored document (copies of an id
-    count once) and series date.  A series that is not an object gives no rows."""
+def crypto_bars(raw: DataFrame) -> DataFrame:
+    """Typed daily crypto bars of every stored copy, with the member position
+    ``pos``.  A series that is not an object gives no rows."""
     spark = configure(raw.sparkSession)
     docs = spread_for_parsing(raw).select(
         F.col("id").alias("raw_id"),
@@ -145,12 +145,18 @@ def stage_crypto_daily(raw: DataFrame) -> DataFrame:
     cols = [F.col("raw_id"), F.col("symbol"), day_time("key").alias("ts")]
     cols += [number(member_text("value", field)).alias(name) for field, name in CRYPTO_FIELDS]
     cols += [F.col("ingested_at"), F.col("pos")]
-    return members.select(*cols).distinct().drop("pos")
+    return members.select(*cols)
 
 
-def stage_overview(raw: DataFrame) -> DataFrame:
-    """Company fundamentals, one row per stored snapshot (copies of an id count
-    once) whose document is an object with a non-empty text ``Symbol``."""
+def stage_crypto_daily(raw: DataFrame) -> DataFrame:
+    """Daily crypto bars in US dollars, one per stored document (copies of an id
+    count once) and series date."""
+    return crypto_bars(raw).distinct().drop("pos")
+
+
+def overview_rows(raw: DataFrame) -> DataFrame:
+    """Typed fundamentals of every stored copy whose document is an object with a
+    non-empty text ``Symbol``."""
     configure(raw.sparkSession)
     doc = json_document("raw_data")
     docs = spread_for_parsing(raw).select(
@@ -166,7 +172,12 @@ def stage_overview(raw: DataFrame) -> DataFrame:
     cols += [member_text("doc", field).alias(name) for field, name in OVERVIEW_TEXT_FIELDS]
     cols += [number(member_text("doc", field)).alias(name) for field, name in OVERVIEW_NUMBER_FIELDS]
     cols += [F.col("ingested_at")]
-    return docs.where(F.col("symbol_value").isNotNull() & is_text_symbol).select(*cols).distinct()
+    return docs.where(F.col("symbol_value").isNotNull() & is_text_symbol).select(*cols)
+
+
+def stage_overview(raw: DataFrame) -> DataFrame:
+    """Company fundamentals, one row per stored snapshot (copies of an id count once)."""
+    return overview_rows(raw).distinct()
 
 
 def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
