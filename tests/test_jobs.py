@@ -41,8 +41,8 @@ def test_bronze_append_is_idempotent(spark, tmp_path, folder):
         assert stored.groupBy("id").count().where("count > 1").join(
             read_table(spark, folder, table).groupBy("id").count().where("count > 1"), "id", "left_anti"
         ).count() == 0
-    assert (tmp_path / "lake" / "raw" / "raw_intraday").is_dir()
-    assert any(p.name.startswith("ingest_date=") for p in (tmp_path / "lake" / "raw" / "raw_intraday").iterdir())
+    stored = tmp_path / "lake" / "raw" / "bronze" / "target_table=raw_intraday"
+    assert any(p.name.startswith("ingest_date=") for p in stored.iterdir())
 
 
 def test_ingest_batch_rerun_adds_nothing(spark, tmp_path, folder):
@@ -139,3 +139,24 @@ def test_recovery_rerun_requests_cover_the_worklist(spark, tmp_path, folder):
     logged = result.outcomes.count()
     assert logged == sum(len(v) for v in expected.values())
     assert lake.read("ingest_log").count() == logged
+
+
+def test_stream_ingest_with_attempts_split_across_batches(spark, tmp_path, folder):
+    """Attempts of one symbol land in different files (later attempts first);
+    each file is one micro-batch, and the final log equals the batch ingest."""
+    load_time = default_load_time(spark, folder)
+    requests = read_table(spark, folder, "ingest_requests")
+    responses = read_table(spark, folder, "fetch_responses")
+    landing = tmp_path / "landing"
+    for attempt in sorted(r[0] for r in responses.select("attempt").distinct().collect())[::-1]:
+        part = responses.where(F.col("attempt") == attempt)
+        part.coalesce(1).write.parquet(str(tmp_path / f"attempt{attempt}"))
+        for n, f in enumerate(sorted((tmp_path / f"attempt{attempt}").glob("*.parquet"))):
+            landing.mkdir(exist_ok=True)
+            f.rename(landing / f"fetch_responses-{9 - attempt}-{n}.parquet")
+    batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
+    lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
+    stream = stream_table(spark, str(landing), "fetch_responses", max_files_per_trigger=1)
+    stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint")).awaitTermination()
+    assert lake.read(stream_ingest.OUTCOMES, stream_ingest.OUTCOME_SCHEMA).select("batch_id").distinct().count() > 1
+    assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)

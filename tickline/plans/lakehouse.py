@@ -26,6 +26,8 @@ from tickline.sources.tables import read_table
 RAW = "raw"
 TRANSFORMED = "transformed"
 
+BRONZE_TABLES = ("raw_intraday", "raw_crypto_daily", "raw_overview")
+
 # name -> (namespace, schema, partition column)
 TABLES = {
     "raw_intraday": (RAW, schemas.BRONZE, "ingest_date"),
@@ -65,9 +67,17 @@ class Lakehouse:
         self.seed = seed
 
     def path(self, table: str) -> str:
+        if table in BRONZE_TABLES:
+            return f"{self.bronze_root}/target_table={table}"
         namespace = TABLES[table][0] if table in TABLES else "state"
         return f"{self.root}/{namespace}/{table}"
 
+    @property
+    def bronze_root(self) -> str:
+        """The three bronze tables are the ``target_table`` partitions of one
+        dataset, so one write job appends to all of them."""
+        return f"{self.root}/{RAW}/bronze"
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Stored rows written by this deployment (empty when none yet)."""
         schema = schema or TABLES[table][1]
