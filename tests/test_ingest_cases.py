@@ -119,3 +119,10 @@ def test_rolling_latency_matches_brute_force(spark):
     for i, sym, t in rows:
         window = [2.0 for j, s2, t2 in rows if s2 == sym and t - timedelta(seconds=3600) <= t2 <= t]
         assert abs(got[i] - sum(window) / len(window)) < 1e-9
+
+
+def test_throttle_keys_are_an_option(spark):
+    body = json.dumps({"Information": "daily limit reached"})
+    df = _attempts(spark, [(1, 1, 200, body, None)])
+    assert classify_responses(df).first()["outcome"] == "data"
+    assert classify_responses(df, ("Note", "Information")).first()["outcome"] == "throttled"
