@@ -173,13 +173,19 @@ def rolling_latency(log: DataFrame, width_seconds: int = DEFAULT_LATENCY_WIDTH_S
 
 
 def recent_ingestions(log: DataFrame, n: int = DEFAULT_RECENT_ROWS) -> DataFrame:
-    """The newest ``n`` log rows, newest first, ranked from 1.  The top-n runs as
-    a per-partition take-ordered followed by a merge of at most n rows each."""
+    """The newest ``n`` log rows, newest first, ranked from 1.
+
+    Only the narrow sort key (ingested_at, request_id, position) is
+    de-duplicated and ranked; a take-ordered keeps at most n keys per task
+    before the final merge.  The full rows of those n keys are then fetched
+    with a broadcast semi join, whose build side is bounded by ``n``."""
     cols = ["request_id", "position", "run_id", "symbol", "data_type", "records_loaded",
             "ingested_at", "success", "loaded", "error"]
+    key = ["ingested_at", "request_id", "position"]
     order = [F.col("ingested_at").desc(), F.col("request_id").desc(), F.col("position").desc()]
-    top = log.select(*cols).distinct().orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
+    newest_keys = log.select(*key).distinct().orderBy(*order).limit(n)
+    rows = log.select(*cols).join(F.broadcast(newest_keys), key, "left_semi").distinct()
+    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
 
 
 # Reference SQL (DuckDB) for the monitoring queries, with as_of the newest log time.

@@ -7,6 +7,10 @@ stored attempts, appends newly delivered documents to bronze (idempotent per
 request_id and position) and records the outcomes of the touched symbols,
 again partitioned by batch id.  The current log is the newest recorded
 outcome of every requested symbol.
+
+Stored attempts are also partitioned by a range bucket of the request id, so
+a batch reads back only the buckets of the requests it touched (usually one
+or two, since request ids grow over time) instead of every attempt stored.
 """
 
 from __future__ import annotations
@@ -29,7 +33,13 @@ from tickline.session import checkpoint_root
 
 ATTEMPTS = "stream_attempts"
 OUTCOMES = "stream_outcomes"
-ATTEMPT_SCHEMA = T.StructType(schemas.FETCH_RESPONSES.fields + [T.StructField("batch_id", T.LongType())])
+ATTEMPT_SCHEMA = T.StructType(schemas.FETCH_RESPONSES.fields + [
+    T.StructField("request_bucket", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
+# Request ids per stored-attempt bucket.
+REQUESTS_PER_BUCKET = 1 << 20
+# Above this many touched buckets a batch reads all stored attempts instead of a bucket list.
+MAX_PRUNED_BUCKETS = 1000
 OUTCOME_SCHEMA = T.StructType(schemas.INGEST_LOG.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -43,10 +53,18 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
                      load_time: datetime | str) -> None:
     """Handle one micro-batch of landed attempts."""
     checkpoint_root(lake.spark)
-    attempts = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    lake.overwrite_partitions(attempts, ATTEMPTS, "batch_id")
+    bucket = F.floor(F.col("request_id") / F.lit(REQUESTS_PER_BUCKET)).cast("bigint")
+    attempts = batch.distinct().withColumn("request_bucket", bucket).withColumn(
+        "batch_id", F.lit(batch_id).cast("bigint")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    (attempts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("request_bucket", "batch_id").parquet(lake.path(ATTEMPTS)))
     touched = attempts.select(*KEY).distinct().checkpoint()
-    stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA).join(touched, KEY, "left_semi").drop("batch_id")
+    buckets = [r[0] for r in attempts.select("request_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
+    stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA)
+    if len(buckets) <= MAX_PRUNED_BUCKETS:
+        stored = stored.where(F.col("request_bucket").isin(buckets))
+    stored = stored.join(touched, KEY, "left_semi").drop("request_bucket", "batch_id")
     resolved = resolve_attempts(stored).persist(StorageLevel.MEMORY_AND_DISK)
     valid_touched = valid.join(touched, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     delivered = valid_touched.join(
@@ -57,7 +75,7 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
     lake.overwrite_partitions(
         outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), OUTCOMES, "batch_id"
     )
-    for frame in (delivered, valid_touched, resolved):
+    for frame in (delivered, valid_touched, resolved, attempts):
         frame.unpersist()
 
 
