@@ -160,3 +160,23 @@ def test_stream_ingest_with_attempts_split_across_batches(spark, tmp_path, folde
     stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint")).awaitTermination()
     assert lake.read(stream_ingest.OUTCOMES, stream_ingest.OUTCOME_SCHEMA).select("batch_id").distinct().count() > 1
     assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
+
+
+def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
+    from datetime import datetime, timezone
+
+    watch = read_table(spark, folder, "watchlist")
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    tick = datetime(2026, 3, 27, 15, 5, tzinfo=timezone.utc)
+    result = ingest.scheduled_tick(lake, watch, read_table(spark, folder, "fetch_responses"), tick)
+    requests = {(r["data_type"], r["interval"]): r for r in result.requests.collect()}
+    active = watch.where("active").collect()
+    assert {r["data_type"] for r in active} == {k[0] for k in requests}
+    assert all(r["run_id"] == "scheduled__2026-03-27T15:05:00+00:00" for r in requests.values())
+    symbols = sum(len(r["symbols"]) for r in requests.values())
+    assert result.ingest.outcomes.count() == symbols
+    gates = spark.read.parquet(lake.path("run_gates")).collect()
+    assert {g["data_type"] for g in gates} == {k[0] for k in requests}
+    failed = {g["data_type"] for g in gates if g["gate_failed"]}
+    queued = {r["data_type"] for r in spark.read.parquet(lake.path("recovery_queue")).collect()}
+    assert queued <= failed

@@ -38,6 +38,14 @@ TABLES = {
     "fct_market_summary": (TRANSFORMED, schemas.DAILY_SUMMARY, "trade_date"),
 }
 
+# Job records that are not part of the layer contract: model test results,
+# failure gates of scheduled runs and the recovery queue.
+RECORDS = {
+    "model_tests": TRANSFORMED,
+    "run_gates": RAW,
+    "recovery_queue": RAW,
+}
+
 
 def utc_datetime(value: datetime | str) -> datetime:
     """A timezone-aware UTC datetime; naive values and ISO text are read as UTC."""
@@ -69,7 +77,7 @@ class Lakehouse:
     def path(self, table: str) -> str:
         if table in BRONZE_TABLES:
             return f"{self.bronze_root}/target_table={table}"
-        namespace = TABLES[table][0] if table in TABLES else "state"
+        namespace = TABLES[table][0] if table in TABLES else RECORDS.get(table, "state")
         return f"{self.root}/{namespace}/{table}"
 
     @property

@@ -37,13 +37,16 @@ class RefreshResult:
 
 def refresh_models(lake: Lakehouse, raw_intraday: DataFrame, interval: str = DEFAULT_INTERVAL) -> RefreshResult:
     """Create the layers if missing, define staging as a view over the raw
-    documents and rebuild the summary table in full (every partition replaced)."""
+    documents, rebuild the summary table in full (every partition replaced)
+    and store the not-null tests of the staged bars in ``model_tests``."""
     lake.create_layers()
     stage_intraday(raw_intraday, [interval]).createOrReplaceTempView("stg_intraday")
     summary = daily_summary(raw_intraday, interval)
     (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("trade_date")
      .parquet(lake.path("fct_market_summary")))
-    return RefreshResult(summary=read_summary(lake), not_null=quality_not_null(raw_intraday))
+    tests = quality_not_null(raw_intraday).withColumn("tested_at", F.current_timestamp())
+    tests.write.mode("overwrite").parquet(lake.path("model_tests"))
+    return RefreshResult(summary=read_summary(lake), not_null=lake.spark.read.parquet(lake.path("model_tests")))
 
 
 def read_summary(lake: Lakehouse) -> DataFrame:
