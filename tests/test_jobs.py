@@ -180,3 +180,19 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     failed = {g["data_type"] for g in gates if g["gate_failed"]}
     queued = {r["data_type"] for r in spark.read.parquet(lake.path("recovery_queue")).collect()}
     assert queued <= failed
+
+
+def test_repointing_layers_keeps_other_deployments_files(spark, tmp_path):
+    first = Lakehouse(spark, str(tmp_path / "first"))
+    first.create_layers()
+    row = spark.range(1).selectExpr(
+        "1L AS id", "'A' AS symbol", "'1min' AS interval", "'{}' AS raw_data",
+        "current_timestamp() AS ingested_at", "1L AS request_id", "0 AS position", "current_date() AS ingest_date",
+    )
+    first.append(row, "raw_intraday")
+    before = first.read("raw_intraday").count()
+    second = Lakehouse(spark, str(tmp_path / "second"))
+    second.create_layers()
+    assert first.read("raw_intraday").count() == before == 1
+    location = spark.sql("DESCRIBE TABLE EXTENDED raw.raw_intraday").where("col_name = 'Location'").first()[1]
+    assert location.rstrip("/").endswith("second/raw/bronze/target_table=raw_intraday")
