@@ -10,6 +10,7 @@ from tickline.functions.parsing import (
     member_text,
     number,
     price,
+    strictly,
     whole_number,
 )
 from tickline.functions.text import has_api_key, redact_api_keys
@@ -25,6 +26,7 @@ __all__ = [
     "number",
     "price",
     "redact_api_keys",
+    "strictly",
     "weighted_close_units",
     "whole_number",
 ]

@@ -58,3 +58,11 @@ def number(text: Column | str) -> Column:
     """Numeric text as double; 'None', '-', empty and other words are null."""
     text = _col(text)
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def strictly(typed: Column, text: Column | str, what: str) -> Column:
+    """``typed`` when ``text`` is null or typed cleanly; otherwise fail the query
+    with the offending text (the strict reading; works with ANSI mode off too)."""
+    text = _col(text)
+    message = F.concat(F.lit(f"cannot read {what} from text: "), text)
+    return F.when(text.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)

@@ -19,6 +19,7 @@ from tickline.functions import (
     member_text,
     number,
     price,
+    strictly,
     whole_number,
 )
 from tickline.operators.parallel import spread_for_parsing
@@ -102,31 +103,42 @@ def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> Data
     return members.select("raw_id", "symbol", "interval", "ingested_at", "pos", "key", "value")
 
 
-def type_bars(members: DataFrame) -> DataFrame:
-    """Typed bar columns from exploded members (see :func:`intraday_members`)."""
-    cols = [F.col("raw_id"), F.col("symbol"), F.col("interval"), bar_time("key").alias("ts")]
-    cols += [price(member_text("value", field)).alias(name) for field, name in BAR_FIELDS]
-    cols += [whole_number(member_text("value", VOLUME_FIELD[0])).alias(VOLUME_FIELD[1])]
+def type_bars(members: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed bar columns from exploded members (see :func:`intraday_members`).
+
+    Lenient (the default): a value that cannot be typed becomes null.  Strict:
+    the query fails on the first present value, or object key, that cannot be
+    typed; missing fields, JSON nulls and array elements stay null."""
+    def checked(typed, text, what):
+        return strictly(typed, text, what) if strict else typed
+
+    cols = [F.col("raw_id"), F.col("symbol"), F.col("interval"),
+            checked(bar_time("key"), F.col("key"), "a bar time").alias("ts")]
+    for field, name in BAR_FIELDS:
+        text = member_text("value", field)
+        cols.append(checked(price(text), text, f"'{field}'").alias(name))
+    volume_text = member_text("value", VOLUME_FIELD[0])
+    cols.append(checked(whole_number(volume_text), volume_text, f"'{VOLUME_FIELD[0]}'").alias(VOLUME_FIELD[1]))
     cols += [F.col("ingested_at"), F.col("pos")]
     return members.select(*cols)
 
 
-def intraday_bars(raw: DataFrame, intervals: list[str] | None = None) -> DataFrame:
+def intraday_bars(raw: DataFrame, intervals: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Typed bars of every stored copy, with the member position ``pos``.
 
     Identical stored copies of a document give identical rows; callers that
     need each document once use :func:`stage_intraday`."""
-    return type_bars(intraday_members(raw, intervals))
+    return type_bars(intraday_members(raw, intervals), strict)
 
 
-def stage_intraday(raw: DataFrame, intervals: list[str] | None = None) -> DataFrame:
+def stage_intraday(raw: DataFrame, intervals: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Staged intraday bars: one row per stored document (copies of one id
     count once) and series member, every poll's copy kept.
 
     Documents stored twice under one id are identical, so the copies collapse
     with a hash aggregate on the typed rows (the member position keeps two
     equal members of one document apart)."""
-    return intraday_bars(raw, intervals).distinct().select(*BAR_COLUMNS)
+    return intraday_bars(raw, intervals, strict).distinct().select(*BAR_COLUMNS)
 
 
 def crypto_bars(raw: DataFrame) -> DataFrame:
