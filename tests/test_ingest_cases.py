@@ -126,3 +126,26 @@ def test_throttle_keys_are_an_option(spark):
     df = _attempts(spark, [(1, 1, 200, body, None)])
     assert classify_responses(df).first()["outcome"] == "data"
     assert classify_responses(df, ("Note", "Information")).first()["outcome"] == "throttled"
+
+
+def test_replay_sources_pass_documents_through(spark):
+    from tickline.operators.responses import source_crypto, source_intraday, source_overview
+
+    # bodies are made up for the test
+    intraday = json.dumps({"Meta Data": {"2. Symbol": "AAPL"}, "Time Series (1min)": {}})
+    crypto = json.dumps({"Meta Data": {}, "Time Series (Digital Currency Daily)": {}})
+    overview = json.dumps({"Symbol": "AAPL", "Name": "Apple Inc"})
+    rows = [
+        (1, 0, "AAPL", "intraday", None, 1, T0, T0, 200, intraday, None),
+        (2, 0, "BTC", "crypto", None, 1, T0, T0, 500, "Internal Server Error", None),
+        (2, 0, "BTC", "crypto", None, 2, T0, T0, 200, crypto, None),
+        (3, 0, "AAPL", "overview", None, 1, T0, T0, 200, overview, None),
+        (4, 0, "NOPE", "overview", None, 1, T0, T0, 200, "{}", None),
+    ]
+    df = spark.createDataFrame(rows, schemas.FETCH_RESPONSES)
+    i = source_intraday(df).collect()
+    assert [(r["interval"], r["payload"]) for r in i] == [("1min", intraday)]
+    c = source_crypto(df).collect()
+    assert [(r["market"], r["payload"]) for r in c] == [("USD", crypto)]
+    o = {r["request_id"]: r["payload"] for r in source_overview(df).collect()}
+    assert o == {3: overview, 4: "{}"}

@@ -86,3 +86,62 @@ def test_connection_error_then_data():
     calls, attempts, _ = _run([error, DATA])
     assert calls == 2
     assert attempts[0]["transport_error"].endswith("apikey=***'") and attempts[0]["http_status"] is None
+
+
+class FakeResponse:
+    status = 200
+
+    def __init__(self, body):
+        self.body = body
+
+    def read(self):
+        return self.body.encode()
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_builds_request(monkeypatch):
+    import urllib.parse
+    import urllib.request
+
+    from tickline.sources.live import HttpTransport
+
+    seen = []
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        return FakeResponse(json.dumps({"Meta Data": {}, "Time Series (5min)": {}}))
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    # the key is made up for the test
+    transport = HttpTransport("https://quotes.example.test/query", "MADEUPKEY")
+    status, body = transport({"function": "TIME_SERIES_INTRADAY", "symbol": "AAPL", "interval": "5min"}, 1)
+    assert status == 200 and "Time Series (5min)" in body
+    query = urllib.parse.parse_qs(urllib.parse.urlparse(seen[0][0]).query)
+    assert query == {"function": ["TIME_SERIES_INTRADAY"], "symbol": ["AAPL"], "interval": ["5min"],
+                     "outputsize": ["compact"], "apikey": ["MADEUPKEY"]}
+    transport({"function": "DIGITAL_CURRENCY_DAILY", "symbol": "BTC", "market": "USD"}, 1)
+    query = urllib.parse.parse_qs(urllib.parse.urlparse(seen[1][0]).query)
+    assert query["market"] == ["USD"] and "interval" not in query
+
+
+def test_http_transport_error_is_redacted(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    from tickline.sources.live import HttpTransport
+
+    def refuse(url, timeout):
+        raise urllib.error.URLError("Connection refused")
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    clock = FakeClock()
+    bucket = TokenBucket(rate=1000.0, capacity=10, clock=clock.clock, sleep=clock.sleep)
+    transport = HttpTransport("https://quotes.example.test/query", "MADEUPKEY")
+    attempts = call_with_retries(transport, {**REQUEST, "function": "OVERVIEW"}, bucket, 2, 0.0)
+    assert len(attempts) == 2
+    assert all("MADEUPKEY" not in a["transport_error"] and "apikey=***" in a["transport_error"] for a in attempts)
