@@ -41,14 +41,24 @@ def _duplicated_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def bronze_contracts(table: str, rows: DataFrame) -> DataFrame:
-    """Not-null, symbol-length and id-uniqueness violations of one bronze table."""
-    counts = rows.agg(
-        F.count_if(F.col("symbol").isNull()).alias("symbol_not_null"),
-        F.count_if(F.col("raw_data").isNull()).alias("raw_data_not_null"),
-        F.count_if(F.col("ingested_at").isNull()).alias("ingested_at_not_null"),
-        F.count_if(F.char_length("symbol") > MAX_SYMBOL_LENGTH).alias("symbol_max_length"),
+    """Not-null, symbol-length and id-uniqueness violations of one bronze table,
+    in one scan: counts are taken per id (combined map-side) and then summed,
+    so the large document column is read once."""
+    per_id = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("stored"),
+        F.count_if(F.col("symbol").isNull()).alias("symbol_null"),
+        F.count_if(F.col("raw_data").isNull()).alias("raw_data_null"),
+        F.count_if(F.col("ingested_at").isNull()).alias("ingested_at_null"),
+        F.count_if(F.char_length("symbol") > MAX_SYMBOL_LENGTH).alias("symbol_long"),
     )
-    return _report(table, counts).unionByName(_report(table, _duplicated_keys(rows, ["id"], "id_unique")))
+    counts = per_id.agg(
+        F.sum("symbol_null").alias("symbol_not_null"),
+        F.sum("raw_data_null").alias("raw_data_not_null"),
+        F.sum("ingested_at_null").alias("ingested_at_not_null"),
+        F.sum("symbol_long").alias("symbol_max_length"),
+        F.count_if(F.col("id").isNotNull() & (F.col("stored") > 1)).alias("id_unique"),
+    ).na.fill(0)
+    return _report(table, counts)
 
 
 def summary_contracts(summary: DataFrame) -> DataFrame:
