@@ -37,7 +37,9 @@ def _scalar(df: DataFrame):
 
 
 def _aware(value: datetime) -> datetime:
-    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+    """A collected timestamp as an aware UTC datetime.  PySpark returns instants
+    as naive datetimes in the Python process's local time zone."""
+    return value.astimezone(timezone.utc)
 
 
 def default_load_time(spark: SparkSession, folder: str) -> datetime:
