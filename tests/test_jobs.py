@@ -196,3 +196,23 @@ def test_repointing_layers_keeps_other_deployments_files(spark, tmp_path):
     assert first.read("raw_intraday").count() == before == 1
     location = spark.sql("DESCRIBE TABLE EXTENDED raw.raw_intraday").where("col_name = 'Location'").first()[1]
     assert location.rstrip("/").endswith("second/raw/bronze/target_table=raw_intraday")
+
+
+def test_bronze_ids_stay_above_reservations(spark, tmp_path, folder):
+    from tickline.plans.bronze import ID_MARK_SCHEMA, ID_MARKS
+
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    delivered = resolve_attempts(read_table(spark, folder, "fetch_responses")).where("outcome = 'data'").checkpoint()
+    first_half = delivered.where("request_id % 2 = 0")
+    second_half = delivered.where("request_id % 2 = 1")
+    load_time = default_load_time(spark, folder)
+    a = bronze.append_bronze(lake, first_half, load_time).collect()
+    marks = {r["target_table"]: r["reserved_through"] for r in lake.read(ID_MARKS, ID_MARK_SCHEMA).collect()}
+    b = bronze.append_bronze(lake, second_half, load_time).collect()
+    assert len(a) + len(b) == delivered.count()
+    for table in ("raw_intraday", "raw_crypto_daily", "raw_overview"):
+        ids = [r["id"] for r in a + b if r["target_table"] == table]
+        stored = {r[0] for r in read_table(spark, folder, table).select("id").collect()}
+        assert len(ids) == len(set(ids)) and not set(ids) & stored
+    for r in b:
+        assert r["id"] > marks[r["target_table"]]

@@ -44,6 +44,7 @@ RECORDS = {
     "model_tests": TRANSFORMED,
     "run_gates": RAW,
     "recovery_queue": RAW,
+    "bronze_id_marks": RAW,
 }
 
 
