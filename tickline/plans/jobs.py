@@ -51,62 +51,76 @@ def default_load_time(spark: SparkSession, folder: str) -> datetime:
 # --- staging, latest versions, summaries -----------------------------------
 
 def stg_intraday(spark, folder):
+    """Typed one-minute bars of every stored intraday document (each id once), every poll's copy kept."""
     return staging.stage_intraday(_t(spark, folder, "raw_intraday"), ["1min"])
 
 
 def stg_intraday_intervals(spark, folder):
+    """Typed bars of every stored intraday document, each read from its own interval's series."""
     return staging.stage_intraday(_t(spark, folder, "raw_intraday"))
 
 
 def latest_bars(spark, folder):
+    """The newest stored version of every (symbol, interval, ts) bar."""
     return latest.latest_bars(_t(spark, folder, "raw_intraday"))
 
 
 def daily_summary(spark, folder):
+    """Daily OHLCV, exact close-weighted VWAP and bar count per symbol from the newest one-minute bars."""
     return summary.daily_summary(_t(spark, folder, "raw_intraday"))
 
 
 def daily_summary_intervals(spark, folder):
+    """The daily summary per symbol and bar interval; intervals never mix volumes."""
     return summary.daily_summary_intervals(_t(spark, folder, "raw_intraday"))
 
 
 def session_open_close(spark, folder):
+    """Each symbol's first and last bar time per day with the session open and close."""
     return summary.session_open_close(_t(spark, folder, "raw_intraday"))
 
 
 def quarantine_bad_bars(spark, folder):
+    """Bar values present in stored documents that cannot be typed, with their raw text, for repair."""
     return staging.quarantine_bad_bars(_t(spark, folder, "raw_intraday"))
 
 
 def stg_crypto_daily(spark, folder):
+    """Typed daily crypto bars in US dollars, one per stored document (each id once) and date."""
     return staging.stage_crypto_daily(_t(spark, folder, "raw_crypto_daily"))
 
 
 def latest_crypto_bars(spark, folder):
+    """The newest stored version of every daily crypto bar (every poll re-sends the history)."""
     return latest.latest_crypto_bars(_t(spark, folder, "raw_crypto_daily"))
 
 
 def stg_overview(spark, folder):
+    """Typed company fundamentals, one row per stored snapshot with a text Symbol."""
     return staging.stage_overview(_t(spark, folder, "raw_overview"))
 
 
 def latest_overview(spark, folder):
+    """The newest fundamentals snapshot per company, null fields included."""
     return latest.latest_overview(_t(spark, folder, "raw_overview"))
 
 
 # --- quality ---------------------------------------------------------------
 
 def quality_not_null(spark, folder):
+    """Not-null tests on the staged one-minute bars (symbol, bar time)."""
     return quality.quality_not_null(_t(spark, folder, "raw_intraday"))
 
 
 def quality_contracts(spark, folder):
+    """Table-contract violation counts for the bronze tables, staged bars and daily summary."""
     return quality.quality_contracts(
         _t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_crypto_daily"), _t(spark, folder, "raw_overview")
     )
 
 
 def bronze_distinct(spark, folder):
+    """Each stored bronze document once, with how many copies were landed."""
     return quality.bronze_distinct(
         _t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_crypto_daily"), _t(spark, folder, "raw_overview")
     )
@@ -115,68 +129,84 @@ def bronze_distinct(spark, folder):
 # --- requests and responses ------------------------------------------------
 
 def validate_requests(spark, folder):
+    """Posted requests validated and expanded to one row per requested symbol, or one rejected row."""
     return requests.validate_requests(_t(spark, folder, "ingest_requests"))
 
 
 def route_requests(spark, folder):
+    """Provider function, bronze table and call parameters per valid requested symbol."""
     return requests.route_requests(requests.validate_requests(_t(spark, folder, "ingest_requests")))
 
 
 def classify_responses(spark, folder):
+    """The outcome of every archived call attempt."""
     return responses.classify_responses(_t(spark, folder, "fetch_responses"))
 
 
 def resolve_attempts(spark, folder):
+    """One resolved outcome per requested symbol: first data attempt within four, else the last failure."""
     return responses.resolve_attempts(_t(spark, folder, "fetch_responses"))
 
 
 def source_intraday(spark, folder):
+    """Delivered intraday documents (replay transport)."""
     return responses.source_intraday(_t(spark, folder, "fetch_responses"))
 
 
 def source_crypto(spark, folder):
+    """Delivered daily crypto documents priced in US dollars (replay transport)."""
     return responses.source_crypto(_t(spark, folder, "fetch_responses"))
 
 
 def source_overview(spark, folder):
+    """Delivered company overview documents (replay transport)."""
     return responses.source_overview(_t(spark, folder, "fetch_responses"))
 
 
 def redact_errors(spark, folder):
+    """Stored error texts with API keys replaced by ***."""
     return responses.redact_errors(_t(spark, folder, "ingest_log"))
 
 
 # --- monitoring ------------------------------------------------------------
 
 def failed_ingestions(spark, folder):
+    """Failure gate per scheduled run and feed, with the failed symbols."""
     return monitoring.failed_ingestions(_t(spark, folder, "ingest_log"))
 
 
 def recovery_worklist(spark, folder):
+    """Symbols and feeds whose latest attempt did not load and that have not loaded since."""
     return monitoring.recovery_worklist(_t(spark, folder, "ingest_log"))
 
 
 def last_ingestion(spark, folder):
+    """Time of the last successful fetch and of the last committed bronze load."""
     return monitoring.last_ingestion(_t(spark, folder, "ingest_log"))
 
 
 def data_freshness(spark, folder):
+    """Age of every symbol's newest load at the newest log time, banded green / yellow / red."""
     return monitoring.data_freshness(_t(spark, folder, "ingest_log"))
 
 
 def success_rate_24h(spark, folder):
+    """Share of requested symbols fetched successfully in the 24 hours up to the newest log time."""
     return monitoring.success_rate_24h(_t(spark, folder, "ingest_log"))
 
 
 def success_rate_by_feed(spark, folder):
+    """The 24-hour success rate per data type."""
     return monitoring.success_rate_by_feed(_t(spark, folder, "ingest_log"))
 
 
 def rolling_latency(spark, folder):
+    """Call-to-commit latency of every loaded symbol with its trailing one-hour mean."""
     return monitoring.rolling_latency(_t(spark, folder, "ingest_log"))
 
 
 def recent_ingestions(spark, folder):
+    """The 100 newest ingestion results, newest first."""
     return monitoring.recent_ingestions(_t(spark, folder, "ingest_log"))
 
 
@@ -203,6 +233,7 @@ def create_layers(spark, folder):
 
 
 def bronze_append(spark, folder):
+    """Append the delivered documents of the archived calls to bronze and return their rows."""
     lake = _lake(spark, folder, "bronze_append")
     load_time = default_load_time(spark, folder)
     resolved = responses.resolve_attempts(_t(spark, folder, "fetch_responses"))
@@ -211,6 +242,7 @@ def bronze_append(spark, folder):
 
 
 def ingest_batch(spark, folder):
+    """Ingest the posted requests against the archived calls and return one log row per symbol."""
     lake = _lake(spark, folder, "ingest_batch")
     result = ingest.ingest_batch(lake, _t(spark, folder, "ingest_requests"), _t(spark, folder, "fetch_responses"),
                                  default_load_time(spark, folder))
@@ -229,6 +261,7 @@ def scheduled_tick(spark, folder):
 
 
 def recovery_rerun(spark, folder):
+    """Requests that re-fetch the recovery worklist, after ingesting them."""
     lake = _lake(spark, folder, "recovery_rerun")
     requests_df, _ = ingest.recovery_rerun(lake, _t(spark, folder, "fetch_responses"),
                                            default_load_time(spark, folder))
@@ -236,6 +269,7 @@ def recovery_rerun(spark, folder):
 
 
 def refresh_models(spark, folder):
+    """Rebuild the daily summary table in full and return it."""
     lake = _lake(spark, folder, "refresh_models")
     return models.refresh_models(lake, _t(spark, folder, "raw_intraday")).summary
 
@@ -270,6 +304,7 @@ def upsert_daily_summary(spark, folder):
 
 
 def stream_bars(spark, folder):
+    """Run the bar-table stream over the stored documents and return the bar table."""
     lake = _lake(spark, folder, "stream_bars")
     query = stream_bar_jobs.stream_bars(lake, stream_table(spark, folder, "raw_intraday"),
                                         f"{lake.root}/_stream_checkpoint")
@@ -278,6 +313,7 @@ def stream_bars(spark, folder):
 
 
 def stream_daily_summary(spark, folder):
+    """Run the summary stream over the stored documents and return the summary table."""
     lake = _lake(spark, folder, "stream_daily_summary")
     query = stream_bar_jobs.stream_daily_summary(lake, stream_table(spark, folder, "raw_intraday"),
                                                  f"{lake.root}/_stream_checkpoint")
@@ -286,6 +322,7 @@ def stream_daily_summary(spark, folder):
 
 
 def stream_ingest(spark, folder):
+    """Run the continuous ingest over the archived calls and return the current log."""
     lake = _lake(spark, folder, "stream_ingest")
     load_time = default_load_time(spark, folder)
     requests_df = _t(spark, folder, "ingest_requests")
