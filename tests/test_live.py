@@ -145,3 +145,29 @@ def test_http_transport_error_is_redacted(monkeypatch):
     attempts = call_with_retries(transport, {**REQUEST, "function": "OVERVIEW"}, bucket, 2, 0.0)
     assert len(attempts) == 2
     assert all("MADEUPKEY" not in a["transport_error"] and "apikey=***" in a["transport_error"] for a in attempts)
+
+
+def test_quote_service_source_replays_archived_files(spark, tmp_path):
+    from tickline.operators.responses import resolve_attempts
+    from tickline.sources.quote_service import register
+
+    # archived documents made up for the test
+    folder = tmp_path / "archive" / "TIME_SERIES_INTRADAY"
+    folder.mkdir(parents=True)
+    (folder / "AAPL.json").write_text(json.dumps({"Meta Data": {}, "Time Series (5min)": {}}))
+    (folder / "MSFT.json").write_text(json.dumps({"Note": "rate limited"}))
+    register(spark)
+    df = (spark.read.format("quote_service").option("function", "TIME_SERIES_INTRADAY")
+          .option("symbols", "AAPL,MSFT,NOPE").option("interval", "5min").option("transport", "files")
+          .option("path", str(tmp_path / "archive")).option("quota", "1000").option("period_seconds", "1")
+          .option("base_delay", "0").option("request_id", "7").load())
+    rows = df.collect()
+    per_symbol = {}
+    for r in rows:
+        per_symbol.setdefault(r["symbol"], []).append(r)
+    assert len(per_symbol["AAPL"]) == 1 and per_symbol["AAPL"][0]["http_status"] == 200
+    assert len(per_symbol["MSFT"]) == 4 and len(per_symbol["NOPE"]) == 4
+    assert all(r["transport_error"] for r in per_symbol["NOPE"])
+    assert {r["position"] for r in rows} == {0, 1, 2} and {r["request_id"] for r in rows} == {7}
+    outcomes = {r["symbol"]: r["outcome"] for r in resolve_attempts(df).collect()}
+    assert outcomes == {"AAPL": "data", "MSFT": "throttled", "NOPE": "transport_error"}
