@@ -38,7 +38,7 @@ TABLES = {
     "fct_market_summary": (TRANSFORMED, schemas.DAILY_SUMMARY, "trade_date"),
 }
 
-# Job records that are not part of the layer contract: model test results,
+# Job records kept beside the layer tables: model test results,
 # failure gates of scheduled runs and the recovery queue.
 RECORDS = {
     "model_tests": TRANSFORMED,
