@@ -35,11 +35,18 @@ def instant(value: datetime | str) -> Column:
 
 
 def as_of_or_latest(log: DataFrame, as_of: datetime | str | None) -> Column:
-    """``as_of`` when given, else the greatest ingested_at of the log, evaluated
-    by Spark as a scalar subquery (nothing is collected by the caller)."""
+    """``as_of`` when given, else the greatest ingested_at of the log.
+
+    The default is resolved once, up front (a one-value aggregate), and used as
+    a literal: time-window filters on ingested_at then reach the Parquet scan
+    and prune row groups by their statistics, and the log is not re-scanned
+    for every place the time appears."""
     if as_of is not None:
         return instant(as_of)
-    return log.select(F.max("ingested_at")).scalar()
+    latest = log.select(F.unix_micros(F.max("ingested_at"))).first()[0]
+    if latest is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_micros(F.lit(latest))
 
 
 def failed_ingestions(log: DataFrame) -> DataFrame:
