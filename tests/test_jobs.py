@@ -62,6 +62,10 @@ def test_ingest_batch_rerun_adds_nothing(spark, tmp_path, folder):
     assert all((r["error"] is None) == r["success"] for r in rows)
     assert all(r["error"] is None or "apikey=" not in r["error"] or "apikey=***" in r["error"] for r in rows)
     assert all(r["records_loaded"] == (1 if r["loaded"] else 0) for r in rows)
+    from tickline.plans.ingest import REJECTION_SCHEMA
+    rejections = lake.read("ingest_rejections", REJECTION_SCHEMA)
+    assert rejections.count() == first.rejected.count() == rejections.select("request_id").distinct().count()
+    assert rejections.where("reject_reason IS NULL").count() == 0
 
 
 def test_upserts_equal_full_rebuild(spark, tmp_path, folder):
@@ -159,7 +163,11 @@ def test_stream_ingest_with_attempts_split_across_batches(spark, tmp_path, folde
     stream = stream_table(spark, str(landing), "fetch_responses", max_files_per_trigger=1)
     stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint")).awaitTermination()
     assert lake.read(stream_ingest.OUTCOMES, stream_ingest.OUTCOME_SCHEMA).select("batch_id").distinct().count() > 1
-    assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
+    current = stream_ingest.current_log(lake, requests, load_time)
+    assert bag(current) == bag(batch.outcomes)
+    logged = lake.read("ingest_log").drop("ingest_date")
+    assert logged.count() == logged.select("request_id", "position").distinct().count() > 0
+    assert logged.exceptAll(current).count() == 0
 
 
 def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):

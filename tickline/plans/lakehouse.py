@@ -45,6 +45,7 @@ RECORDS = {
     "run_gates": RAW,
     "recovery_queue": RAW,
     "bronze_id_marks": RAW,
+    "ingest_rejections": RAW,
 }
 
 

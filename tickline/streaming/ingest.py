@@ -8,6 +8,11 @@ request_id and position) and records the outcomes of the touched symbols,
 again partitioned by batch id.  The current log is the newest recorded
 outcome of every requested symbol.
 
+An outcome is final once no arriving attempt can change it: a data attempt
+with every earlier attempt present, or all allowed attempts present and
+failed.  Final outcomes are appended to ``ingest_log`` (once per symbol);
+outcomes still waiting for attempts stay in the per-batch records only.
+
 Stored attempts are also partitioned by a range bucket of the request id, so
 a batch reads back only the buckets of the requests it touched (usually one
 or two, since request ids grow over time) instead of every attempt stored.
@@ -25,9 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickline import schemas
 from tickline.operators.requests import validate_requests
-from tickline.operators.responses import resolve_attempts
+from tickline.operators.responses import MAX_ATTEMPTS, resolve_attempts
 from tickline.plans.bronze import KEY, append_bronze
-from tickline.plans.ingest import OUTCOME_COLUMNS, outcome_rows
+from tickline.plans.ingest import OUTCOME_COLUMNS, append_log, outcome_rows
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import checkpoint_root
 
@@ -49,6 +54,18 @@ def valid_symbols(requests: DataFrame) -> DataFrame:
     )
 
 
+def final_keys(attempts: DataFrame, resolved: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Requested symbols whose resolution can no longer change: every attempt up
+    to the final one has arrived, and the final one is data or the last allowed."""
+    final = resolved.select(*KEY, "final_attempt", "outcome")
+    present = attempts.join(final, KEY).where(F.col("attempt") <= F.col("final_attempt")).groupBy(
+        *KEY, "final_attempt", "outcome"
+    ).agg(F.count_distinct("attempt").alias("present"))
+    complete = F.col("present") == F.col("final_attempt")
+    settled = (F.col("outcome") == "data") | (F.col("final_attempt") >= max_attempts)
+    return present.where(complete & settled).select(*KEY)
+
+
 def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_id: int,
                      load_time: datetime | str) -> None:
     """Handle one micro-batch of landed attempts."""
@@ -72,6 +89,7 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
     ).persist(StorageLevel.MEMORY_AND_DISK)
     bronze = append_bronze(lake, delivered, load_time)
     outcomes = outcome_rows(valid_touched, resolved, bronze, load_time)
+    append_log(lake, outcomes.join(final_keys(stored, resolved), KEY, "left_semi"), load_time)
     lake.overwrite_partitions(
         outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), OUTCOMES, "batch_id"
     )
