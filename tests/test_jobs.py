@@ -176,7 +176,8 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     watch = read_table(spark, folder, "watchlist")
     lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
     tick = datetime(2026, 3, 27, 15, 5, tzinfo=timezone.utc)
-    result = ingest.scheduled_tick(lake, watch, read_table(spark, folder, "fetch_responses"), tick)
+    archive = read_table(spark, folder, "fetch_responses")
+    result = ingest.scheduled_tick(lake, watch, ingest.replay_latest_calls(archive), tick)
     requests = {(r["data_type"], r["interval"]): r for r in result.requests.collect()}
     active = watch.where("active").collect()
     assert {r["data_type"] for r in active} == {k[0] for k in requests}
@@ -188,6 +189,11 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     failed = {g["data_type"] for g in gates if g["gate_failed"]}
     queued = {r["data_type"] for r in spark.read.parquet(lake.path("recovery_queue")).collect()}
     assert queued <= failed
+    # symbols with an archived call replay it; the others have no attempt and fail
+    outcomes = {(r["symbol"], r["data_type"]): r["success"] for r in result.ingest.outcomes.collect()}
+    archived = {(r["symbol"], r["data_type"]) for r in archive.select("symbol", "data_type").distinct().collect()}
+    assert any(outcomes.values())
+    assert all(not ok for key, ok in outcomes.items() if key not in archived)
 
 
 def test_repointing_layers_keeps_other_deployments_files(spark, tmp_path):

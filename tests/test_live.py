@@ -171,3 +171,19 @@ def test_quote_service_source_replays_archived_files(spark, tmp_path):
     assert {r["position"] for r in rows} == {0, 1, 2} and {r["request_id"] for r in rows} == {7}
     outcomes = {r["symbol"]: r["outcome"] for r in resolve_attempts(df).collect()}
     assert outcomes == {"AAPL": "data", "MSFT": "throttled", "NOPE": "transport_error"}
+
+
+def test_live_calls_fetch_every_requested_symbol(spark):
+    from tickline import schemas
+    from tickline.operators.requests import validate_requests
+    from tickline.plans.ingest import live_calls
+    from tickline.sources.live import ReplayTransport
+    from tests.helpers import utc
+
+    requests = spark.createDataFrame([(1, None, utc(2026, 3, 16), ["AAA", "BBB"], "overview", None)],
+                                     schemas.INGEST_REQUESTS)
+    valid = validate_requests(requests).where("reject_reason IS NULL")
+    attempts = live_calls(ReplayTransport(), quota=1000, period_seconds=1.0, base_delay=0.0, partitions=2)(valid)
+    rows = attempts.collect()
+    assert sorted((r["symbol"], r["attempt"]) for r in rows) == [(s, a) for s in ("AAA", "BBB") for a in (1, 2, 3, 4)]
+    assert all(r["transport_error"] and r["http_status"] is None for r in rows)

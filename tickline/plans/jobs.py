@@ -251,12 +251,14 @@ def ingest_batch(spark, folder):
 
 def scheduled_tick(spark, folder):
     """One tick at the last five-minute boundary at or before the newest
-    watchlist change, ingesting against the archived responses."""
+    watchlist change; each ticked symbol replays the most recent archived call
+    of the same symbol and feed."""
     watch = _t(spark, folder, "watchlist")
     newest = _aware(_scalar(watch.select(F.max("added_at"))))
     tick = newest.replace(second=0, microsecond=0) - timedelta(minutes=newest.minute % 5)
     lake = _lake(spark, folder, "scheduled_tick")
-    result = ingest.scheduled_tick(lake, watch, _t(spark, folder, "fetch_responses"), tick)
+    calls = ingest.replay_latest_calls(_t(spark, folder, "fetch_responses"))
+    result = ingest.scheduled_tick(lake, watch, calls, tick)
     return result.requests
 
 
