@@ -149,3 +149,15 @@ def test_replay_sources_pass_documents_through(spark):
     assert [(r["market"], r["payload"]) for r in c] == [("USD", crypto)]
     o = {r["request_id"]: r["payload"] for r in source_overview(df).collect()}
     assert o == {3: overview, 4: "{}"}
+
+
+def test_as_of_is_read_as_utc(spark):
+    from tickline.operators.monitoring import success_rate_24h
+
+    log = _log(spark, [("A", 10, True), ("B", 7200, False)])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = success_rate_24h(log, as_of="2026-03-16 14:00:00").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row["total"], row["succeeded"], row["failed"]) == (2, 1, 1)

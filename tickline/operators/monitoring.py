@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions import is_loaded
+from tickline.session import configure
 
 # Freshness bands, in seconds of age.
 GREEN_BELOW_SECONDS = 300
@@ -41,6 +42,7 @@ def as_of_or_latest(log: DataFrame, as_of: datetime | str | None) -> Column:
     a literal: time-window filters on ingested_at then reach the Parquet scan
     and prune row groups by their statistics, and the log is not re-scanned
     for every place the time appears."""
+    configure(log.sparkSession)
     if as_of is not None:
         return instant(as_of)
     latest = log.select(F.unix_micros(F.max("ingested_at"))).first()[0]
