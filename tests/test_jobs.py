@@ -230,3 +230,48 @@ def test_bronze_ids_stay_above_reservations(spark, tmp_path, folder):
         assert len(ids) == len(set(ids)) and not set(ids) & stored
     for r in b:
         assert r["id"] > marks[r["target_table"]]
+
+
+def test_upsert_rewrites_only_touched_dates(spark, tmp_path, folder):
+    raw = read_table(spark, folder, "raw_intraday")
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    models.initial_build(lake, raw)
+    newest = raw.select(F.max("ingested_at")).first()[0]
+    late = raw.where(F.col("ingested_at") >= F.lit(newest.replace(hour=0, minute=0, second=0, microsecond=0)))
+
+    def files(table):
+        root = tmp_path / "lake" / "transformed" / table
+        return {p.parent.name + "/" + p.name: p.stat().st_mtime_ns for p in root.glob("trade_date=*/*.parquet")}
+
+    before = {t: files(t) for t in ("intraday_bars", "fct_market_summary")}
+    touched = {f"trade_date={d}" for d in models.upsert(lake, late)}
+    assert touched
+    for table, old in before.items():
+        new = files(table)
+        kept = {k: v for k, v in old.items() if k.split("/")[0] not in touched}
+        assert kept and all(new.get(k) == v for k, v in kept.items())
+    assert bag(models.read_summary(lake)) == bag(daily_summary(raw))
+
+
+def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
+    load_time = default_load_time(spark, folder)
+    requests = read_table(spark, folder, "ingest_requests")
+    responses = read_table(spark, folder, "fetch_responses")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n, part in enumerate((responses.where("attempt > 1"), responses.where("attempt = 1"))):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{n}"))
+    lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
+    checkpoint = str(tmp_path / "checkpoint")
+    for n in range(2):
+        f = sorted((tmp_path / f"part{n}").glob("*.parquet"))[0]
+        f.rename(landing / f"fetch_responses-{n}.parquet")
+        stream_ingest.stream_ingest(lake, requests, stream_table(spark, str(landing), "fetch_responses"),
+                                    load_time, checkpoint).awaitTermination()
+    batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
+    assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
+    logged = lake.read("ingest_log")
+    assert logged.count() == logged.select("request_id", "position").distinct().count()
+    bronze_keys = lake.read("raw_intraday").unionByName(lake.read("raw_crypto_daily")).unionByName(
+        lake.read("raw_overview")).select("request_id", "position")
+    assert bronze_keys.count() == bronze_keys.distinct().count()
