@@ -275,3 +275,16 @@ def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
     bronze_keys = lake.read("raw_intraday").unionByName(lake.read("raw_crypto_daily")).unionByName(
         lake.read("raw_overview")).select("request_id", "position")
     assert bronze_keys.count() == bronze_keys.distinct().count()
+
+
+def test_catalog_tables_show_written_rows(spark, tmp_path, folder):
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    lake.create_layers()
+    models.refresh_models(lake, read_table(spark, folder, "raw_intraday"))
+    ingest.ingest_batch(lake, read_table(spark, folder, "ingest_requests"),
+                        read_table(spark, folder, "fetch_responses"), default_load_time(spark, folder))
+    for table in ("raw_intraday", "raw_crypto_daily", "raw_overview", "ingest_log"):
+        spark.catalog.refreshTable(f"raw.{table}")
+        assert spark.table(f"raw.{table}").count() == lake.read(table).count() > 0
+    spark.catalog.refreshTable("transformed.fct_market_summary")
+    assert spark.table("transformed.fct_market_summary").count() == models.read_summary(lake).count() > 0

@@ -75,6 +75,7 @@ class Lakehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.seed = seed
+        self.registered: set[str] = set()
 
     def path(self, table: str) -> str:
         if table in BRONZE_TABLES:
@@ -98,6 +99,16 @@ class Lakehouse:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def exists(self, table: str) -> bool:
+        """Whether the table's folder exists (a metadata listing, no data read)."""
+        try:
+            self.spark.read.schema(TABLES[table][1]).parquet(self.path(table))
+            return True
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return False
+            raise
+
     def stored_bronze(self, table: str) -> DataFrame:
         """Bronze rows written here plus those of the seed export, if any."""
         rows = self.read(table).select("id", "symbol", "interval", "raw_data", "ingested_at")
@@ -133,9 +144,29 @@ class Lakehouse:
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
                 f"PARTITIONED BY ({partition}) LOCATION '{location}'"
             )
+            if self.exists(table):
+                # re-attaching a deployment that already holds data
+                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self.registered.add(table)
             created.append((namespace, table, location))
         return spark.createDataFrame(created, "namespace string, table_name string, location string")
 
+    def publish(self, table: str, values=None) -> None:
+        """Make partitions written by path visible through the catalog table, if
+        this deployment registered its layers: the given partition values, or
+        every partition found (after a full rewrite)."""
+        if table not in self.registered:
+            return
+        namespace, _, partition = TABLES[table]
+        name = f"{namespace}.{table}"
+        if values is None:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        else:
+            specs = " ".join(f"PARTITION ({partition} = '{v}')" for v in values)
+            if specs:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(name)
+
     def _location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
         if not rows:

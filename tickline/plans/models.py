@@ -44,6 +44,7 @@ def refresh_models(lake: Lakehouse, raw_intraday: DataFrame, interval: str = DEF
     summary = daily_summary(raw_intraday, interval)
     (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("trade_date")
      .parquet(lake.path("fct_market_summary")))
+    lake.publish("fct_market_summary")
     tests = quality_not_null(raw_intraday).withColumn("tested_at", F.current_timestamp())
     tests.write.mode("overwrite").parquet(lake.path("model_tests"))
     return RefreshResult(summary=read_summary(lake), not_null=lake.spark.read.parquet(lake.path("model_tests")))
@@ -74,6 +75,7 @@ def merge_bars(lake: Lakehouse, new_raw: DataFrame) -> list[date]:
         stored = lake.read("intraday_bars").where(F.col("trade_date").isin(touched))
         merged = newest_per_key(stored.unionByName(incoming), ["symbol", "interval", "ts"]).checkpoint()
         lake.overwrite_partitions(merged, "intraday_bars")
+        lake.publish("intraday_bars", touched)
     finally:
         incoming.unpersist()
     return touched
@@ -85,6 +87,7 @@ def merge_summary(lake: Lakehouse, touched: list[date], interval: str = DEFAULT_
         return
     bars = lake.read("intraday_bars").where(F.col("trade_date").isin(touched) & (F.col("interval") == interval))
     lake.overwrite_partitions(summarize_days(bars, ["symbol"]).select(*SUMMARY_COLUMNS), "fct_market_summary")
+    lake.publish("fct_market_summary", touched)
 
 
 def upsert(lake: Lakehouse, new_raw: DataFrame, interval: str = DEFAULT_INTERVAL) -> list[date]:
@@ -103,3 +106,5 @@ def initial_build(lake: Lakehouse, raw: DataFrame, interval: str = DEFAULT_INTER
     summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("trade_date").parquet(
         lake.path("fct_market_summary")
     )
+    lake.publish("intraday_bars")
+    lake.publish("fct_market_summary")
