@@ -7,6 +7,11 @@ scan into fewer splits than cores; then the rows are first spread evenly, a
 shuffle that is cheap exactly because the input is small relative to the
 cluster.  Streaming frames are left alone: micro-batches are spread in
 ``foreachBatch``, where they are ordinary frames.
+
+Apply it to a plain file scan (optionally filtered or projected): counting a
+scan's splits only lists files, whereas counting the partitions of a plan
+with a shuffle or a broadcast would run those stages.  Filters and column
+pruning applied afterwards still reach the Parquet reader below the spread.
 """
 
 from __future__ import annotations

@@ -22,7 +22,6 @@ from tickline.functions import (
     strictly,
     whole_number,
 )
-from tickline.operators.parallel import spread_for_parsing
 from tickline.session import configure
 
 DEFAULT_INTERVAL = "1min"
@@ -87,7 +86,7 @@ def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> Data
         if DEFAULT_INTERVAL in intervals:
             cond = cond | F.col("interval").isNull()
         raw = raw.where(cond)
-    docs = spread_for_parsing(raw).select(
+    docs = raw.select(
         F.col("id").alias("raw_id"),
         "symbol",
         F.coalesce(F.col("interval"), F.lit(DEFAULT_INTERVAL)).alias("interval"),
@@ -145,7 +144,7 @@ def crypto_bars(raw: DataFrame) -> DataFrame:
     """Typed daily crypto bars of every stored copy, with the member position
     ``pos``.  A series that is not an object gives no rows."""
     spark = configure(raw.sparkSession)
-    docs = spread_for_parsing(raw).select(
+    docs = raw.select(
         F.col("id").alias("raw_id"),
         "symbol",
         "ingested_at",
@@ -171,7 +170,7 @@ def overview_rows(raw: DataFrame) -> DataFrame:
     non-empty text ``Symbol``."""
     configure(raw.sparkSession)
     doc = json_document("raw_data")
-    docs = spread_for_parsing(raw).select(
+    docs = raw.select(
         F.col("id").alias("raw_id"),
         "ingested_at",
         F.try_variant_get(doc, '$["Symbol"]', "variant").alias("symbol_value"),

@@ -27,8 +27,8 @@ from tickline.streaming import bars as stream_bar_jobs
 from tickline.streaming import ingest as stream_ingest_jobs
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(configure(spark), folder, name)
+def _t(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    return read_table(configure(spark), folder, name, spread)
 
 
 def _scalar(df: DataFrame):
@@ -44,7 +44,7 @@ def _aware(value: datetime) -> datetime:
 
 def default_load_time(spark: SparkSession, folder: str) -> datetime:
     """The load time a replayed batch is stamped with: the last archived call."""
-    fr = _t(spark, folder, "fetch_responses")
+    fr = _t(spark, folder, "fetch_responses", spread=False)
     return _aware(_scalar(fr.select(F.max(F.greatest("requested_at", "responded_at")))))
 
 
@@ -122,7 +122,8 @@ def quality_contracts(spark, folder):
 def bronze_distinct(spark, folder):
     """Each stored bronze document once, with how many copies were landed."""
     return quality.bronze_distinct(
-        _t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_crypto_daily"), _t(spark, folder, "raw_overview")
+        _t(spark, folder, "raw_intraday", spread=False), _t(spark, folder, "raw_crypto_daily", spread=False),
+        _t(spark, folder, "raw_overview", spread=False),
     )
 
 
@@ -285,7 +286,7 @@ def upsert_latest_bars(spark, folder):
     """Build the bar table from documents stored before the midpoint of the
     stored span, then merge the later ones into it."""
     raw = _t(spark, folder, "raw_intraday")
-    cutoff = _cutoff(raw)
+    cutoff = _cutoff(_t(spark, folder, "raw_intraday", spread=False))
     lake = _lake(spark, folder, "upsert_latest_bars")
     before, after = raw.where(F.col("ingested_at") < F.lit(cutoff)), raw.where(F.col("ingested_at") >= F.lit(cutoff))
     models.initial_build(lake, before)
@@ -297,7 +298,7 @@ def upsert_daily_summary(spark, folder):
     """Build bars and summary from documents stored before the midpoint of the
     stored span, then merge the later ones, rewriting only touched days."""
     raw = _t(spark, folder, "raw_intraday")
-    cutoff = _cutoff(raw)
+    cutoff = _cutoff(_t(spark, folder, "raw_intraday", spread=False))
     lake = _lake(spark, folder, "upsert_daily_summary")
     before, after = raw.where(F.col("ingested_at") < F.lit(cutoff)), raw.where(F.col("ingested_at") >= F.lit(cutoff))
     models.initial_build(lake, before)

@@ -49,6 +49,21 @@ RECORDS = {
 }
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame with no partitions (a local empty list would start a
+    Python task per core just to produce nothing)."""
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A few literal rows built inside the JVM (no Python task per core)."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def utc_datetime(value: datetime | str) -> datetime:
     """A timezone-aware UTC datetime; naive values and ISO text are read as UTC."""
     if isinstance(value, str):
@@ -97,7 +112,7 @@ class Lakehouse:
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
 
     def exists(self, table: str) -> bool:
         """Whether the table's folder exists (a metadata listing, no data read)."""
@@ -113,7 +128,7 @@ class Lakehouse:
         """Bronze rows written here plus those of the seed export, if any."""
         rows = self.read(table).select("id", "symbol", "interval", "raw_data", "ingested_at")
         if self.seed:
-            seed = read_table(self.spark, self.seed, table)
+            seed = read_table(self.spark, self.seed, table, spread=False)
             if "interval" not in seed.columns:
                 seed = seed.withColumn("interval", F.lit(None).cast("string"))
             rows = rows.unionByName(seed.select("id", "symbol", "interval", "raw_data", "ingested_at"))
@@ -123,7 +138,7 @@ class Lakehouse:
         """Ingest-log rows written here plus those of the seed export, if any."""
         rows = self.read("ingest_log").drop("ingest_date")
         if self.seed:
-            rows = rows.unionByName(read_table(self.spark, self.seed, "ingest_log"))
+            rows = rows.unionByName(read_table(self.spark, self.seed, "ingest_log", spread=False))
         return rows
 
     def create_layers(self) -> DataFrame:
@@ -149,7 +164,8 @@ class Lakehouse:
                 spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             self.registered.add(table)
             created.append((namespace, table, location))
-        return spark.createDataFrame(created, "namespace string, table_name string, location string")
+        listing = T.StructType([T.StructField(n, T.StringType()) for n in ("namespace", "table_name", "location")])
+        return literal_rows(spark, created, listing)
 
     def publish(self, table: str, values=None) -> None:
         """Make partitions written by path visible through the catalog table, if

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickline.operators.parallel import spread_for_parsing
 from tickline.schemas import SOURCE_TABLES
 from tickline.session import configure
 
+# Tables whose rows carry JSON documents that the operators parse.
+DOCUMENT_TABLES = ("raw_intraday", "raw_crypto_daily", "raw_overview", "fetch_responses")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Scan one exported table.  Column pruning and filter pushdown reach the
-    Parquet reader because the scan is a plain ``spark.read.parquet``."""
+    Parquet reader.  Tables of JSON documents are spread over all cores when
+    their scan has fewer splits than cores (see ``spread_for_parsing``);
+    ``spread=False`` skips that for reads that do not parse the documents."""
     configure(spark)
-    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
+    scan = spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
+    return spread_for_parsing(scan) if spread and name in DOCUMENT_TABLES else scan
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -29,11 +29,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline import schemas
+from tickline.operators.parallel import spread_for_parsing
 from tickline.operators.requests import validate_requests
 from tickline.operators.responses import MAX_ATTEMPTS, resolve_attempts
 from tickline.plans.bronze import KEY, append_bronze
 from tickline.plans.ingest import OUTCOME_COLUMNS, append_log, outcome_rows
-from tickline.plans.lakehouse import Lakehouse
+from tickline.plans.lakehouse import Lakehouse, empty_frame
 from tickline.session import checkpoint_root
 
 ATTEMPTS = "stream_attempts"
@@ -105,7 +106,7 @@ def stream_ingest(lake: Lakehouse, requests: DataFrame, response_stream: DataFra
     valid = valid_symbols(requests).checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_attempts(lake, valid, batch, batch_id, load_time)
+        process_attempts(lake, valid, spread_for_parsing(batch), batch_id, load_time)
 
     writer = response_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -122,8 +123,8 @@ def current_log(lake: Lakehouse, requests: DataFrame, load_time: datetime | str)
     valid = valid_symbols(requests)
     missing = outcome_rows(
         valid.join(newest.select(*KEY), KEY, "left_anti"),
-        lake.spark.createDataFrame([], "request_id bigint, position int, outcome string, requested_at timestamp, error string"),
-        lake.spark.createDataFrame([], "request_id bigint, position int"),
+        empty_frame(lake.spark, "request_id bigint, position int, outcome string, requested_at timestamp, error string"),
+        empty_frame(lake.spark, "request_id bigint, position int"),
         load_time,
     )
     return newest.join(valid.select(*KEY), KEY, "left_semi").unionByName(missing.select(*OUTCOME_COLUMNS))
