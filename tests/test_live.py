@@ -187,3 +187,29 @@ def test_live_calls_fetch_every_requested_symbol(spark):
     rows = attempts.collect()
     assert sorted((r["symbol"], r["attempt"]) for r in rows) == [(s, a) for s in ("AAA", "BBB") for a in (1, 2, 3, 4)]
     assert all(r["transport_error"] and r["http_status"] is None for r in rows)
+
+
+def test_building_plans_over_live_fetches_runs_nothing(spark):
+    """Constructing the operators over a live fetch must not execute it: every
+    execution would call the quote service again."""
+    from tickline import schemas
+    from tickline.operators.latest import latest_bars
+    from tickline.operators.requests import route_requests, validate_requests
+    from tickline.operators.responses import classify_responses, resolve_attempts
+    from tickline.sources.live import ReplayTransport, fetch_live
+    from tests.helpers import utc
+
+    requests = spark.createDataFrame([(1, None, utc(2026, 3, 16), ["AAA"], "intraday", None)],
+                                     schemas.INGEST_REQUESTS)
+    sc = spark.sparkContext
+    sc.setJobGroup("build-only", "build-only")
+    try:
+        fetched = fetch_live(route_requests(validate_requests(requests)), ReplayTransport(), quota=10)
+        resolve_attempts(fetched)
+        classify_responses(fetched)
+        raw = fetched.selectExpr("request_id AS id", "symbol", "interval", "body AS raw_data",
+                                 "CAST(requested_at AS timestamp) AS ingested_at")
+        latest_bars(raw)
+        assert list(sc.statusTracker().getJobIdsForGroup("build-only")) == []
+    finally:
+        sc.setJobGroup("", "")
