@@ -288,3 +288,14 @@ def test_catalog_tables_show_written_rows(spark, tmp_path, folder):
         assert spark.table(f"raw.{table}").count() == lake.read(table).count() > 0
     spark.catalog.refreshTable("transformed.fct_market_summary")
     assert spark.table("transformed.fct_market_summary").count() == models.read_summary(lake).count() > 0
+
+
+def test_contract_report_on_the_stored_summary(spark, tmp_path, folder):
+    from tickline.operators.quality import quality_contracts
+
+    raw = read_table(spark, folder, "raw_intraday")
+    crypto, overview = read_table(spark, folder, "raw_crypto_daily"), read_table(spark, folder, "raw_overview")
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    models.refresh_models(lake, raw)
+    stored = quality_contracts(raw, crypto, overview, summary=models.read_summary(lake))
+    assert bag(stored) == bag(quality_contracts(raw, crypto, overview))

@@ -71,14 +71,21 @@ def summary_contracts(summary: DataFrame) -> DataFrame:
     )
 
 
-def quality_contracts(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame) -> DataFrame:
+def quality_contracts(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame,
+                      summary: DataFrame | None = None) -> DataFrame:
     """The table-contract report: 5 checks per bronze table, 2 on staged bars
-    and 3 on the daily summary."""
+    and 3 on the daily summary.
+
+    ``summary`` is the stored summary table to check; without it the summary
+    is computed from ``raw_intraday`` (which then parses the one-minute
+    documents a second time, after the staged-bar checks)."""
     report = bronze_contracts("raw_intraday", raw_intraday)
     report = report.unionByName(bronze_contracts("raw_crypto_daily", raw_crypto_daily))
     report = report.unionByName(bronze_contracts("raw_overview", raw_overview))
     report = report.unionByName(quality_not_null(raw_intraday))
-    return report.unionByName(summary_contracts(daily_summary(raw_intraday)))
+    if summary is None:
+        summary = daily_summary(raw_intraday)
+    return report.unionByName(summary_contracts(summary))
 
 
 def bronze_distinct(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame) -> DataFrame:
