@@ -96,10 +96,10 @@ def test_streaming_equals_batch_across_restart(spark, tmp_path, folder):
     checkpoint = str(tmp_path / "checkpoint")
     files[0].rename(landing / "drop" / "raw_intraday-1.parquet")
     stream_bars.stream_daily_summary(lake, stream_table(spark, str(landing / "drop"), "raw_intraday"),
-                                     checkpoint).awaitTermination()
+                                     checkpoint, available_now=True).awaitTermination()
     files[1].rename(landing / "drop" / "raw_intraday-2.parquet")
     stream_bars.stream_daily_summary(lake, stream_table(spark, str(landing / "drop"), "raw_intraday"),
-                                     checkpoint).awaitTermination()
+                                     checkpoint, available_now=True).awaitTermination()
     assert bag(models.read_bars(lake)) == bag(latest_bars(raw))
     assert bag(models.read_summary(lake)) == bag(daily_summary(raw))
 
@@ -111,7 +111,7 @@ def test_stream_ingest_equals_batch(spark, tmp_path, folder):
                                 read_table(spark, folder, "fetch_responses"), load_time)
     lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
     query = stream_ingest.stream_ingest(lake, requests, stream_table(spark, folder, "fetch_responses"), load_time,
-                                        str(tmp_path / "checkpoint"))
+                                        str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
 
@@ -161,7 +161,8 @@ def test_stream_ingest_with_attempts_split_across_batches(spark, tmp_path, folde
     batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
     lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
     stream = stream_table(spark, str(landing), "fetch_responses", max_files_per_trigger=1)
-    stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint")).awaitTermination()
+    stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint"),
+                                available_now=True).awaitTermination()
     assert lake.read(stream_ingest.OUTCOMES, stream_ingest.OUTCOME_SCHEMA).select("batch_id").distinct().count() > 1
     current = stream_ingest.current_log(lake, requests, load_time)
     assert bag(current) == bag(batch.outcomes)
@@ -267,7 +268,7 @@ def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
         f = sorted((tmp_path / f"part{n}").glob("*.parquet"))[0]
         f.rename(landing / f"fetch_responses-{n}.parquet")
         stream_ingest.stream_ingest(lake, requests, stream_table(spark, str(landing), "fetch_responses"),
-                                    load_time, checkpoint).awaitTermination()
+                                    load_time, checkpoint, available_now=True).awaitTermination()
     batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
     assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
     logged = lake.read("ingest_log")

@@ -310,7 +310,7 @@ def stream_bars(spark, folder):
     """Run the bar-table stream over the stored documents and return the bar table."""
     lake = _lake(spark, folder, "stream_bars")
     query = stream_bar_jobs.stream_bars(lake, stream_table(spark, folder, "raw_intraday"),
-                                        f"{lake.root}/_stream_checkpoint")
+                                        f"{lake.root}/_stream_checkpoint", available_now=True)
     query.awaitTermination()
     return models.read_bars(lake)
 
@@ -319,7 +319,7 @@ def stream_daily_summary(spark, folder):
     """Run the summary stream over the stored documents and return the summary table."""
     lake = _lake(spark, folder, "stream_daily_summary")
     query = stream_bar_jobs.stream_daily_summary(lake, stream_table(spark, folder, "raw_intraday"),
-                                                 f"{lake.root}/_stream_checkpoint")
+                                                 f"{lake.root}/_stream_checkpoint", available_now=True)
     query.awaitTermination()
     return models.read_summary(lake)
 
@@ -330,7 +330,7 @@ def stream_ingest(spark, folder):
     load_time = default_load_time(spark, folder)
     requests_df = _t(spark, folder, "ingest_requests")
     query = stream_ingest_jobs.stream_ingest(lake, requests_df, stream_table(spark, folder, "fetch_responses"),
-                                             load_time, f"{lake.root}/_stream_checkpoint")
+                                             load_time, f"{lake.root}/_stream_checkpoint", available_now=True)
     query.awaitTermination()
     return stream_ingest_jobs.current_log(lake, requests_df, load_time)
 

@@ -30,7 +30,7 @@ def _run(stream: DataFrame, handler, checkpoint_location: str, available_now: bo
 
 
 def stream_bars(lake: Lakehouse, raw_stream: DataFrame, checkpoint_location: str,
-                available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
+                available_now: bool = False, processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Keep the bar table (newest version of every bar) current from a stream
     of stored intraday documents."""
 
@@ -41,7 +41,7 @@ def stream_bars(lake: Lakehouse, raw_stream: DataFrame, checkpoint_location: str
 
 
 def stream_daily_summary(lake: Lakehouse, raw_stream: DataFrame, checkpoint_location: str,
-                         available_now: bool = True, processing_time: str | None = "5 minutes") -> StreamingQuery:
+                         available_now: bool = False, processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Keep the bar table and the daily summary current from a stream of stored
     intraday documents; only touched trade dates are rewritten."""
 

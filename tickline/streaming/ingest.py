@@ -99,7 +99,7 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
 
 
 def stream_ingest(lake: Lakehouse, requests: DataFrame, response_stream: DataFrame, load_time: datetime | str,
-                  checkpoint_location: str, available_now: bool = True,
+                  checkpoint_location: str, available_now: bool = False,
                   processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Start the continuous ingest of ``response_stream`` for the posted ``requests``."""
     checkpoint_root(lake.spark)
