@@ -1,4 +1,5 @@
-"""Builders of small stored tables for hand-computed cases."""
+"""Builders of small stored tables for hand-computed cases; the quote documents and
+symbols they produce are made up for the tests."""
 
 from __future__ import annotations
 
