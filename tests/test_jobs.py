@@ -300,3 +300,19 @@ def test_contract_report_on_the_stored_summary(spark, tmp_path, folder):
     models.refresh_models(lake, raw)
     stored = quality_contracts(raw, crypto, overview, summary=models.read_summary(lake))
     assert bag(stored) == bag(quality_contracts(raw, crypto, overview))
+
+
+def test_kept_positions_give_the_full_log_worklist(spark, tmp_path, folder):
+    from tickline.operators.monitoring import recovery_worklist
+
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    load_time = default_load_time(spark, folder)
+    requests, responses = read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses")
+    ingest.ingest_batch(lake, requests, responses, load_time)
+    assert lake.exists_path(ingest.POSITIONS)
+    kept = ingest.recovery_worklist_of(lake)
+    assert bag(kept) == bag(recovery_worklist(lake.stored_log()))
+    ingest.ingest_batch(lake, requests, responses, load_time)
+    assert bag(ingest.recovery_worklist_of(lake)) == bag(recovery_worklist(lake.stored_log()))
+    assert lake.read(ingest.POSITIONS, ingest.POSITIONS_SCHEMA).count() == \
+        lake.stored_log().select("symbol", "data_type").distinct().count()

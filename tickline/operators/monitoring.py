@@ -69,23 +69,47 @@ def failed_ingestions(log: DataFrame) -> DataFrame:
     )
 
 
-def recovery_worklist(log: DataFrame) -> DataFrame:
-    """(symbol, data_type) pairs whose latest row, in (ingested_at, request_id,
-    position) order, is later than every loaded row and did not load.
-
-    Identical stored copies do not change a maximum, so no de-duplication
-    shuffle is needed; the aggregate combines map-side before its exchange."""
+def ingest_positions(log: DataFrame) -> DataFrame:
+    """Per (symbol, data_type): the newest loaded and the newest unloaded row in
+    (ingested_at, request_id, position) order, and the newest failure time.
+
+    Every column is a maximum, so the result of a union of logs equals the
+    maximum over the results of its parts: the positions can be kept
+    incrementally.  Identical stored copies do not change a maximum, so no
+    de-duplication shuffle is needed; the aggregate combines map-side."""
     order = F.struct("ingested_at", "request_id", "position")
     loaded = is_loaded()
-    grouped = log.groupBy("symbol", "data_type").agg(
+    return log.groupBy("symbol", "data_type").agg(
         F.max(F.when(loaded, order)).alias("last_loaded"),
         F.max(F.when(~loaded, order)).alias("last_unloaded"),
         F.max(F.when(~loaded, F.col("ingested_at"))).alias("last_failure_at"),
     )
+
+
+def merge_positions(*parts: DataFrame) -> DataFrame:
+    """Combine position tables (see :func:`ingest_positions`)."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("symbol", "data_type").agg(
+        F.max("last_loaded").alias("last_loaded"),
+        F.max("last_unloaded").alias("last_unloaded"),
+        F.max("last_failure_at").alias("last_failure_at"),
+    )
+
+
+def worklist_from_positions(positions: DataFrame) -> DataFrame:
+    """Pairs whose newest unloaded row is later than every loaded row."""
     pending = F.col("last_unloaded").isNotNull() & (
         F.col("last_loaded").isNull() | (F.col("last_unloaded") > F.col("last_loaded"))
     )
-    return grouped.where(pending).select("symbol", "data_type", "last_failure_at")
+    return positions.where(pending).select("symbol", "data_type", "last_failure_at")
+
+
+def recovery_worklist(log: DataFrame) -> DataFrame:
+    """(symbol, data_type) pairs whose latest row, in (ingested_at, request_id,
+    position) order, is later than every loaded row and did not load."""
+    return worklist_from_positions(ingest_positions(log))
 
 
 def last_ingestion(log: DataFrame) -> DataFrame:

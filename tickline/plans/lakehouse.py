@@ -46,6 +46,7 @@ RECORDS = {
     "recovery_queue": RAW,
     "bronze_id_marks": RAW,
     "ingest_rejections": RAW,
+    "ingest_state": RAW,
 }
 
 
@@ -124,6 +125,16 @@ class Lakehouse:
                 return False
             raise
 
+    def exists_path(self, table: str) -> bool:
+        """Whether a table folder exists, for tables without a fixed layer schema."""
+        try:
+            self.spark.read.parquet(self.path(table))
+            return True
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return False
+            raise
+
     def stored_bronze(self, table: str) -> DataFrame:
         """Bronze rows written here plus those of the seed export, if any."""
         rows = self.read(table).select("id", "symbol", "interval", "raw_data", "ingested_at")
