@@ -19,7 +19,8 @@ DAY = datetime(2026, 3, 16, 9, 30)
 price = st.decimals(min_value=Decimal("0.0001"), max_value=Decimal("99999.9999"), places=4)
 bar_values = st.tuples(price, price, price, price, st.integers(min_value=0, max_value=10**9))
 polls = st.lists(
-    st.tuples(st.sampled_from(["AAA", "BBB"]), st.dictionaries(st.integers(0, 400), bar_values, min_size=1, max_size=12)),
+    st.tuples(st.sampled_from(["AAA", "BBB"]),
+              st.dictionaries(st.integers(0, 400), bar_values, min_size=1, max_size=12)),
     min_size=1, max_size=5,
 )
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

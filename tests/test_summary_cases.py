@@ -43,7 +43,8 @@ def test_daily_summary_rules(spark):
     got = {r["symbol"]: r.asDict() for r in daily_summary(_raw(spark)).collect()}
     assert set(got) == {"AAA", "ZERO", "NUL"}
     aaa = got["AAA"]
-    assert (aaa["open_price"], aaa["high_price"], aaa["low_price"], aaa["close_price"]) == (D("10"), D("12.5"), D("9"), D("11"))
+    prices = (aaa["open_price"], aaa["high_price"], aaa["low_price"], aaa["close_price"])
+    assert prices == (D("10"), D("12.5"), D("9"), D("11"))
     assert (aaa["total_volume"], aaa["vwap"], aaa["record_count"]) == (500, D("11.5000"), 3)
     assert got["ZERO"]["vwap"] is None and got["ZERO"]["total_volume"] == 0
     nul = got["NUL"]

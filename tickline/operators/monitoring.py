@@ -160,13 +160,15 @@ def _rates(grouped) -> DataFrame:
     )
 
 
-def success_rate_24h(log: DataFrame, as_of: datetime | str | None = None, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def success_rate_24h(log: DataFrame, as_of: datetime | str | None = None,
+                     hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Share of requested symbols fetched successfully in (as_of - 24h, as_of]."""
     rows = _last_day(log, as_of, hours)
     return _rates(rows.groupBy()).select("total", "succeeded", "failed", "success_rate")
 
 
-def success_rate_by_feed(log: DataFrame, as_of: datetime | str | None = None, hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
+def success_rate_by_feed(log: DataFrame, as_of: datetime | str | None = None,
+                         hours: int = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """The 24-hour success rate per data type."""
     rows = _last_day(log, as_of, hours)
     return _rates(rows.groupBy("data_type")).select("data_type", "total", "succeeded", "failed", "success_rate")

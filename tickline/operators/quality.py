@@ -119,20 +119,25 @@ SELECT 'stg_intraday', 'ts_not_null', count(*) FILTER (WHERE ts IS NULL) FROM ba
 
 def _bronze_checks_sql(table: str) -> str:
     return f"""
-SELECT '{table}' AS table_name, 'symbol_not_null' AS check_name, count(*) FILTER (WHERE symbol IS NULL) AS violations FROM {table}
+SELECT '{table}' AS table_name, 'symbol_not_null' AS check_name,
+       count(*) FILTER (WHERE symbol IS NULL) AS violations FROM {table}
 UNION ALL SELECT '{table}', 'raw_data_not_null', count(*) FILTER (WHERE raw_data IS NULL) FROM {table}
 UNION ALL SELECT '{table}', 'ingested_at_not_null', count(*) FILTER (WHERE ingested_at IS NULL) FROM {table}
 UNION ALL SELECT '{table}', 'symbol_max_length', count(*) FILTER (WHERE length(symbol) > 10) FROM {table}
-UNION ALL SELECT '{table}', 'id_unique', count(*) FROM (SELECT id FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT '{table}', 'id_unique', count(*)
+          FROM (SELECT id FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
 """
 
 
 QUALITY_CONTRACTS_SQL = "WITH " + INTRADAY_BARS_CTE + """,
 summary AS (SELECT symbol, CAST(ts AS DATE) AS trade_date FROM latest WHERE "interval" = '1min' GROUP BY ALL)
 """ + "UNION ALL".join(_bronze_checks_sql(t) for t in ("raw_intraday", "raw_crypto_daily", "raw_overview")) + """
-UNION ALL SELECT 'stg_intraday', 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL) FROM bars WHERE "interval" = '1min'
-UNION ALL SELECT 'stg_intraday', 'ts_not_null', count(*) FILTER (WHERE ts IS NULL) FROM bars WHERE "interval" = '1min'
-UNION ALL SELECT 'daily_summary', 'symbol_trade_date_unique', count(*) FROM (SELECT symbol, trade_date FROM summary GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'stg_intraday', 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL)
+          FROM bars WHERE "interval" = '1min'
+UNION ALL SELECT 'stg_intraday', 'ts_not_null', count(*) FILTER (WHERE ts IS NULL)
+          FROM bars WHERE "interval" = '1min'
+UNION ALL SELECT 'daily_summary', 'symbol_trade_date_unique', count(*)
+          FROM (SELECT symbol, trade_date FROM summary GROUP BY ALL HAVING count(*) > 1)
 UNION ALL SELECT 'daily_summary', 'symbol_not_null', count(*) FILTER (WHERE symbol IS NULL) FROM summary
 UNION ALL SELECT 'daily_summary', 'trade_date_not_null', count(*) FILTER (WHERE trade_date IS NULL) FROM summary
 """

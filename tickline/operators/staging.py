@@ -326,7 +326,9 @@ crypto AS (
     SELECT raw_id, symbol,
            CASE WHEN regexp_full_match(day_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                 THEN CAST(TRY_CAST(day_key AS DATE) AS TIMESTAMP) END AS ts,
-""" + "".join(f"           {_number_sql(_field_sql(field))} AS {name},\n" for field, name in CRYPTO_FIELDS) + """           ingested_at
+""" + "".join(
+    f"           {_number_sql(_field_sql(field))} AS {name},\n" for field, name in CRYPTO_FIELDS
+) + """           ingested_at
     FROM members
 )
 """

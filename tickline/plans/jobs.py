@@ -224,7 +224,8 @@ def create_layers(spark, folder):
     layers = lake.create_layers()
     counts = None
     for name in ("raw_intraday", "raw_crypto_daily", "raw_overview"):
-        part = lake.stored_bronze(name).agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("table_name", F.lit(name))
+        part = lake.stored_bronze(name).agg(F.count(F.lit(1)).alias("stored_rows"))
+        part = part.withColumn("table_name", F.lit(name))
         counts = part if counts is None else counts.unionByName(part)
     log = lake.stored_log().agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("table_name", F.lit("ingest_log"))
     counts = counts.unionByName(log)

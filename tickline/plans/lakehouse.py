@@ -199,7 +199,9 @@ class Lakehouse:
         if not rows:
             return ""
         location = rows[0]["data_type"].rstrip("/")
-        return location[len("file:"):] if location.startswith("file:") and not self.root.startswith("file:") else location
+        if location.startswith("file:") and not self.root.startswith("file:"):
+            return location[len("file:"):]
+        return location
 
     def overwrite_partitions(self, rows: DataFrame, table: str, partition: str | None = None) -> None:
         """Replace exactly the partitions present in ``rows`` (dynamic overwrite).

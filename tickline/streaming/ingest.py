@@ -123,7 +123,8 @@ def current_log(lake: Lakehouse, requests: DataFrame, load_time: datetime | str)
     valid = valid_symbols(requests)
     missing = outcome_rows(
         valid.join(newest.select(*KEY), KEY, "left_anti"),
-        empty_frame(lake.spark, "request_id bigint, position int, outcome string, requested_at timestamp, error string"),
+        empty_frame(lake.spark,
+                    "request_id bigint, position int, outcome string, requested_at timestamp, error string"),
         empty_frame(lake.spark, "request_id bigint, position int"),
         load_time,
     )
