@@ -316,3 +316,21 @@ def test_kept_positions_give_the_full_log_worklist(spark, tmp_path, folder):
     assert bag(ingest.recovery_worklist_of(lake)) == bag(recovery_worklist(lake.stored_log()))
     assert lake.read(ingest.POSITIONS, ingest.POSITIONS_SCHEMA).count() == \
         lake.stored_log().select("symbol", "data_type").distinct().count()
+
+
+def test_summary_over_ingested_bronze_equals_summary_of_delivered_documents(spark, tmp_path, folder):
+    from tickline.operators.requests import validate_requests
+    from tickline.operators.responses import source_intraday
+
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    load_time = default_load_time(spark, folder)
+    requests, responses = read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses")
+    ingest.ingest_batch(lake, requests, responses, load_time)
+    stored = lake.read("raw_intraday").select("id", "symbol", "interval", "raw_data", "ingested_at")
+    valid = validate_requests(requests).where("reject_reason IS NULL").select("request_id", "position")
+    delivered = source_intraday(responses).join(valid, ["request_id", "position"]).select(
+        (F.col("request_id") * 1000 + F.col("position")).alias("id"), "symbol", "interval",
+        F.col("payload").alias("raw_data"), F.lit(load_time).cast("timestamp").alias("ingested_at"),
+    )
+    assert stored.count() == delivered.count() > 0
+    assert bag(daily_summary(stored)) == bag(daily_summary(delivered))
