@@ -161,3 +161,13 @@ def test_as_of_is_read_as_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row["total"], row["succeeded"], row["failed"]) == (2, 1, 1)
+
+
+def test_recent_ingestions_with_a_large_n_shuffles(spark):
+    from tickline.operators import monitoring
+
+    log = _log(spark, [("A", s, True) for s in range(5)])
+    small = monitoring.recent_ingestions(log, 3)
+    large = monitoring.recent_ingestions(log, monitoring.BROADCAST_KEY_ROWS + 1)
+    assert [r["request_id"] for r in small.collect()] == [0, 1, 2]
+    assert [r["request_id"] for r in large.collect()] == [0, 1, 2, 3, 4]
