@@ -334,3 +334,14 @@ def test_summary_over_ingested_bronze_equals_summary_of_delivered_documents(spar
     )
     assert stored.count() == delivered.count() > 0
     assert bag(daily_summary(stored)) == bag(daily_summary(delivered))
+
+
+def test_reattaching_a_deployment_sees_its_data(spark, tmp_path, folder):
+    root = str(tmp_path / "lake")
+    first = Lakehouse(spark, root)
+    models.initial_build(first, read_table(spark, folder, "raw_intraday"))
+    spark.sql("DROP TABLE IF EXISTS transformed.fct_market_summary")
+    again = Lakehouse(spark, root)
+    again.create_layers()
+    assert spark.table("transformed.fct_market_summary").count() == models.read_summary(first).count() > 0
+    assert spark.table("transformed.intraday_bars").count() == models.read_bars(first).count() > 0
