@@ -57,3 +57,15 @@ def test_redaction_edges(spark):
     got = [r[0] for r in df.select(redact_api_keys(F.col("t"))).collect()]
     assert got == ["apikey=***", "x?apikey=***&y=1", "'apikey=***'", "(apikey=***)", "apikey=*** B", "APIKEY=ABC",
                    "apikey=***&x", "apikey=***\"B", "a apikey=*** b apikey=***"]
+
+
+def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, tmp_path):
+    from tickline.operators.parallel import spread_for_parsing
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    spark.range(1000).repartition(cores * 2).write.parquet(str(tmp_path / "many"))
+    one = spark.read.parquet(str(tmp_path / "one"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    assert spread_for_parsing(one).rdd.getNumPartitions() == 2 * cores
+    assert spread_for_parsing(many) is many
