@@ -135,6 +135,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_
     both = Window.partitionBy("left", "right")
     single = _single_windows(known.dropDuplicates(["doc", "version"]).join(edges, ["doc", "version"]), length)
     single = single.withColumn("_before", F.min("doc").over(both)).where("_before < doc").select("doc", "version", "windows")
+    single = stored(single, "repeated-windows")
     repeated = (shared.where("settled").drop("settled").unionByName(single).groupBy("doc", "version")
                 .agg(F.collect_list("windows").alias("ranges")))
     fields = [StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
