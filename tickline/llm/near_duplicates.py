@@ -6,9 +6,9 @@
    every node is compared with one pivot, the node that shares most buckets, so a
    bucket of n copies costs n comparisons.
 3. Links are confirmed on the full sets and joined to groups.
-4. Buckets that still hold several groups get the comparisons that could join
-   them: pairs whose shingles found elsewhere suffice for the similarity.  Most
-   outliers have too many shingles of their own and need no comparison.
+4. Nodes that stayed outside their pivot's group may still be linked with another
+   node compared with that pivot.  What each lacks of the pivot and has beyond it
+   gives their common shingles exactly, and sums of these rule most pairs out.
 
 With the default bands a link of the given similarity is overlooked with a
 probability below one in a million."""
@@ -58,37 +58,44 @@ def _with_sets(docs: DataFrame, text: str, length: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(right, "b").join(left, "a").withColumn("_common", common)
-            .where(100 * F.col("_common") >= percent * (F.size("_a") + F.size("_b") - F.col("_common"))).select("a", "b"))
+    """The pairs (pivot, node) whose full sets are similar enough, as links (a, b)."""
+    both = _with_both_sets(pairs, sets).withColumn("_common", F.size(F.array_intersect("_pivot", "_node")))
+    enough = 100 * F.col("_common") >= percent * (F.size("_pivot") + F.size("_node") - F.col("_common"))
+    return both.where(enough).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+
+
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    pivots = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("_pivot"))
+    return pairs.join(pivots, "pivot").join(sets.select("node", F.col("shingles").alias("_node")), "node")
 
 
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
-    """Every node of a bucket with the bucket's pivot."""
+    """(pivot, node) for every node of a bucket and the bucket's pivot."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"))
     weight = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("weight"))
     pivots = buckets.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("pivot"))
-    return (buckets.join(pivots, "bucket").where("node <> pivot")
-            .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-
-
-def _open_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups within a bucket that may be similar enough."""
-    rows = buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rows.groupBy("bucket").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
-    rows = stored(rows.join(several.select("bucket"), "bucket"), "open-buckets")
-    single = sets.join(rows.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
-    shared = single.groupBy("shingle").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
-    counts = single.join(shared.select("shingle"), "shingle").groupBy("node").agg(F.count("*").alias("shared"))
-    sized = stored(rows.join(counts, "node").join(sets.select("node", F.size("shingles").alias("size")), "node"), "open-nodes")
-    other = sized.select("bucket", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "shared", "size")])
-    # similarity t needs t / (1 + t) of both sizes in common, and no more than the shared shingles can be
-    enough = (100 + percent) * F.least("shared", "_shared") >= percent * (F.col("size") + F.col("_size"))
-    return (sized.join(other, "bucket").where((F.col("node") > F.col("_node")) & (F.col("root") != F.col("_root")) & enough)
-            .select(F.col("node").alias("a"), F.col("_node").alias("b")).distinct())
+    return buckets.join(pivots, "bucket").where("node <> pivot").select("pivot", "node").distinct()
+
+
+def _outside_links(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of different groups that share a pivot."""
+    of_pivot = groups.select(F.col("node").alias("pivot"), F.col("root").alias("_home"))
+    rows = pairs.join(groups, "node", "left").join(of_pivot, "pivot", "left").select(
+        "pivot", "node", F.coalesce("root", "node").alias("root"), F.coalesce("_home", "pivot").alias("home"))
+    open_pivots = rows.groupBy("pivot").agg(F.count("*").alias("n"), F.max((F.col("root") != F.col("home")).cast("int")).alias("outside"))
+    rows = rows.join(open_pivots.where("n > 1 and outside = 1").select("pivot"), "pivot")
+    compared = stored(_with_both_sets(rows, sets).select(
+        "pivot", "node", "root", "home", F.size("_pivot").alias("whole"), F.size("_node").alias("size"),
+        F.array_except("_pivot", "_node").alias("lacks"), F.array_except("_node", "_pivot").alias("extra")), "compared")
+    other = compared.select("pivot", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "lacks", "extra")])
+    # similarity t needs t / (1 + t) of both sizes in common
+    needed = percent * (F.col("size") + F.col("_size"))
+    most = F.col("whole") - F.greatest(F.size("lacks"), F.size("_lacks")) + F.least(F.size("extra"), F.size("_extra"))
+    common = (F.col("whole") - F.size("lacks") - F.size("_lacks") + F.size(F.array_intersect("lacks", "_lacks"))
+              + F.size(F.array_intersect("extra", "_extra")))
+    linked = ((F.col("root") != F.col("_root")) & ((100 + percent) * most >= needed) & ((100 + percent) * common >= needed))
+    return (compared.where("root <> home").join(other, "pivot").where(linked)
+            .select(F.col("node").alias("a"), F.col("_node").alias("b")))
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -109,9 +116,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     buckets = stored(banded.join(several.select("bucket"), "bucket"), "buckets")
     sets = texts.join(buckets.select("node").distinct(), "node", "left_semi")
     sets = stored(_with_sets(sets, "_text", shingle_words).drop("_text").dropDuplicates(["node"]), "sets")
-    links = stored(_confirmed(_pivot_pairs(buckets), sets, percent), "pivot-links")
+    pairs = stored(_pivot_pairs(buckets), "pivot-pairs")
+    links = stored(_confirmed(pairs, sets, percent), "pivot-links")
     groups = stored(connected_groups(links), "groups")
-    more = _confirmed(_open_pairs(buckets, groups, sets, percent), sets, percent)
+    more = _outside_links(pairs, groups, sets, percent)
     groups = connected_groups(more.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     roots = nodes.drop("_bands").join(groups, "node", "left").select(*name, F.coalesce("root", "node").alias("_root"))
     component = F.when(F.col("n_shingles") > 0, F.col("_root")).otherwise(F.col("node"))

@@ -25,14 +25,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tickline.llm.rows import text_slices, with_text_columns
 from tickline.llm.storage import stored
 from tickline.llm.words import EXACT_CODES, RollingHash, mix, text_buffer
 
-# Ranges of windows are kept as first * RANGE + count.
+# A range of windows is one number: 20 bits that tell rows with the same key apart,
+# 31 bits for the first window and 12 bits for how many there are.
 RANGE = 1 << 12
+VERSION = 1 << 43
+VERSION_MASK = (1 << 20) - 1
 _PLACE_BITS = 24
 
 
@@ -64,26 +67,33 @@ def sampled_ranges(data: np.ndarray, offsets: np.ndarray, length: int, short: in
 
 
 def _positions(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, version, rank, around, windows) for the sampled positions of (doc, version, text)."""
+    """(doc, rank, around, windows) for the sampled positions of (doc, version, text).
+    Equal surroundings within a text share a row, so a text that repeats itself
+    does not pile up under one rank."""
     short = max(1, 2 * length // 5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
+            texts, version = pc.fill_null(batch.column("text"), ""), batch.column("version").to_numpy()
             for low, high in text_slices(texts):
                 found = sampled_ranges(*text_buffer(texts.slice(low, high - low)), length, short)
-                rows = pa.array(found["text"] + low)
+                text, rank, around = found["text"], found["rank"], found["around"]
+                order = np.argsort(mix(around.view(np.uint64) + text.astype(np.uint64)), kind="stable")
+                text, rank, around = text[order], rank[order], around[order]
+                new = np.flatnonzero(np.concatenate(([True], (np.diff(text) != 0) | (np.diff(rank) != 0) | (np.diff(around) != 0)))[:len(text)])
+                windows = (version[low:high][text] * VERSION + found["first"][order] * RANGE + found["count"][order])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(rows), batch.column("version").take(rows), pa.array(found["rank"]),
-                     pa.array(found["around"]), pa.array(found["first"] * RANGE + found["count"])],
-                    names=["doc", "version", "rank", "around", "windows"])
+                    [batch.column("doc").take(pa.array(text[new] + low)), pa.array(rank[new]), pa.array(around[new]),
+                     pa.ListArray.from_arrays(pa.array(np.append(new, len(text)).astype(np.int32)), pa.array(windows))],
+                    names=["doc", "rank", "around", "windows"])
 
-    return docs.mapInArrow(run, StructType([docs.schema["doc"], *[StructField(c, LongType()) for c in (
-        "version", "rank", "around", "windows")]]))
+    return docs.mapInArrow(run, StructType([docs.schema["doc"], StructField("rank", LongType()), StructField("around", LongType()),
+                                            StructField("windows", ArrayType(LongType()))]))
 
 
 def _single_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(doc, version, left, right, windows) for every window in the ranges ``edges`` of a document."""
+    """(doc, rank, windows) for every window in the ranges ``edges`` of a document;
+    the rank joins those of the window's two halves."""
     half = length // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,23 +101,22 @@ def _single_windows(docs: DataFrame, length: int) -> DataFrame:
             for row in range(batch.num_rows):
                 data, _ = text_buffer(batch.column("text").slice(row, 1))
                 ranges = batch.column("edges")[row].values.to_numpy()
-                first, count = ranges // RANGE, ranges % RANGE
+                first, count = ranges % VERSION // RANGE, ranges % RANGE
                 at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-                rolling, rows = RollingHash(data, EXACT_CODES), pa.array(np.full(len(at), row))
+                rolling = RollingHash(data, EXACT_CODES)
+                rank = mix(rolling.of(at, half) * np.uint64(3) + rolling.of(at + half, length - half))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(rows), batch.column("version").take(rows),
-                     pa.array(rolling.of(at, half).view(np.int64)), pa.array(rolling.of(at + half, length - half).view(np.int64)),
-                     pa.array(at * RANGE + 1)], names=["doc", "version", "left", "right", "windows"])
+                    [batch.column("doc").take(pa.array(np.full(len(at), row))), pa.array(rank.view(np.int64)),
+                     pa.array(ranges[0] // VERSION * VERSION + at * RANGE + 1)], names=["doc", "rank", "windows"])
 
-    return docs.mapInArrow(run, StructType([docs.schema["doc"], *[StructField(c, LongType()) for c in (
-        "version", "left", "right", "windows")]]))
+    return docs.mapInArrow(run, StructType([docs.schema["doc"], StructField("rank", LongType()), StructField("windows", LongType())]))
 
 
 def covered_bytes(ranges: np.ndarray, length: int) -> np.ndarray:
     """The maximal byte spans (begin, end) that the windows of the ranges cover."""
     if not len(ranges):
         return np.zeros((0, 2), dtype=np.int64)
-    ranges = np.sort(ranges)
+    ranges = np.sort(ranges % VERSION)
     begin = ranges // RANGE
     end = np.maximum.accumulate(begin + ranges % RANGE - 1 + length)
     new = np.concatenate(([True], begin[1:] > end[:-1]))
@@ -122,7 +131,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_
     ``text``; a character of which only a part was removed is dropped.  A row
     without key loses nothing, and nothing is removed for its sake."""
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "version", F.xxhash64("text"))  # tells rows with the same key apart
+        "version", F.xxhash64("text").bitwiseAND(VERSION_MASK))
+    version = F.shiftright("windows", 43)
     known = rows.where(F.col("doc").isNotNull())
     same, around = Window.partitionBy("rank"), Window.partitionBy("rank", "around")
     ranked = (_positions(known, length)
@@ -130,13 +140,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, key: str = "doc_
                             "_low": F.min("around").over(same), "_high": F.max("around").over(same)})
               .where("_first < _last").withColumn("_before", F.min("doc").over(around)))
     shared = stored(ranked.where("_before < doc or _low < _high").select(
-        "doc", "version", "windows", (F.col("_before") < F.col("doc")).alias("settled")), "shared-positions")
-    edges = shared.where("not settled").groupBy("doc", "version").agg(F.collect_list("windows").alias("edges"))
-    both = Window.partitionBy("left", "right")
-    single = _single_windows(known.dropDuplicates(["doc", "version"]).join(edges, ["doc", "version"]), length)
-    single = single.withColumn("_before", F.min("doc").over(both)).where("_before < doc").select("doc", "version", "windows")
-    single = stored(single, "repeated-windows")
-    repeated = (shared.where("settled").drop("settled").unionByName(single).groupBy("doc", "version")
+        "doc", F.explode("windows").alias("windows"), (F.col("_before") < F.col("doc")).alias("settled")), "shared-positions")
+    edges = shared.where("not settled").groupBy("doc", version.alias("version")).agg(F.collect_list("windows").alias("edges"))
+    single = _single_windows(known.join(edges, ["doc", "version"]), length)
+    single = stored(single.withColumn("_before", F.min("doc").over(same)).where("_before < doc").select("doc", "windows"),
+                    "repeated-windows")
+    repeated = (shared.where("settled").drop("settled").unionByName(single).groupBy("doc", version.alias("version"))
                 .agg(F.collect_list("windows").alias("ranges")))
     fields = [StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
               StructField("kept_sha256", StringType()), StructField("_left", StringType())]
