@@ -139,7 +139,7 @@ class PieceLattice:
         own = data[np.minimum(np.repeat(start[where], size + 1) + inner, len(data) - 1)]
         begin, length, piece = self._edges(own, left)
         goal = begin + length
-        order = np.argsort(inner[goal] * len(inner) + goal)
+        order = np.argsort(inner[goal] * len(inner) + goal, kind="stable")  # by length within a node
         begin, goal, piece = begin[order], goal[order], piece[order]
         total = np.full(len(inner), -np.inf)
         total[base[:-1]] = 0.0
@@ -155,12 +155,10 @@ class PieceLattice:
             added = np.add.reduceat(share, first)
             total[goal[low:high][first]] = most + np.log(added)
             chance[low:high] = share / np.repeat(added, many)
-        # the edges into a node lie together; chances are summed up within each node
+        # the edges into a node lie together
         first = np.flatnonzero(np.diff(goal, prepend=-1))
         low, high = np.zeros(len(inner), dtype=np.int64), np.zeros(len(inner), dtype=np.int64)
         low[goal[first]], high[goal[first]] = first, np.append(first[1:], len(goal)) - 1
-        running = np.cumsum(chance)
-        running -= np.repeat(running[first] - chance[first], np.diff(np.append(first, len(goal))))
         text = np.searchsorted(offsets, start, side="right") - 1
         place = (np.arange(len(start)) - np.searchsorted(start, offsets)[text]).astype(np.uint64)
         key = mix(seeds.astype(np.uint64)[text] ^ mix(place))
@@ -170,10 +168,11 @@ class PieceLattice:
             key[active] = mix(key[active] + np.uint64(0x9E3779B97F4A7C15))
             uniform = (key[active] >> np.uint64(11)).astype(np.float64) * 2.0**-53
             edge, last = low[node], high[node]
-            wrong = np.flatnonzero((uniform > running[edge]) & (edge < last))
-            while len(wrong):
-                edge[wrong] += 1
-                wrong = wrong[(uniform[wrong] > running[edge[wrong]]) & (edge[wrong] < last[wrong])]
+            beyond = np.flatnonzero((uniform > chance[edge]) & (edge < last))
+            while len(beyond):
+                uniform[beyond] -= chance[edge[beyond]]
+                edge[beyond] += 1
+                beyond = beyond[(uniform[beyond] > chance[edge[beyond]]) & (edge[beyond] < last[beyond])]
             steps.append((active, piece[edge]))
             node = begin[edge]
             more = inner[node] > 0
