@@ -69,3 +69,19 @@ def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, tmp_path):
     many = spark.read.parquet(str(tmp_path / "many"))
     assert spread_for_parsing(one).rdd.getNumPartitions() == 2 * cores
     assert spread_for_parsing(many) is many
+
+
+def test_only_whole_json_texts_are_documents(spark):
+    from tickline.functions import json_document
+
+    good = ['{"a":1}', " [1, 2] ", "null", '"x"', "7", '{"a":{"b":[]}}', "{}"]
+    bad = ["200 OK", '{"a":1} trailing text', '{"a":1}{"Note":2}', '{"a":1},{"b":2}', "1],[2", "", "<html>", '{"a":', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(json_document("t").isNotNull()).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_typed_values_have_no_blanks_around_them(spark):
+    from tickline.functions.parsing import price, whole_number
+
+    rows = spark.createDataFrame([("12",), (" 12 ",), ("12\n",)], "t string").select(price("t"), whole_number("t")).collect()
+    assert [tuple(x is not None for x in r) for r in rows] == [(True, True), (False, False), (False, False)]

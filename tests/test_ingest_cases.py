@@ -134,7 +134,7 @@ def test_replay_sources_pass_documents_through(spark):
     # bodies are made up for the test
     intraday = json.dumps({"Meta Data": {"2. Symbol": "AAPL"}, "Time Series (1min)": {}})
     crypto = json.dumps({"Meta Data": {}, "Time Series (Digital Currency Daily)": {}})
-    overview = json.dumps({"Symbol": "AAPL", "Name": "Apple Inc"})
+    overview = json.dumps({"Symbol": "AAPL", "Name": "Zoe Quarries"})
     rows = [
         (1, 0, "AAPL", "intraday", None, 1, T0, T0, 200, intraday, None),
         (2, 0, "BTC", "crypto", None, 1, T0, T0, 500, "Internal Server Error", None),
@@ -163,11 +163,11 @@ def test_as_of_is_read_as_utc(spark):
     assert (row["total"], row["succeeded"], row["failed"]) == (2, 1, 1)
 
 
-def test_recent_ingestions_with_a_large_n_shuffles(spark):
+def test_recent_ingestions_with_a_large_n(spark):
     from tickline.operators import monitoring
 
     log = _log(spark, [("A", s, True) for s in range(5)])
     small = monitoring.recent_ingestions(log, 3)
-    large = monitoring.recent_ingestions(log, monitoring.BROADCAST_KEY_ROWS + 1)
+    large = monitoring.recent_ingestions(log, 1_000_001)
     assert [r["request_id"] for r in small.collect()] == [0, 1, 2]
     assert [r["request_id"] for r in large.collect()] == [0, 1, 2, 3, 4]

@@ -14,7 +14,7 @@ from tickline.operators.responses import resolve_attempts
 from tickline.operators.summary import daily_summary
 from tickline.plans import bronze, ingest, models
 from tickline.plans.jobs import default_load_time
-from tickline.plans.lakehouse import Lakehouse
+from tickline.plans.lakehouse import TABLES, Lakehouse
 from tickline.sources.tables import read_table, stream_table
 from tickline.streaming import bars as stream_bars
 from tickline.streaming import ingest as stream_ingest
@@ -110,12 +110,18 @@ def test_stream_ingest_equals_batch(spark, tmp_path, folder):
     batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests,
                                 read_table(spark, folder, "fetch_responses"), load_time)
     lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
-    query = stream_ingest.stream_ingest(lake, requests, stream_table(spark, folder, "fetch_responses"), load_time,
+    query = stream_ingest.stream_ingest(lake, lambda: requests, stream_table(spark, folder, "fetch_responses"), load_time,
                                         str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
 
 
+def forget_layers(spark):
+    """Drops the catalog entries that other tests' deployments left."""
+    for table, (namespace, *_) in TABLES.items():
+        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+
+
 def test_create_layers_is_idempotent(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path / "lake"))
     first = sorted(lake.create_layers().collect())
@@ -161,7 +167,7 @@ def test_stream_ingest_with_attempts_split_across_batches(spark, tmp_path, folde
     batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
     lake = Lakehouse(spark, str(tmp_path / "stream"), seed=folder)
     stream = stream_table(spark, str(landing), "fetch_responses", max_files_per_trigger=1)
-    stream_ingest.stream_ingest(lake, requests, stream, load_time, str(tmp_path / "checkpoint"),
+    stream_ingest.stream_ingest(lake, lambda: requests, stream, load_time, str(tmp_path / "checkpoint"),
                                 available_now=True).awaitTermination()
     assert lake.read(stream_ingest.OUTCOMES, stream_ingest.OUTCOME_SCHEMA).select("batch_id").distinct().count() > 1
     current = stream_ingest.current_log(lake, requests, load_time)
@@ -178,6 +184,7 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
     tick = datetime(2026, 3, 27, 15, 5, tzinfo=timezone.utc)
     archive = read_table(spark, folder, "fetch_responses")
+    ingest.scheduled_tick(lake, watch, ingest.replay_latest_calls(archive), tick)
     result = ingest.scheduled_tick(lake, watch, ingest.replay_latest_calls(archive), tick)
     requests = {(r["data_type"], r["interval"]): r for r in result.requests.collect()}
     active = watch.where("active").collect()
@@ -186,7 +193,7 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     symbols = sum(len(r["symbols"]) for r in requests.values())
     assert result.ingest.outcomes.count() == symbols
     gates = spark.read.parquet(lake.path("run_gates")).collect()
-    assert {g["data_type"] for g in gates} == {k[0] for k in requests}
+    assert sorted(g["data_type"] for g in gates) == sorted({k[0] for k in requests})  # once, though the tick ran twice
     failed = {g["data_type"] for g in gates if g["gate_failed"]}
     queued = {r["data_type"] for r in spark.read.parquet(lake.path("recovery_queue")).collect()}
     assert queued <= failed
@@ -197,20 +204,96 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     assert all(not ok for key, ok in outcomes.items() if key not in archived)
 
 
-def test_repointing_layers_keeps_other_deployments_files(spark, tmp_path):
-    first = Lakehouse(spark, str(tmp_path / "first"))
-    first.create_layers()
-    row = spark.range(1).selectExpr(
-        "1L AS id", "'A' AS symbol", "'1min' AS interval", "'{}' AS raw_data",
-        "current_timestamp() AS ingested_at", "1L AS request_id", "0 AS position", "current_date() AS ingest_date",
-    )
-    first.append(row, "raw_intraday")
-    before = first.read("raw_intraday").count()
-    second = Lakehouse(spark, str(tmp_path / "second"))
-    second.create_layers()
-    assert first.read("raw_intraday").count() == before == 1
-    location = spark.sql("DESCRIBE TABLE EXTENDED raw.raw_intraday").where("col_name = 'Location'").first()[1]
-    assert location.rstrip("/").endswith("second/raw/bronze/target_table=raw_intraday")
+@pytest.mark.parametrize("managed", [True, False])
+def test_existing_catalog_tables_survive(spark, tmp_path, folder, managed):
+    """A table of the same name, managed or elsewhere, keeps its place and its rows."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    spark.sql("DROP TABLE IF EXISTS raw.raw_intraday")
+    writer = spark.range(3).write
+    (writer if managed else writer.option("path", str(tmp_path / "own"))).saveAsTable("raw.raw_intraday")
+    try:
+        for root in ("first", "first", "second"):
+            lake = Lakehouse(spark, str(tmp_path / root))
+            lake.create_layers()
+            models.refresh_models(lake, read_table(spark, folder, "raw_intraday"))
+            assert spark.table("raw.raw_intraday").count() == 3
+            assert models.read_summary(lake).count() > 0
+    finally:
+        spark.sql("DROP TABLE raw.raw_intraday")
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_files_and_folders_of_parts(spark, tmp_path, folder, parts):
+    raw = read_table(spark, folder, "raw_intraday")
+    raw.repartition(parts).write.parquet(str(tmp_path / "in" / "raw_intraday.parquet"))
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    stream_bars.stream_daily_summary(lake, stream_table(spark, str(tmp_path / "in"), "raw_intraday"),
+                                     str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert bag(models.read_bars(lake)) == bag(latest_bars(raw)) and models.read_bars(lake).count() > 0
+    assert bag(models.read_summary(lake)) == bag(daily_summary(raw))
+
+
+def test_reloading_after_midnight_adds_nothing(spark, tmp_path, folder):
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    requests, calls = read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses")
+    sizes = []
+    for load_time in ("2026-03-28 23:59:00", "2026-03-29 00:01:00"):
+        ingest.ingest_batch(lake, requests, calls, load_time)
+        sizes.append([lake.read(t).count() for t in ("raw_intraday", "raw_crypto_daily", "raw_overview", "ingest_log")])
+    assert sizes[0] == sizes[1] and min(sizes[0]) > 0
+
+
+def test_failed_bronze_write_is_logged_as_not_loaded(spark, tmp_path, folder, monkeypatch):
+    from pyspark.errors import PySparkException
+
+    def fail(*_):
+        raise PySparkException("disk full")
+
+    monkeypatch.setattr(ingest, "append_bronze", fail)
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    ingest.ingest_batch(lake, read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses"),
+                        "2026-03-28 12:00:00")
+    logged = lake.read("ingest_log")
+    assert logged.where("success").count() > 0 and logged.where("loaded").count() == 0
+
+
+def test_recovered_symbols_are_stored_and_leave_the_worklist(spark, tmp_path, folder):
+    from datetime import datetime, timezone
+
+    lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
+    now = datetime(2026, 3, 28, 9, 0, tzinfo=timezone.utc)
+
+    def answer(requested):  # every call delivers a document made up for the test
+        return requested.selectExpr("request_id", "position", "symbol", "data_type", "interval", "1 AS attempt",
+                                    "timestamp'2026-03-28' AS requested_at", "timestamp'2026-03-28' AS responded_at",
+                                    "200 AS http_status", "'{}' AS body", "CAST(NULL AS string) AS transport_error")
+
+    tick = ingest.scheduled_tick(lake, read_table(spark, folder, "watchlist"), lambda r: answer(r).limit(0), now)
+    waiting = ingest.recovery_worklist_of(lake).where("length(symbol) <= 10").count()
+    _, rerun = ingest.recovery_rerun(lake, answer, now)
+    assert waiting and rerun.outcomes.where("loaded").count() == rerun.bronze.count() == waiting
+    assert ingest.recovery_worklist_of(lake).where("length(symbol) <= 10").count() == 0
+    assert tick.ingest.outcomes.join(rerun.outcomes, "request_id").count() == 0
+
+
+def test_stream_stores_the_resolved_document_and_finds_late_requests(spark, tmp_path):
+    from tickline import schemas
+    from tests.helpers import utc
+
+    lake, t = Lakehouse(spark, str(tmp_path / "lake")), utc(2026, 3, 16)
+
+    def attempts(*rows):  # (request_id, attempt, status, body), made up for the test
+        return spark.createDataFrame([(r, 0, "ZQX", "overview", None, a, t, t, s, b, None) for r, a, s, b in rows],
+                                     schemas.FETCH_RESPONSES)
+
+    def posted(*ids):
+        return stream_ingest.valid_symbols(spark.createDataFrame([(i, None, t, ["ZQX"], "overview", None) for i in ids],
+                                                                 schemas.INGEST_REQUESTS))
+
+    stream_ingest.process_attempts(lake, posted(1), attempts((1, 3, 200, '{"n":3}'), (2, 1, 200, '{"n":9}')), 0, t)
+    assert lake.read("raw_overview").count() == 0
+    stream_ingest.process_attempts(lake, posted(1, 2), attempts((1, 2, 200, '{"n":2}'), (1, 1, 500, "x")), 1, t)
+    assert sorted(r["raw_data"] for r in lake.read("raw_overview").collect()) == ['{"n":2}', '{"n":9}']
 
 
 def test_bronze_ids_stay_above_reservations(spark, tmp_path, folder):
@@ -267,7 +350,7 @@ def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
     for n in range(2):
         f = sorted((tmp_path / f"part{n}").glob("*.parquet"))[0]
         f.rename(landing / f"fetch_responses-{n}.parquet")
-        stream_ingest.stream_ingest(lake, requests, stream_table(spark, str(landing), "fetch_responses"),
+        stream_ingest.stream_ingest(lake, lambda: requests, stream_table(spark, str(landing), "fetch_responses"),
                                     load_time, checkpoint, available_now=True).awaitTermination()
     batch = ingest.ingest_batch(Lakehouse(spark, str(tmp_path / "batch"), seed=folder), requests, responses, load_time)
     assert bag(stream_ingest.current_log(lake, requests, load_time)) == bag(batch.outcomes)
@@ -279,6 +362,7 @@ def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
 
 
 def test_catalog_tables_show_written_rows(spark, tmp_path, folder):
+    forget_layers(spark)
     lake = Lakehouse(spark, str(tmp_path / "lake"), seed=folder)
     lake.create_layers()
     models.refresh_models(lake, read_table(spark, folder, "raw_intraday"))
@@ -337,6 +421,7 @@ def test_summary_over_ingested_bronze_equals_summary_of_delivered_documents(spar
 
 
 def test_reattaching_a_deployment_sees_its_data(spark, tmp_path, folder):
+    forget_layers(spark)
     root = str(tmp_path / "lake")
     first = Lakehouse(spark, root)
     models.initial_build(first, read_table(spark, folder, "raw_intraday"))

@@ -3,9 +3,14 @@ transport (no network).  Responses are made up for the test."""
 
 from __future__ import annotations
 
+import http.client
 import json
+import urllib.parse
 
-from tickline.sources.live import TokenBucket, TransportError, call_with_retries
+import pytest
+
+from tickline.sources import live
+from tickline.sources.live import CallSchedule, TransportError, call_with_retries
 
 
 class FakeClock:
@@ -21,130 +26,68 @@ class FakeClock:
         self.now += seconds
 
 
-def test_burst_drains_allowance():
-    clock = FakeClock()
-    bucket = TokenBucket(rate=3 / 60, capacity=3, clock=clock.clock, sleep=clock.sleep)
-    for _ in range(3):
-        bucket.acquire()
-    assert clock.now == 0.0 and bucket.tokens < 1
-
-
-def test_third_call_waits():
+def test_a_run_over_three_feeds_takes_36_seconds():
+    """Five calls a minute: five at once, then one every twelve seconds."""
     clock = FakeClock()
-    bucket = TokenBucket(rate=1.0, capacity=2, clock=clock.clock, sleep=clock.sleep)
-    bucket.acquire()
-    bucket.acquire()
-    bucket.acquire()
-    assert clock.now >= 0.5
-
-
-class Scripted:
-    """Answers attempt n with the n-th scripted response."""
-
-    def __init__(self, script):
-        self.script = script
-        self.calls = 0
+    schedule = CallSchedule(5, 60.0, clock.clock, clock.sleep)
+    feeds = ["intraday"] * 3 + ["crypto"] * 2 + ["overview"] * 3
+    starts = []
 
-    def __call__(self, request, attempt):
-        self.calls += 1
-        item = self.script[attempt - 1]
-        if isinstance(item, Exception):
-            raise item
-        return item
+    def answer(request, attempt):
+        starts.append(clock.now)
+        return 200, "{}"
 
+    for position, feed in enumerate(feeds):
+        call_with_retries(answer, request(position, feed), schedule, 4, 2.0, sleep=clock.sleep)
+    assert starts == [0, 0, 0, 0, 0, 12, 24, 36]
 
-DATA = (200, json.dumps({"Meta Data": {}, "Time Series (1min)": {}}))
-THROTTLE = (200, json.dumps({"Note": "rate limited"}))
-REQUEST = {"request_id": 1, "position": 0, "symbol": "AAPL", "data_type": "intraday", "interval": "1min"}
 
-
-def _run(script, max_attempts=4):
+def test_unused_slots_add_up_to_one_quota_only():
     clock = FakeClock()
-    bucket = TokenBucket(rate=1000.0, capacity=1000, clock=clock.clock, sleep=clock.sleep)
-    transport = Scripted(script)
-    attempts = call_with_retries(transport, REQUEST, bucket, max_attempts, 2.0, sleep=clock.sleep)
-    return transport.calls, attempts, clock.slept
-
-
-def test_first_try_succeeds():
-    calls, attempts, slept = _run([DATA])
-    assert calls == 1 and attempts[-1]["http_status"] == 200 and slept == []
-
-
-def test_two_throttles_then_data():
-    calls, attempts, slept = _run([THROTTLE, THROTTLE, DATA])
-    assert calls == 3 and slept == [2.0, 4.0]
-
+    schedule = CallSchedule(4, 8.0, clock.clock, clock.sleep)
+    clock.now = 1000.0
+    for _ in range(6):
+        schedule.wait_for_turn()
+    assert clock.now == 1004.0
 
-def test_always_throttled():
-    calls, attempts, slept = _run([THROTTLE] * 4)
-    assert calls == 4 and slept == [2.0, 4.0, 8.0] and len(attempts) == 4
 
+def request(position, feed="overview"):
+    return {"request_id": 9, "position": position, "symbol": "ZQX", "data_type": feed, "interval": None}
 
-def test_connection_error_then_data():
-    error = TransportError("ConnectError for url 'https://quotes.example.test/q?apikey=MADEUP'")
-    calls, attempts, _ = _run([error, DATA])
-    assert calls == 2
-    assert attempts[0]["transport_error"].endswith("apikey=***'") and attempts[0]["http_status"] is None
 
+@pytest.mark.parametrize("failure", [
+    TransportError("refused"), http.client.IncompleteRead(b"{"), ValueError("odd reply"), (200, '{"Note": null}'),
+    (200, "<html>"), (503, "{}"),
+])
+def test_every_kind_of_failure_is_retried_with_growing_pauses(failure):
+    clock, replies = FakeClock(), [failure, failure, (200, '{"Symbol": "ZQX"}')]
 
-class FakeResponse:
-    status = 200
+    def answer(_, attempt):
+        reply = replies[attempt - 1]
+        if isinstance(reply, Exception):
+            raise reply
+        return reply
 
-    def __init__(self, body):
-        self.body = body
+    rows = call_with_retries(answer, request(0), CallSchedule(100, 0.001, clock.clock, clock.sleep), 4, 3.0, sleep=clock.sleep)
+    assert [r["attempt"] for r in rows] == [1, 2, 3] and rows[-1]["http_status"] == 200
+    assert [s for s in clock.slept if s >= 1] == [3.0, 6.0]
 
-    def read(self):
-        return self.body.encode()
 
-    def __enter__(self):
-        return self
+def test_calls_name_the_feed_and_hide_the_key(monkeypatch):
+    asked = []
 
-    def __exit__(self, *exc):
-        return False
+    def fail(url):
+        asked.append(urllib.parse.parse_qs(urllib.parse.urlsplit(url).query))
+        raise http.client.BadStatusLine("")
 
-
-def test_http_transport_builds_request(monkeypatch):
-    import urllib.parse
-    import urllib.request
-
-    from tickline.sources.live import HttpTransport
-
-    seen = []
-
-    def fake_urlopen(url, timeout):
-        seen.append((url, timeout))
-        return FakeResponse(json.dumps({"Meta Data": {}, "Time Series (5min)": {}}))
-
-    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
-    # the key is made up for the test
-    transport = HttpTransport("https://quotes.example.test/query", "MADEUPKEY")
-    status, body = transport({"function": "TIME_SERIES_INTRADAY", "symbol": "AAPL", "interval": "5min"}, 1)
-    assert status == 200 and "Time Series (5min)" in body
-    query = urllib.parse.parse_qs(urllib.parse.urlparse(seen[0][0]).query)
-    assert query == {"function": ["TIME_SERIES_INTRADAY"], "symbol": ["AAPL"], "interval": ["5min"],
-                     "outputsize": ["compact"], "apikey": ["MADEUPKEY"]}
-    transport({"function": "DIGITAL_CURRENCY_DAILY", "symbol": "BTC", "market": "USD"}, 1)
-    query = urllib.parse.parse_qs(urllib.parse.urlparse(seen[1][0]).query)
-    assert query["market"] == ["USD"] and "interval" not in query
-
-
-def test_http_transport_error_is_redacted(monkeypatch):
-    import urllib.error
-    import urllib.request
-
-    from tickline.sources.live import HttpTransport
-
-    def refuse(url, timeout):
-        raise urllib.error.URLError("Connection refused")
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    monkeypatch.setattr(live, "open_url", fail)
     clock = FakeClock()
-    bucket = TokenBucket(rate=1000.0, capacity=10, clock=clock.clock, sleep=clock.sleep)
-    transport = HttpTransport("https://quotes.example.test/query", "MADEUPKEY")
-    attempts = call_with_retries(transport, {**REQUEST, "function": "OVERVIEW"}, bucket, 2, 0.0)
-    assert len(attempts) == 2
-    assert all("MADEUPKEY" not in a["transport_error"] and "apikey=***" in a["transport_error"] for a in attempts)
+    # the key is made up for the test
+    transport = live.HttpTransport("https://quotes.example.test/query", "MADEUPKEY")
+    wanted = {**request(0, "crypto"), "function": "DIGITAL_CURRENCY_DAILY", "market": "USD"}
+    rows = call_with_retries(transport, wanted, CallSchedule(9, 1.0, clock.clock, clock.sleep), 2, 0.0)
+    assert asked[0] == {"function": ["DIGITAL_CURRENCY_DAILY"], "symbol": ["ZQX"], "market": ["USD"], "apikey": ["MADEUPKEY"]}
+    assert len(rows) == 2 and all("apikey=***" in r["transport_error"] and "MADEUPKEY" not in r["transport_error"] for r in rows)
 
 
 def test_quote_service_source_replays_archived_files(spark, tmp_path):
@@ -183,7 +126,7 @@ def test_live_calls_fetch_every_requested_symbol(spark):
     requests = spark.createDataFrame([(1, None, utc(2026, 3, 16), ["AAA", "BBB"], "overview", None)],
                                      schemas.INGEST_REQUESTS)
     valid = validate_requests(requests).where("reject_reason IS NULL")
-    attempts = live_calls(ReplayTransport(), quota=1000, period_seconds=1.0, base_delay=0.0, partitions=2)(valid)
+    attempts = live_calls(ReplayTransport(), quota=1000, period_seconds=1.0, base_delay=0.0)(valid)
     rows = attempts.collect()
     assert sorted((r["symbol"], r["attempt"]) for r in rows) == [(s, a) for s in ("AAA", "BBB") for a in (1, 2, 3, 4)]
     assert all(r["transport_error"] and r["http_status"] is None for r in rows)

@@ -16,13 +16,21 @@ DAY_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
+BLANK_EDGE = r"^\s|\s\z"
+AFTER_DOCUMENT = "#after the document#"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def json_document(text: Column | str) -> Column:
-    """Parse JSON text into a variant; text that is not JSON becomes null."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a variant; text that is not wholly one JSON value
+    becomes null.  The parser stops after the first value and ignores the rest, so
+    the text is read as the first element of an array whose last one must follow."""
+    both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{AFTER_DOCUMENT}"]')))
+    follows = F.try_variant_get(both, "$[1]", "string") == AFTER_DOCUMENT
+    return F.when(follows, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def member_text(value: Column | str, key: str) -> Column:
@@ -44,14 +52,17 @@ def day_time(key: Column | str) -> Column:
 
 
 def price(text: Column | str) -> Column:
-    """Decimal text rounded half up to 4 places; non-numbers and values beyond
-    decimal(18,4) are null."""
-    return _col(text).try_cast(PRICE)
+    """Decimal text rounded half up to 4 places; non-numbers, text with surrounding
+    blanks and values beyond decimal(18,4) are null."""
+    text = _col(text)
+    return F.when(~text.rlike(BLANK_EDGE), text.try_cast(PRICE))
 
 
 def whole_number(text: Column | str) -> Column:
-    """Whole-number text as bigint; fractions such as 12.67 are null."""
-    return _col(text).try_cast("bigint")
+    """Whole-number text as bigint; fractions such as 12.67 and text with
+    surrounding blanks are null."""
+    text = _col(text)
+    return F.when(~text.rlike(BLANK_EDGE), text.try_cast("bigint"))
 
 
 def number(text: Column | str) -> Column:

@@ -24,8 +24,6 @@ YELLOW_BELOW_SECONDS = 900
 DEFAULT_WINDOW_HOURS = 24
 DEFAULT_LATENCY_WIDTH_SECONDS = 3600
 DEFAULT_RECENT_ROWS = 100
-# Largest n for which the n newest keys are broadcast; above it they are shuffled.
-BROADCAST_KEY_ROWS = 1_000_000
 
 
 def instant(value: datetime | str) -> Column:
@@ -215,15 +213,12 @@ def recent_ingestions(log: DataFrame, n: int = DEFAULT_RECENT_ROWS) -> DataFrame
     Only the narrow sort key (ingested_at, request_id, position) is
     de-duplicated and ranked; a take-ordered keeps at most n keys per task
     before the final merge.  The full rows of those n keys are then fetched
-    with a semi join, broadcast when ``n`` is small enough that n keys are
-    cheap to ship (up to ``BROADCAST_KEY_ROWS``), shuffled otherwise."""
+    with a semi join, for which Spark picks the strategy by their size."""
     cols = ["request_id", "position", "run_id", "symbol", "data_type", "records_loaded",
             "ingested_at", "success", "loaded", "error"]
     key = ["ingested_at", "request_id", "position"]
     order = [F.col("ingested_at").desc(), F.col("request_id").desc(), F.col("position").desc()]
     newest_keys = log.select(*key).distinct().orderBy(*order).limit(n)
-    if n <= BROADCAST_KEY_ROWS:
-        newest_keys = F.broadcast(newest_keys)  # at most n rows of three columns
     rows = log.select(*cols).join(newest_keys, key, "left_semi").distinct()
     return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
 

@@ -21,8 +21,7 @@ from tickline.operators import latest, monitoring, quality, requests, responses,
 from tickline.plans import bronze, ingest, models
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import configure, new_run_dir
-from tickline.sources import live
-from tickline.sources.tables import read_table, stream_table
+from tickline.sources.tables import read_table, stream_table, table_path
 from tickline.streaming import bars as stream_bar_jobs
 from tickline.streaming import ingest as stream_ingest_jobs
 
@@ -253,22 +252,22 @@ def ingest_batch(spark, folder):
 
 def scheduled_tick(spark, folder):
     """One tick at the last five-minute boundary at or before the newest
-    watchlist change; each ticked symbol replays the most recent archived call
-    of the same symbol and feed."""
+    watchlist change; its requests are answered by the archived calls of that run."""
     watch = _t(spark, folder, "watchlist")
     newest = _aware(_scalar(watch.select(F.max("added_at"))))
     tick = newest.replace(second=0, microsecond=0) - timedelta(minutes=newest.minute % 5)
     lake = _lake(spark, folder, "scheduled_tick")
-    calls = ingest.replay_latest_calls(_t(spark, folder, "fetch_responses"))
+    calls = ingest.replay_run_calls(spark.read.parquet(table_path(folder, "tick_responses")))
     result = ingest.scheduled_tick(lake, watch, calls, tick)
     return result.requests
 
 
 def recovery_rerun(spark, folder):
-    """Requests that re-fetch the recovery worklist, after ingesting them."""
+    """Requests that re-fetch the recovery worklist, after ingesting them; each
+    symbol replays its most recent archived call."""
     lake = _lake(spark, folder, "recovery_rerun")
-    requests_df, _ = ingest.recovery_rerun(lake, _t(spark, folder, "fetch_responses"),
-                                           default_load_time(spark, folder))
+    calls = ingest.replay_latest_calls(_t(spark, folder, "fetch_responses"))
+    requests_df, _ = ingest.recovery_rerun(lake, calls, default_load_time(spark, folder))
     return requests_df
 
 
@@ -330,22 +329,7 @@ def stream_ingest(spark, folder):
     lake = _lake(spark, folder, "stream_ingest")
     load_time = default_load_time(spark, folder)
     requests_df = _t(spark, folder, "ingest_requests")
-    query = stream_ingest_jobs.stream_ingest(lake, requests_df, stream_table(spark, folder, "fetch_responses"),
+    query = stream_ingest_jobs.stream_ingest(lake, lambda: _t(spark, folder, "ingest_requests"), stream_table(spark, folder, "fetch_responses"),
                                              load_time, f"{lake.root}/_stream_checkpoint", available_now=True)
     query.awaitTermination()
     return stream_ingest_jobs.current_log(lake, requests_df, load_time)
-
-
-def paced_live_ingest(spark, folder, quota: int = 100, period_seconds: float = 1.0, partitions: int = 8):
-    """The live fetch loop (pacing, retries, classification) run on executors
-    against the archived responses as transport.  The quota is raised from the
-    service's five calls a minute because replayed calls cost nothing."""
-    routed = requests.route_requests(requests.validate_requests(_t(spark, folder, "ingest_requests")))
-    archive = _t(spark, folder, "fetch_responses").select(
-        "request_id", "position", "attempt", "http_status", "body", "transport_error"
-    ).distinct().groupBy("request_id", "position").agg(
-        F.collect_list(F.struct("attempt", "http_status", "body", "transport_error")).alias("archive")
-    )
-    with_archive = routed.join(archive, ["request_id", "position"], "left")
-    return live.fetch_live(with_archive, live.ReplayTransport(), quota=quota, period_seconds=period_seconds,
-                           base_delay=0.0, partitions=partitions)

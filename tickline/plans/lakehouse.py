@@ -154,7 +154,9 @@ class Lakehouse:
 
     def create_layers(self) -> DataFrame:
         """Create both namespaces and all tables if missing (idempotent) and
-        return (namespace, table_name, location) of every table."""
+        return (namespace, table_name, location) of every table.  A catalog table
+        of the same name that lies elsewhere is left alone; this deployment then
+        works through its paths only."""
         spark = self.spark
         for namespace in (RAW, TRANSFORMED):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{namespace}'")
@@ -163,8 +165,8 @@ class Lakehouse:
             name = f"{namespace}.{table}"
             location = self.path(table)
             if spark.catalog.tableExists(name) and self._location(name) != location.rstrip("/"):
-                # An external table of another deployment: forget the entry, keep its files.
-                spark.sql(f"DROP TABLE {name}")
+                created.append((namespace, table, location))
+                continue
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "

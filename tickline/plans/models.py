@@ -42,8 +42,8 @@ def refresh_models(lake: Lakehouse, raw_intraday: DataFrame, interval: str = DEF
     lake.create_layers()
     stage_intraday(raw_intraday, [interval]).createOrReplaceTempView("stg_intraday")
     summary = daily_summary(raw_intraday, interval)
-    (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("trade_date")
-     .parquet(lake.path("fct_market_summary")))
+    (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("trade_date").parquet(lake.path("fct_market_summary")))
     lake.publish("fct_market_summary")
     tests = quality_not_null(raw_intraday).withColumn("tested_at", F.current_timestamp())
     tests.write.mode("overwrite").parquet(lake.path("model_tests"))

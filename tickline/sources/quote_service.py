@@ -9,12 +9,12 @@ Options:
   replays archived response documents stored as ``<path>/<function>/<symbol>.json``
   (read with plain file I/O on the executors, so ``path`` must be a mount every
   executor sees).
-* ``quota`` / ``period_seconds`` (default 5 calls per 60 s, shared by all partitions),
-  ``max_attempts`` (4), ``base_delay`` (2.0 s), ``partitions`` (at most ``quota``),
-  ``request_id`` (default 0).
+* ``quota`` / ``period_seconds`` (default 5 calls per 60 s), ``max_attempts`` (4),
+  ``base_delay`` (2.0 s), ``request_id`` (default 0).
 
-Each partition paces its calls with its share of the quota and retries failed
-attempts with exponential backoff, exactly as :func:`tickline.sources.live.fetch_live`.
+One task paces the calls and retries failed attempts with exponential backoff, as
+:func:`tickline.sources.live.fetch_live` does.  The quota counts within one load;
+to fetch several feeds under one quota, pass their requests to ``fetch_live``.
 Every attempt is one row in the archived-response layout, so the result feeds
 ``resolve_attempts`` and the bronze append unchanged.
 """
@@ -80,28 +80,22 @@ class QuoteServiceReader(DataSourceReader):
         self.period = float(options.get("period_seconds", live.DEFAULT_PERIOD_SECONDS))
         self.max_attempts = int(options.get("max_attempts", live.DEFAULT_MAX_ATTEMPTS))
         self.base_delay = float(options.get("base_delay", live.DEFAULT_BASE_DELAY))
-        wanted = int(options.get("partitions", self.quota))
-        self.partition_count = max(1, min(wanted, self.quota, len(self.symbols) or 1))
         if options.get("transport", "http") == "files":
             self.transport = FileTransport(options["path"])
         else:
             self.transport = live.HttpTransport(options["base_url"], options["apikey"])
 
     def partitions(self) -> list[InputPartition]:
-        slices = [[] for _ in range(self.partition_count)]
-        for position, symbol in enumerate(self.symbols):
-            slices[position % self.partition_count].append((position, symbol))
-        return [InputPartition(s) for s in slices]
+        return [InputPartition(list(enumerate(self.symbols)))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        rate = self.quota / self.period / self.partition_count
-        bucket = live.TokenBucket(rate, max(1.0, self.quota / self.partition_count))
+        schedule = live.CallSchedule(self.quota, self.period)
         names = [f.name for f in schemas.FETCH_RESPONSES.fields]
         for position, symbol in partition.value:
             request = {"request_id": self.request_id, "position": position, "symbol": symbol,
                        "data_type": self.data_type, "interval": self.interval, "market": self.market,
                        "function": self.function}
-            for attempt in live.call_with_retries(self.transport, request, bucket, self.max_attempts,
+            for attempt in live.call_with_retries(self.transport, request, schedule, self.max_attempts,
                                                   self.base_delay):
                 yield tuple(attempt[n] for n in names)
 

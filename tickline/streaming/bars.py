@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickline.operators.parallel import spread_for_parsing
 from tickline.plans.lakehouse import Lakehouse
 from tickline.plans.models import merge_bars, upsert
 
@@ -35,7 +34,7 @@ def stream_bars(lake: Lakehouse, raw_stream: DataFrame, checkpoint_location: str
     of stored intraday documents."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_bars(lake, spread_for_parsing(batch))
+        merge_bars(lake, batch)
 
     return _run(raw_stream, handle, checkpoint_location, available_now, processing_time)
 
@@ -46,6 +45,6 @@ def stream_daily_summary(lake: Lakehouse, raw_stream: DataFrame, checkpoint_loca
     intraday documents; only touched trade dates are rewritten."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(lake, spread_for_parsing(batch))
+        upsert(lake, batch)
 
     return _run(raw_stream, handle, checkpoint_location, available_now, processing_time)

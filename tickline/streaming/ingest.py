@@ -3,8 +3,8 @@
 Attempts of one requested symbol may be split across micro-batches, so each
 batch stores its attempts (partitioned by batch id, overwritten on replay),
 re-resolves every requested symbol it touched from all of that symbol's
-stored attempts, appends newly delivered documents to bronze (idempotent per
-request_id and position) and records the outcomes of the touched symbols,
+stored attempts, appends documents whose outcome is final to bronze (idempotent
+per request_id and position) and records the outcomes of the touched symbols,
 again partitioned by batch id.  The current log is the newest recorded
 outcome of every requested symbol.
 
@@ -20,6 +20,7 @@ or two, since request ids grow over time) instead of every attempt stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -29,7 +30,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickline import schemas
-from tickline.operators.parallel import spread_for_parsing
 from tickline.operators.requests import validate_requests
 from tickline.operators.responses import MAX_ATTEMPTS, resolve_attempts
 from tickline.plans.bronze import KEY, append_bronze
@@ -44,8 +44,10 @@ ATTEMPT_SCHEMA = T.StructType(schemas.FETCH_RESPONSES.fields + [
 ])
 # Request ids per stored-attempt bucket.
 REQUESTS_PER_BUCKET = 1 << 20
-# Above this many touched buckets a batch reads all stored attempts instead of a bucket list.
-MAX_PRUNED_BUCKETS = 1000
+# Attempts that arrived before their request was posted; later batches look again.
+UNMATCHED = "stream_unmatched"
+UNMATCHED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("position", T.IntegerType()),
+                                 T.StructField("batch_id", T.LongType())])
 OUTCOME_SCHEMA = T.StructType(schemas.INGEST_LOG.fields + [T.StructField("batch_id", T.LongType())])
 
 
@@ -77,20 +79,24 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
     ).persist(StorageLevel.MEMORY_AND_DISK)
     (attempts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("request_bucket", "batch_id").parquet(lake.path(ATTEMPTS)))
-    touched = attempts.select(*KEY).distinct().checkpoint()
-    buckets = [r[0] for r in attempts.select("request_bucket").distinct().limit(MAX_PRUNED_BUCKETS + 1).collect()]
-    stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA)
-    if len(buckets) <= MAX_PRUNED_BUCKETS:
-        stored = stored.where(F.col("request_bucket").isin(buckets))
-    stored = stored.join(touched, KEY, "left_semi").drop("request_bucket", "batch_id")
+    arrived = attempts.select(*KEY).distinct()
+    lake.overwrite_partitions(arrived.join(valid, KEY, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                              UNMATCHED, "batch_id")
+    waiting = lake.read(UNMATCHED, UNMATCHED_SCHEMA).select(*KEY).join(valid, KEY, "left_semi").join(
+        lake.read(OUTCOMES, OUTCOME_SCHEMA), KEY, "left_anti")
+    touched = arrived.unionByName(waiting).distinct().checkpoint()
+    # the bucket is a partition column, so the join reads the touched buckets
+    stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA).join(
+        touched.withColumn("request_bucket", bucket), ["request_bucket", *KEY], "left_semi").drop("request_bucket", "batch_id")
     resolved = resolve_attempts(stored).persist(StorageLevel.MEMORY_AND_DISK)
     valid_touched = valid.join(touched, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    final = final_keys(stored, resolved).checkpoint()
     delivered = valid_touched.join(
         resolved.where(F.col("outcome") == "data").select(*KEY, "payload"), KEY
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).join(final, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     bronze = append_bronze(lake, delivered, load_time)
     outcomes = outcome_rows(valid_touched, resolved, bronze, load_time)
-    append_log(lake, outcomes.join(final_keys(stored, resolved), KEY, "left_semi"), load_time)
+    append_log(lake, outcomes.join(final, KEY, "left_semi"), load_time)
     lake.overwrite_partitions(
         outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), OUTCOMES, "batch_id"
     )
@@ -98,15 +104,15 @@ def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_
         frame.unpersist()
 
 
-def stream_ingest(lake: Lakehouse, requests: DataFrame, response_stream: DataFrame, load_time: datetime | str,
+def stream_ingest(lake: Lakehouse, requests: Callable[[], DataFrame], response_stream: DataFrame, load_time: datetime | str,
                   checkpoint_location: str, available_now: bool = False,
                   processing_time: str | None = "5 minutes") -> StreamingQuery:
-    """Start the continuous ingest of ``response_stream`` for the posted ``requests``."""
+    """Start the continuous ingest of ``response_stream``.  ``requests`` reads the
+    posted requests; it is called for every batch, so later requests count too."""
     checkpoint_root(lake.spark)
-    valid = valid_symbols(requests).checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_attempts(lake, valid, spread_for_parsing(batch), batch_id, load_time)
+        process_attempts(lake, valid_symbols(requests()).checkpoint(), batch, batch_id, load_time)
 
     writer = response_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
