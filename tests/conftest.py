@@ -17,7 +17,7 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 TABLES = ["raw_intraday", "raw_crypto_daily", "raw_overview", "ingest_requests", "fetch_responses",
-          "ingest_log", "watchlist"]
+          "ingest_log", "watchlist", "tick_responses"]
 
 
 def data_dir(name: str) -> str:
@@ -67,6 +67,18 @@ def as_bag(columns: list[str], rows) -> Counter:
     return Counter(tuple(norm(row[i]) for i in range(len(columns))) for row in rows)
 
 
+def assert_close_rows(spark_df, sql: str, folder: str, keys: list[str]) -> None:
+    """Like :func:`assert_same_rows` for sums of doubles, whose last digits depend on the order of adding."""
+    columns, expected = duck(sql, folder)
+    assert spark_df.columns == columns
+    at = [columns.index(key) for key in keys]
+    got = {tuple(row[i] for i in at): tuple(row) for row in spark_df.collect()}
+    assert len(got) == len(expected) and spark_df.count() == len(expected)
+    for row in expected:
+        for mine, theirs in zip(got[tuple(row[i] for i in at)], row):
+            assert mine == (pytest.approx(theirs, rel=1e-12) if isinstance(theirs, float) else theirs), row
+
+
 def assert_same_rows(spark_df, sql: str, folder: str) -> None:
     columns, expected = duck(sql, folder)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in columns]

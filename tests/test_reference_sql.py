@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir
-from tickline.operators import latest, monitoring, quality, requests, responses, staging, summary
+from tests.conftest import assert_close_rows, assert_same_rows, data_dir
+from tickline.operators import (
+    coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
+)
 from tickline.plans import ingest, jobs
 
 CASES = {
@@ -39,6 +41,13 @@ CASES = {
     "quality_not_null": (jobs.quality_not_null, quality.QUALITY_NOT_NULL_SQL),
     "quality_contracts": (jobs.quality_contracts, quality.QUALITY_CONTRACTS_SQL),
     "bronze_distinct": (jobs.bronze_distinct, quality.BRONZE_DISTINCT_SQL),
+    "ingest_rejections": (jobs.ingest_rejections, requests.INGEST_REJECTIONS_SQL),
+    "stale_bars": (jobs.stale_bars, coverage.STALE_BARS_SQL),
+    "intraday_gaps": (jobs.intraday_gaps, coverage.INTRADAY_GAPS_SQL),
+    "reconcile_intervals": (jobs.reconcile_intervals, coverage.RECONCILE_INTERVALS_SQL),
+    "market_snapshot": (jobs.market_snapshot, market.MARKET_SNAPSHOT_SQL),
+    "quota_waits": (jobs.quota_waits, quota.QUOTA_WAITS_SQL),
+    "load_outages": (jobs.load_outages, monitoring.LOAD_OUTAGES_SQL),
     "scheduled_tick": (jobs.scheduled_tick, ingest.SCHEDULED_TICK_SQL),
 }
 
@@ -49,3 +58,10 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     assert_same_rows(job(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coin_periods_match_reference_sql(spark, folder):
+    path = data_dir(folder)
+    assert_close_rows(jobs.crypto_daily_summary(spark, path), market.CRYPTO_DAILY_SUMMARY_SQL, path,
+                      ["symbol", "period", "period_end"])

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions import is_loaded
+from tickline.operators.running import number_rows, over_earlier
 from tickline.session import configure
 
 # Freshness bands, in seconds of age.
@@ -112,6 +113,25 @@ def recovery_worklist(log: DataFrame) -> DataFrame:
     return worklist_from_positions(ingest_positions(log))
 
 
+def load_outages(log: DataFrame) -> DataFrame:
+    """Every stretch of rows of a (symbol, data_type) that did not load, up to the next
+    row that did.  Unloaded rows with the same next loaded row are one outage.  That
+    row, and the number of an outage, are found hour by hour, so a busy symbol spreads
+    over its hours."""
+    pair = ["symbol", "data_type"]
+    rows = log.select(*pair, F.struct("ingested_at", "request_id", "position").alias("at"),
+                      is_loaded().alias("loaded")).distinct()
+    hour = F.floor(F.unix_micros("at.ingested_at") / 3_600_000_000)
+    followed = over_earlier(rows.withColumn("_back", -hour), pair, "_back", [F.col("at").desc()],
+                            F.when(F.col("loaded"), F.col("at")), F.min, F.least, "next")
+    outages = followed.where(~F.col("loaded")).groupBy(*pair, "next").agg(
+        F.min("at").alias("at"), F.count(F.lit(1)).alias("attempts")).withColumn("_hour", hour)
+    return number_rows(outages, pair, "_hour", ["at"], "outage").select(
+        *pair, "outage", F.col("at.ingested_at").alias("started_at"), "attempts",
+        F.col("next.ingested_at").alias("recovered_at"),
+        seconds_between(F.col("next.ingested_at"), F.col("at.ingested_at")).alias("outage_seconds"))
+
+
 def last_ingestion(log: DataFrame) -> DataFrame:
     """Time of the last successful fetch and of the last committed load."""
     return log.agg(
@@ -257,6 +277,26 @@ FROM newest n JOIN failures f ON n.symbol = f.symbol AND n.data_type = f.data_ty
 WHERE NOT n.is_loaded
 """
 
+LOAD_OUTAGES_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT request_id, position, symbol, data_type, ingested_at, {_LOADED_SQL} AS is_loaded FROM ingest_log
+),
+runs AS (
+    SELECT *, count(*) FILTER (WHERE is_loaded) OVER (
+        PARTITION BY symbol, data_type ORDER BY ingested_at, request_id, position) AS run
+    FROM l
+),
+starts AS (SELECT symbol, data_type, run, ingested_at FROM runs WHERE is_loaded),
+outages AS (
+    SELECT symbol, data_type, run, min(ingested_at) AS started_at, count(*) AS attempts
+    FROM runs WHERE NOT is_loaded GROUP BY ALL
+)
+SELECT o.symbol, o.data_type, row_number() OVER (PARTITION BY o.symbol, o.data_type ORDER BY o.run) AS outage,
+       started_at, attempts, s.ingested_at AS recovered_at,
+       (epoch_us(s.ingested_at) - epoch_us(started_at)) / 1000000.0 AS outage_seconds
+FROM outages o LEFT JOIN starts s ON s.symbol = o.symbol AND s.data_type = o.data_type AND s.run = o.run + 1
+"""
+
 LAST_INGESTION_SQL = f"""
 SELECT max(ingested_at) FILTER (WHERE success) AS last_success_at,
        max(ingested_at) FILTER (WHERE {_LOADED_SQL}) AS last_loaded_at

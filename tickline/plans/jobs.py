@@ -17,7 +17,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators import latest, monitoring, quality, requests, responses, staging, summary
+from tickline.operators import (
+    coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
+)
 from tickline.plans import bronze, ingest, models
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import configure, new_run_dir
@@ -104,6 +106,31 @@ def latest_overview(spark, folder):
     return latest.latest_overview(_t(spark, folder, "raw_overview"))
 
 
+def stale_bars(spark, folder):
+    """Bars whose newest stored version was taken while they were still forming."""
+    return coverage.stale_bars(_t(spark, folder, "raw_intraday"))
+
+
+def intraday_gaps(spark, folder):
+    """Ranges of trading minutes that no poll ever covered, per symbol."""
+    return coverage.intraday_gaps(_t(spark, folder, "raw_intraday"))
+
+
+def reconcile_intervals(spark, folder):
+    """Every 5 to 60-minute bar compared with the bar built from its minutes."""
+    return coverage.reconcile_intervals(_t(spark, folder, "raw_intraday"))
+
+
+def crypto_daily_summary(spark, folder):
+    """Monthly and trailing 30-day summary per coin."""
+    return market.crypto_daily_summary(_t(spark, folder, "raw_crypto_daily"))
+
+
+def market_snapshot(spark, folder):
+    """Fundamentals with the latest price, its change and its place in the 52-week range."""
+    return market.market_snapshot(_t(spark, folder, "raw_overview"), _t(spark, folder, "raw_intraday"))
+
+
 # --- quality ---------------------------------------------------------------
 
 def quality_not_null(spark, folder):
@@ -126,6 +153,23 @@ def bronze_distinct(spark, folder):
     )
 
 
+# --- quota and outages ---
+
+def quota_waits(spark, folder):
+    """How long every call of the scheduled and recovery runs waits under the shared quota."""
+    return quota.quota_waits(_t(spark, folder, "tick_responses", spread=False))
+
+
+def load_outages(spark, folder):
+    """Stretches in which a symbol's feed did not load, with the time to recovery."""
+    return monitoring.load_outages(_t(spark, folder, "ingest_log", spread=False))
+
+
+def ingest_rejections(spark, folder):
+    """Rejected requests as posted, with their reason."""
+    return requests.ingest_rejections(_t(spark, folder, "ingest_requests", spread=False))
+
+
 # --- requests and responses ------------------------------------------------
 
 def validate_requests(spark, folder):

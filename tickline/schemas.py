@@ -45,6 +45,12 @@ FETCH_RESPONSES = T.StructType([
     T.StructField("transport_error", T.StringType()),
 ])
 
+# Calls of scheduled runs: named by run instead of request and position.
+TICK_RESPONSES = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    *[field for field in FETCH_RESPONSES.fields if field.name not in ("request_id", "position")],
+])
+
 INGEST_LOG = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
@@ -115,6 +121,7 @@ SOURCE_TABLES = {
     "raw_overview": RAW_OVERVIEW,
     "ingest_requests": INGEST_REQUESTS,
     "fetch_responses": FETCH_RESPONSES,
+    "tick_responses": TICK_RESPONSES,
     "ingest_log": INGEST_LOG,
     "watchlist": WATCHLIST,
 }
