@@ -6,13 +6,17 @@ timelines of the lists that hold a host or a page, and an as-of join gives every
 capture the lists that held it when it was fetched, however the lists look now.
 
 Only DataFrame operations are used.  Timelines have no overlaps, so the join
-makes one row for each capture; a host with a large share of the captures is a
-skewed join key, which adaptive execution splits."""
+makes one row for each capture.  A host may hold a large share of the captures, so
+its captures are dealt over several parts and its short timeline is copied to each."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+HOST_PARTS = 16
 
 
 def url_host(url: Column) -> Column:
@@ -53,10 +57,11 @@ def timelines(intervals: DataFrame, key: str) -> DataFrame:
 
 
 def _as_of(captures: DataFrame, timeline: DataFrame, key: str, into: str) -> DataFrame:
-    at = timeline.withColumnsRenamed({key: "_key", "since": "_since", "until": "_until", "lists": into})
-    held = ((F.col(key) == F.col("_key")) & (F.col("_fetched") >= F.col("_since"))
+    at = timeline.withColumnsRenamed({key: "_key", "since": "_since", "until": "_until", "lists": into}).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    held = ((F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_copy")) & (F.col("_fetched") >= F.col("_since"))
             & (F.col("_until").isNull() | (F.col("_fetched") < F.col("_until"))))
-    return captures.join(at, held, "left").drop("_key", "_since", "_until")
+    return captures.join(at, held, "left").drop("_key", "_copy", "_since", "_until")
 
 
 def filter_urls(captures: DataFrame, changes: DataFrame, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
@@ -64,7 +69,9 @@ def filter_urls(captures: DataFrame, changes: DataFrame, url: str = "url", fetch
     the page, its host or a parent domain when it was fetched) and ``kept`` (no list
     did).  A capture without url or fetch time is on no list."""
     intervals = validity_intervals(changes)
-    rows = captures.drop("host", "lists", "kept").withColumns(
+    simple = [f.name for f in captures.schema if isinstance(f.dataType, (T.StringType, T.NumericType, T.TimestampType))]
+    part = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in simple]), F.lit(HOST_PARTS)).cast("int")
+    rows = captures.withColumn("_part", part).drop("host", "lists", "kept").withColumns(
         {"host": url_host(F.col(url)), "_page": url_page(F.col(url)), "_fetched": F.col(fetched).cast("timestamp")})
     hosts = rows.select("host").where("host is not null").distinct()
     labels = F.split("host", r"\.")
@@ -75,4 +82,5 @@ def filter_urls(captures: DataFrame, changes: DataFrame, url: str = "url", fetch
     found = _as_of(_as_of(rows, timelines(by_host, "host"), "host", "_of_host"), timelines(by_page, "_page"), "_page", "_of_page")
     none = F.array().cast("array<string>")
     lists = F.array_sort(F.array_union(F.coalesce("_of_host", none), F.coalesce("_of_page", none)))
-    return found.withColumn("lists", lists).withColumn("kept", F.size("lists") == 0).drop("_page", "_fetched", "_of_host", "_of_page")
+    return found.withColumn("lists", lists).withColumn("kept", F.size("lists") == 0).drop(
+        "_page", "_part", "_fetched", "_of_host", "_of_page")
