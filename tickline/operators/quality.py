@@ -35,11 +35,6 @@ def quality_not_null(raw_intraday: DataFrame) -> DataFrame:
     return _report("stg_intraday", counts)
 
 
-def _duplicated_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    present = rows.where(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
-    return present.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias(name))
-
-
 def bronze_contracts(table: str, rows: DataFrame) -> DataFrame:
     """Not-null, symbol-length and id-uniqueness violations of one bronze table,
     in one scan: counts are taken per id (combined map-side) and then summed,
@@ -62,13 +57,16 @@ def bronze_contracts(table: str, rows: DataFrame) -> DataFrame:
 
 
 def summary_contracts(summary: DataFrame) -> DataFrame:
-    counts = summary.agg(
-        F.count_if(F.col("symbol").isNull()).alias("symbol_not_null"),
-        F.count_if(F.col("trade_date").isNull()).alias("trade_date_not_null"),
-    )
-    return _report("daily_summary", counts).unionByName(
-        _report("daily_summary", _duplicated_keys(summary, ["symbol", "trade_date"], "symbol_trade_date_unique"))
-    )
+    """Not-null and key-uniqueness violations of a daily summary, in one pass:
+    rows are counted per key, and the counts are summed."""
+    per_key = summary.groupBy("symbol", "trade_date").agg(F.count(F.lit(1)).alias("stored"))
+    no_symbol, no_date = F.col("symbol").isNull(), F.col("trade_date").isNull()
+    counts = per_key.agg(
+        F.sum(F.when(no_symbol, F.col("stored"))).alias("symbol_not_null"),
+        F.sum(F.when(no_date, F.col("stored"))).alias("trade_date_not_null"),
+        F.count_if(~no_symbol & ~no_date & (F.col("stored") > 1)).alias("symbol_trade_date_unique"),
+    ).na.fill(0)
+    return _report("daily_summary", counts)
 
 
 def quality_contracts(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame,

@@ -29,9 +29,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a folder under the SQL warehouse
-    directory is registered as the checkpoint directory, so that checkpoints
-    and job state never land in a machine-local temporary folder.
+    When a local session has none, a folder under the SQL warehouse directory is
+    registered as the checkpoint directory.  On a cluster that folder may lie on one
+    machine only, so the setting is required there.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
     root = root.rstrip("/")
