@@ -204,6 +204,23 @@ def test_scheduled_tick_gates_and_queues(spark, tmp_path, folder):
     assert all(not ok for key, ok in outcomes.items() if key not in archived)
 
 
+def test_a_second_replay_adds_nothing(spark, tmp_path, folder):
+    from tickline.plans import replay
+
+    lake, t = Lakehouse(spark, str(tmp_path / "lake")), default_load_time(spark, folder)
+
+    def stored():
+        return [lake.read(table).count() for table in ("raw_intraday", "raw_crypto_daily", "raw_overview", "ingest_log")]
+
+    def run():
+        return sorted(map(str, replay.replay_schedule(
+            lake, read_table(spark, folder, "watchlist"), read_table(spark, folder, "tick_responses"), t).collect()))
+
+    first, rows = run(), stored()
+    assert first and all(rows)
+    assert (run(), stored()) == (first, rows)
+
+
 @pytest.mark.parametrize("managed", [True, False])
 def test_existing_catalog_tables_survive(spark, tmp_path, folder, managed):
     """A table of the same name, managed or elsewhere, keeps its place and its rows."""

@@ -9,7 +9,7 @@ from tests.conftest import assert_close_rows, assert_same_rows, data_dir
 from tickline.operators import (
     coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
 )
-from tickline.plans import ingest, jobs
+from tickline.plans import ingest, jobs, replay
 
 CASES = {
     "stg_intraday": (jobs.stg_intraday, staging.STG_INTRADAY_SQL),
@@ -49,6 +49,8 @@ CASES = {
     "quota_waits": (jobs.quota_waits, quota.QUOTA_WAITS_SQL),
     "load_outages": (jobs.load_outages, monitoring.LOAD_OUTAGES_SQL),
     "scheduled_tick": (jobs.scheduled_tick, ingest.SCHEDULED_TICK_SQL),
+    "rebuild_from_archive": (jobs.rebuild_from_archive, replay.REBUILD_FROM_ARCHIVE_SQL),
+    "replay_schedule": (jobs.replay_schedule, replay.REPLAY_SCHEDULE_SQL),
 }
 
 

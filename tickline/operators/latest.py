@@ -33,8 +33,12 @@ def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
 def latest_bars(raw: DataFrame, intervals: list[str] | None = None) -> DataFrame:
     """Newest version of every (symbol, interval, ts) bar.  Stored copies of a
     document need no separate de-duplication: they tie on every column."""
-    bars = intraday_bars(raw, intervals).where(F.col("ts").isNotNull())
-    return newest_per_key(bars, ["symbol", "interval", "ts"]).select(*BAR_COLUMNS)
+    return newest_bars(intraday_bars(raw, intervals))
+
+
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """The same for bars that are typed already."""
+    return newest_per_key(bars.where(F.col("ts").isNotNull()), ["symbol", "interval", "ts"]).select(*BAR_COLUMNS)
 
 
 def latest_crypto_bars(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickline.operators import (
     coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
 )
-from tickline.plans import bronze, ingest, models
+from tickline.plans import bronze, ingest, models, replay
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import configure, new_run_dir
 from tickline.sources.tables import read_table, stream_table, table_path
@@ -315,6 +315,21 @@ def recovery_rerun(spark, folder):
     return requests_df
 
 
+def rebuild_from_archive(spark, folder):
+    """Rebuild a lost warehouse from the archived calls and return its daily summary."""
+    lake = Lakehouse(configure(spark), new_run_dir(spark, "rebuild_from_archive"))
+    return replay.rebuild_from_archive(lake, _t(spark, folder, "ingest_requests"), _t(spark, folder, "fetch_responses"),
+                                       default_load_time(spark, folder))
+
+
+def replay_schedule(spark, folder):
+    """Replay all archived scheduled runs with their recovery runs; one row per run, feed and symbol."""
+    lake = Lakehouse(configure(spark), new_run_dir(spark, "replay_schedule"))
+    archive = _t(spark, folder, "tick_responses")
+    load_time = _aware(_scalar(archive.select(F.max(F.greatest("requested_at", "responded_at")))))
+    return replay.replay_schedule(lake, _t(spark, folder, "watchlist"), archive, load_time)
+
+
 def refresh_models(spark, folder):
     """Rebuild the daily summary table in full and return it."""
     lake = _lake(spark, folder, "refresh_models")

@@ -42,6 +42,8 @@ TABLES = {
 # failure gates of scheduled runs and the recovery queue.
 RECORDS = {
     "model_tests": TRANSFORMED,
+    "current_crypto_bars": TRANSFORMED,
+    "current_overview": TRANSFORMED,
     "run_gates": RAW,
     "recovery_queue": RAW,
     "bronze_id_marks": RAW,

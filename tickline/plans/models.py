@@ -18,10 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.operators.latest import latest_bars, newest_per_key
-from tickline.operators.quality import quality_not_null
-from tickline.operators.staging import BAR_COLUMNS, DEFAULT_INTERVAL, stage_intraday
-from tickline.operators.summary import daily_summary, summarize_days
+from tickline.operators.latest import latest_bars, newest_bars, newest_per_key
+from tickline.operators.quality import staged_not_null
+from tickline.operators.staging import BAR_COLUMNS, DEFAULT_INTERVAL, intraday_bars, stage_intraday
+from tickline.operators.summary import summarize_days
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import checkpoint_root
 
@@ -38,15 +38,18 @@ class RefreshResult:
 def refresh_models(lake: Lakehouse, raw_intraday: DataFrame, interval: str = DEFAULT_INTERVAL) -> RefreshResult:
     """Create the layers if missing, define staging as a view over the raw
     documents, rebuild the summary table in full (every partition replaced)
-    and store the not-null tests of the staged bars in ``model_tests``."""
+    and store the not-null tests of the staged bars in ``model_tests``.  Each
+    document is parsed once; the typed bars are kept until both are written."""
     lake.create_layers()
     stage_intraday(raw_intraday, [interval]).createOrReplaceTempView("stg_intraday")
-    summary = daily_summary(raw_intraday, interval)
+    bars = intraday_bars(raw_intraday, [interval]).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = summarize_days(newest_bars(bars), ["symbol"])
     (summary.select(*SUMMARY_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("trade_date").parquet(lake.path("fct_market_summary")))
     lake.publish("fct_market_summary")
-    tests = quality_not_null(raw_intraday).withColumn("tested_at", F.current_timestamp())
+    tests = staged_not_null(bars).withColumn("tested_at", F.current_timestamp())
     tests.write.mode("overwrite").parquet(lake.path("model_tests"))
+    bars.unpersist()
     return RefreshResult(summary=read_summary(lake), not_null=lake.spark.read.parquet(lake.path("model_tests")))
 
 
