@@ -4,7 +4,6 @@ transport (no network).  Responses are made up for the test."""
 from __future__ import annotations
 
 import http.client
-import json
 import urllib.parse
 
 import pytest
@@ -90,30 +89,26 @@ def test_calls_name_the_feed_and_hide_the_key(monkeypatch):
     assert len(rows) == 2 and all("apikey=***" in r["transport_error"] and "MADEUPKEY" not in r["transport_error"] for r in rows)
 
 
-def test_quote_service_source_replays_archived_files(spark, tmp_path):
-    from tickline.operators.responses import resolve_attempts
-    from tickline.sources.quote_service import register
+def test_quote_service_source_fetches_all_feeds_under_one_quota(spark, monkeypatch):
+    from tickline.sources.quote_service import QuoteServiceReader, register
 
-    # archived documents made up for the test
-    folder = tmp_path / "archive" / "TIME_SERIES_INTRADAY"
-    folder.mkdir(parents=True)
-    (folder / "AAPL.json").write_text(json.dumps({"Meta Data": {}, "Time Series (5min)": {}}))
-    (folder / "MSFT.json").write_text(json.dumps({"Note": "rate limited"}))
+    # address, key and answers are made up for the test; nothing listens at the address
+    options = {"base_url": "http://127.0.0.1:1/query", "apikey": "MADEUPKEY", "intraday": "ZQX, ZQY", "crypto": "QCN",
+               "quota": "1000", "period_seconds": "1", "base_delay": "0", "max_attempts": "2", "request_id": "7"}
     register(spark)
-    df = (spark.read.format("quote_service").option("function", "TIME_SERIES_INTRADAY")
-          .option("symbols", "AAPL,MSFT,NOPE").option("interval", "5min").option("transport", "files")
-          .option("path", str(tmp_path / "archive")).option("quota", "1000").option("period_seconds", "1")
-          .option("base_delay", "0").option("request_id", "7").load())
-    rows = df.collect()
-    per_symbol = {}
-    for r in rows:
-        per_symbol.setdefault(r["symbol"], []).append(r)
-    assert len(per_symbol["AAPL"]) == 1 and per_symbol["AAPL"][0]["http_status"] == 200
-    assert len(per_symbol["MSFT"]) == 4 and len(per_symbol["NOPE"]) == 4
-    assert all(r["transport_error"] for r in per_symbol["NOPE"])
-    assert {r["position"] for r in rows} == {0, 1, 2} and {r["request_id"] for r in rows} == {7}
-    outcomes = {r["symbol"]: r["outcome"] for r in resolve_attempts(df).collect()}
-    assert outcomes == {"AAPL": "data", "MSFT": "throttled", "NOPE": "transport_error"}
+    rows = spark.read.format("quote_service").options(**options).load().collect()
+    assert [(r["data_type"], r["symbol"], r["interval"], r["position"], r["attempt"]) for r in rows] == [
+        (*call, attempt) for call in (("intraday", "ZQX", "1min", 0), ("intraday", "ZQY", "1min", 1), ("crypto", "QCN", None, 2))
+        for attempt in (1, 2)]
+    assert all(r["request_id"] == 7 and r["transport_error"] and "MADEUPKEY" not in r["transport_error"] for r in rows)
+
+    clock, asked = FakeClock(), []
+    monkeypatch.setattr(live, "open_url", lambda url: asked.append(clock.clock()) or (200, "{}"))
+    plan = live.CallSchedule
+    monkeypatch.setattr(live, "CallSchedule", lambda quota, period: plan(quota, period, clock.clock, clock.sleep))
+    reader = QuoteServiceReader({**options, "overview": "ZQX,ZQY,ZQZ,ZQV,ZQW", "quota": "5", "period_seconds": "60"})
+    assert len(list(reader.read(reader.partitions()[0]))) == 8
+    assert asked[-1] - asked[0] == 36
 
 
 def test_live_calls_fetch_every_requested_symbol(spark):

@@ -2,26 +2,21 @@
 
 Options:
 
-* ``function``: ``TIME_SERIES_INTRADAY``, ``DIGITAL_CURRENCY_DAILY`` or ``OVERVIEW``.
-* ``symbols``: comma-separated symbols, fetched in this order (``position`` is the index).
+* ``intraday``, ``crypto``, ``overview``: comma-separated symbols to fetch from each
+  feed, in this order; ``position`` counts through all of them.
 * ``interval`` (intraday, default ``1min``) and ``market`` (crypto, default ``USD``).
-* ``transport``: ``http`` (default; needs ``base_url`` and ``apikey``) or ``files``, which
-  replays archived response documents stored as ``<path>/<function>/<symbol>.json``
-  (read with plain file I/O on the executors, so ``path`` must be a mount every
-  executor sees).
+* ``base_url`` and ``apikey`` of the service.
 * ``quota`` / ``period_seconds`` (default 5 calls per 60 s), ``max_attempts`` (4),
   ``base_delay`` (2.0 s), ``request_id`` (default 0).
 
-One task paces the calls and retries failed attempts with exponential backoff, as
-:func:`tickline.sources.live.fetch_live` does.  The quota counts within one load;
-to fetch several feeds under one quota, pass their requests to ``fetch_live``.
-Every attempt is one row in the archived-response layout, so the result feeds
+One task paces the calls of all feeds under one quota and retries failed attempts
+with exponential backoff, as :func:`tickline.sources.live.fetch_live` does.  Every
+attempt is one row in the archived-response layout, so the result feeds
 ``resolve_attempts`` and the bronze append unchanged.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Iterator
 
@@ -31,26 +26,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from tickline import schemas
+from tickline.operators.requests import CRYPTO_MARKET, DEFAULT_INTERVAL, FUNCTIONS
 from tickline.sources import live
 
-FEEDS = {"TIME_SERIES_INTRADAY": "intraday", "DIGITAL_CURRENCY_DAILY": "crypto", "OVERVIEW": "overview"}
-
-
-class FileTransport:
-    """Replays archived response documents: ``<path>/<function>/<symbol>.json``
-    answers with status 200; a missing file is a transport error."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, request: dict, attempt: int) -> tuple[int, str]:
-        name = os.path.join(self.path, request["function"], f"{request['symbol']}.json")
-        try:
-            with open(name, encoding="utf-8") as handle:
-                return 200, handle.read()
-        except OSError as err:
-            raise live.TransportError(f"no archived response for {request['symbol']}: {err.strerror}") from err
-
 
 class QuoteServiceDataSource(DataSource):
     """Batch source over the quote service (see the module documentation)."""
@@ -68,36 +46,28 @@ class QuoteServiceDataSource(DataSource):
 
 class QuoteServiceReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.function = options["function"]
-        if self.function not in FEEDS:
-            raise ValueError(f"unknown function {self.function!r}; expected one of {sorted(FEEDS)}")
-        self.data_type = FEEDS[self.function]
-        self.symbols = [s.strip() for s in options.get("symbols", "").split(",") if s.strip()]
-        self.interval = options.get("interval", "1min") if self.data_type == "intraday" else None
-        self.market = options.get("market", "USD") if self.data_type == "crypto" else None
-        self.request_id = int(options.get("request_id", 0))
+        of_feed = {"intraday": {"interval": options.get("interval", DEFAULT_INTERVAL)},
+                   "crypto": {"market": options.get("market", CRYPTO_MARKET)}}
+        wanted = [(feed, s.strip()) for feed in FUNCTIONS for s in options.get(feed, "").split(",") if s.strip()]
+        if not wanted:
+            raise ValueError(f"name the symbols to fetch in the options {', '.join(FUNCTIONS)}")
+        self.requests = [
+            {"request_id": int(options.get("request_id", 0)), "position": position, "symbol": symbol, "data_type": feed,
+             "function": FUNCTIONS[feed], **of_feed.get(feed, {})} for position, (feed, symbol) in enumerate(wanted)]
         self.quota = int(options.get("quota", live.DEFAULT_QUOTA))
         self.period = float(options.get("period_seconds", live.DEFAULT_PERIOD_SECONDS))
         self.max_attempts = int(options.get("max_attempts", live.DEFAULT_MAX_ATTEMPTS))
         self.base_delay = float(options.get("base_delay", live.DEFAULT_BASE_DELAY))
-        if options.get("transport", "http") == "files":
-            self.transport = FileTransport(options["path"])
-        else:
-            self.transport = live.HttpTransport(options["base_url"], options["apikey"])
+        self.transport = live.HttpTransport(options["base_url"], options["apikey"])
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(list(enumerate(self.symbols)))]
+        return [InputPartition(self.requests)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         schedule = live.CallSchedule(self.quota, self.period)
-        names = [f.name for f in schemas.FETCH_RESPONSES.fields]
-        for position, symbol in partition.value:
-            request = {"request_id": self.request_id, "position": position, "symbol": symbol,
-                       "data_type": self.data_type, "interval": self.interval, "market": self.market,
-                       "function": self.function}
-            for attempt in live.call_with_retries(self.transport, request, schedule, self.max_attempts,
-                                                  self.base_delay):
-                yield tuple(attempt[n] for n in names)
+        for request in partition.value:
+            for attempt in live.call_with_retries(self.transport, request, schedule, self.max_attempts, self.base_delay):
+                yield tuple(attempt[f.name] for f in schemas.FETCH_RESPONSES.fields)
 
 
 def register(spark: SparkSession) -> None:
