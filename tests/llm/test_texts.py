@@ -84,6 +84,32 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [r["text"][2:-3] for r in rows][-len(left):] == left
 
 
+def test_a_number_ends_before_the_next_one(spark):
+    """All numbers are made up for the test."""
+    values = ["+1 (826) 555-4081", "+1 826 555 4081", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 1234 5678", "(826) 555-4081",
+              "826-555-4081", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005", "123-45-6789"]
+    after = ["190.137.223.204", "123-45-6789", "4111 1111 1111 1111", "4111111111111111", "31/12/1999"]
+    plain = ["", " 12/27"]
+    short = [" 123", " 7"]
+    texts = ["12 4111111111111111", *values, *after, *[f"{v} {a}" for v in values for a in after],
+             *[v + p for v in values for p in plain + short * (not v.startswith("+49"))]]
+    new = {r["before"]: r["text"] for r in pseudonymize(
+        spark.createDataFrame([(t, t) for t in texts], "before string, text string"), "key").collect()}
+    assert all(new[v] != v for v in values + after)
+    for v in values:
+        assert [new[f"{v} {a}"] for a in after] == [f"{new[v]} {new[a]}" for a in after]
+        for p in plain + short * (not v.startswith("+49")):
+            assert new[v + p] == new[v] + p
+    assert new["12 4111111111111111"] == "12 " + new["4111111111111111"]
+
+
+def test_a_card_of_19_digits_is_found_in_groups(spark):
+    """The number is made up for the test."""
+    texts = ["6212 3456 7890 1234 56" + str(n) for n in range(10)]
+    changed = pseudonymize(table(spark, texts), "key").where("n_pseudonyms = 1")
+    assert changed.select("text").distinct().count() == 1  # one last digit fits
+
+
 def test_dates_are_permuted_without_collisions(spark):
     days = spark.range(3000).selectExpr("id", "date_format(date_add(date'1990-01-01', CAST(id AS int)), 'yyyy-MM-dd') AS text")
     assert pseudonymize(days, "key").select("text").distinct().count() == 3000

@@ -19,14 +19,26 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = (r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
+# Country codes by the digits that follow them; these tell where a number ends, however it is grouped.
+_NATIONAL = {8: "4[57]|65|852", 9: "27|3[134]|4[18]|61|351|420", 10: "1|7|44|5[27]|63|9[012]"}
+# Elsewhere lengths vary: a last group that begins an address, a date or a card is not taken.
+_OTHER = (r"[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2}"
+          r"(?:[ .-]?[0-9]{2,4}(?![0-9]|[./-][0-9]| [0-9]{4} [0-9]))?")
+_ABROAD = "|".join((*[rf"(?:{codes})(?:[ .()-]{{0,2}}[0-9]){{{n}}}(?![0-9])" for n, codes in _NATIONAL.items()], _OTHER))
+PHONE = (rf"\+(?:{_ABROAD})(?![0-9])"
          r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![\w.-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![\w-])")
 SOCIAL = r"(?<![\w.-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])"
 DATE = (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})"
         r"(?![\w/-]|\.[0-9])")
 ADDRESS = (r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
            r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![\w]|\.[0-9])")
-CARD = r"(?<![\w.+-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
+# In one piece or in the groups printed on cards.  A short number after four groups of four may
+# belong to a card of up to 19 digits or be another number; the check digit tells.
+_PRINTED = (r"(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}(?:[ -][0-9]{1,3}(?![\w/-]|\.[0-9]))?"
+            r"|(?:[0-9]{4}[ -]){3}(?:[0-9]|[0-9]{5,7})|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}[ -][0-9]{5}[ -][0-9]{6}"
+            r"|[0-9]{6}[ -][0-9]{13}|[0-9]{8}[ -][0-9]{5,11})(?![\w-])")
+# Any other groups, unless a printed card follows the first ones.
+CARD = (rf"(?=[0-9])(?<![\w.+-])(?:{_PRINTED}|(?!(?:[0-9]{{1,12}}[ -]){{1,4}}{_PRINTED})[0-9](?:[ -]?[0-9]){{12,18}}(?![\w-]))")
 PERSONAL = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS, CARD))
 # Every match of PERSONAL has one of these; most texts have none and skip the search.
 HINT = r"@|[0-9][0-9.][0-9./-]|\.[0-9]\.[0-9]|[0-9] [0-9]|[0-9]-[0-9]"
@@ -105,7 +117,14 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Valid card numbers only; the check digit is made to fit."""
+    """Valid card numbers only; the check digit is made to fit.  What follows a valid number of 16 digits stays."""
+    first = F.regexp_extract(value, "^(?:[0-9]{4}[ -]){3}[0-9]{4}(?=[ -])", 0)
+    alone = (first != "") & (luhn_sum(_only_digits(first)) % 10 == 0)
+    return _named(F.when(alone, first).otherwise(value), lambda number: F.concat(
+        _card_number(number, key), F.substr(value, F.length(number) + 1)))
+
+
+def _card_number(value: Column, key: str) -> Column:
     digits = _only_digits(value)
     def checked(body: Column) -> Column:
         return F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
