@@ -18,7 +18,7 @@ from tickline.llm.quality_classifier import score_quality, train_quality_scorer
 from tickline.llm.quality_rules import RULES, TextSlice, apply_quality_rules, fails_base, order_rules, passes
 from tickline.llm.token_counts import count_tokens
 from tickline.llm.wrappers import align, page_wrapper
-from tickline.llm.page_text import extract_page_text
+from tickline.llm.page_text import extract_page_text, main_text, site_marks
 
 ODD = [None, "", " ", "\n\n", "a", "Ünï çødé", "İstanbul ΣΑΣ ﬁ", "漢字 かな 😀👍🏽", "x" * 5000, "tab\tand\x0bvt  nbsp\u0085nel",
        "don't I'LL we've 12½ ²", "<|endoftext|> in <|startoftext|>text", "a b " * 400, "\x00\x7f", "▁ low  line "]
@@ -168,6 +168,21 @@ def test_page_text_without_side_matter(spark):
     assert found == {1: "A & b\nOne two three\nFour", 2: "A & b\nOne two three\nFour", 3: "", 4: "just text", 5: ""}
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="has-sidebar">{}', '<div class="content-sidebar-wrap">{}</div>', "<form id=whole>{}</form>", '<div class="sidebar">{}</div>'])
+@pytest.mark.parametrize("article", ['<article class="post no-comments">{}</article>', '<div class="entry-content">{}</div>'])
+def test_names_of_outer_elements_do_not_drop_the_article(around, article):
+    page = around.format('<div class="site-footer">f</div><div class="cookie-notice">c</div>' + article.format("<p>One<p>Two<form>no</form>"))
+    assert main_text(page, site_marks(page_wrapper(page))) == "One\nTwo"
+
+
+def test_teasers_in_side_matter_are_no_article():
+    page = "<div class=text><p>One</div><div class=related><article>a</article><article>b</article></div><aside><article>c</article></aside>"
+    assert main_text(page, site_marks(page_wrapper(page))) == "One"
+    page = "<div class=text><p>One</div><article class=comment>a</article>"
+    assert main_text(page, site_marks(page_wrapper(page))) == "One"
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     wrapper = align(page_wrapper("<h1>a</h1><p>b</p>"), page_wrapper("<h1>a</h1><h2>x</h2><p>b</p><p>c</p>"))
     kinds = {kind: (repeated, item[0]) for repeated, items in wrapper for kind, item in items.items()}

@@ -23,46 +23,75 @@ from tickline.llm.wrappers import align, page_parts, page_wrapper
 
 MERGE_PARTS = 16
 
-# Elements, and words in their class, id or role, that hold no article text.
+# Elements, and names in their class, id or role, that hold no article text.
 SIDE_TAGS = {"nav", "footer", "aside", "form", "head", "dialog", "menu", "button", "select"}
 SIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "sponsor", "sponsored", "promo", "banner", "cookie",
               "cookies", "consent", "notice", "notices", "alert", "sidebar", "menu", "nav", "navigation", "navbar",
               "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "replies", "share", "sharing", "social",
               "related", "recommended", "newsletter", "subscribe", "signup", "login", "popup", "modal", "pagination"}
+# Words that may stand beside these in a name: a site-footer is a footer, but has-sidebar or no-comments is no side matter.
+PLACE_WORDS = {"site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "box", "bar", "block",
+               "area", "section", "widget", "list", "links", "header", "post", "form"}
 ARTICLE_WORDS = ({"article"}, {"main"}, {"content", "post", "entry", "story"})
+# Elements around a page or its article, whatever they are called.
+OUTER_TAGS = {"html", "body", "main"}
+
+
+def _side_name(name: str) -> bool:
+    words = set(name.split("-"))
+    return bool(words & SIDE_WORDS) and words <= SIDE_WORDS | PLACE_WORDS
 
 
 def _aside(kind: str, inside: bool) -> bool:
     """Whether an element holds side matter; a header within the article is part of it."""
-    tag, *words = kind.split(".")
-    return tag in SIDE_TAGS or bool(SIDE_WORDS.intersection(words)) or not inside and (tag == "header" or "header" in words)
+    tag, *names = kind.split(".")
+    return tag not in OUTER_TAGS and (tag in SIDE_TAGS or any(map(_side_name, names)) or not inside and (
+        tag == "header" or any(name in ("header", "site-header", "page-header") for name in names)))
 
 
-def site_marks(wrapper: list) -> dict[str, list[str]]:
-    """Paths of the elements that hold the article (``main``), and of side matter (``side``)."""
-    found: tuple[list[str], ...] = ([], [], [])
-    side: list[str] = []
+def _article_rank(kind: str) -> int | None:
+    """The place in ARTICLE_WORDS of an element that is named like an article."""
+    words = {w for name in kind.split(".") if not SIDE_WORDS.intersection(name.split("-")) for w in name.split("-")}
+    return next((n for n, known in enumerate(ARTICLE_WORDS) if words & known), None)
+
 
+def _holds_article(level: list) -> bool:
+    """Whether there is one article below, not a list of them."""
+    return any(kind[0] != "#" and not _aside(kind, False) and (not repeated and _article_rank(kind) is not None or _holds_article(inner))
+               for repeated, items in level for kind, (_, inner) in items.items())
+
+
+def site_marks(wrapper: list) -> dict[str, list[str]]:
+    """Paths of the elements that hold the article (``main``), and of side matter
+    (``side``).  A form around the article is no side matter.  If no article stands
+    elsewhere, nor is another element around one; as it may be a teaser, ``main`` stays empty."""
     def only_links(level: list) -> bool:
         kinds = [(k, inner) for _, items in level for k, (_, inner) in items.items()]
         return bool(kinds) and all(k == "#link" or k != "#text" and only_links(inner) for k, inner in kinds)
 
-    def visit(level: list, path: str, inside: bool) -> None:
+    def visit(level: list, path: str, inside: bool, anywhere: bool) -> None:
         for repeated, items in level:
             for kind, (_, inner) in items.items():
                 own = f"{path}/{kind}"
                 if kind[0] == "#":
                     continue
-                if _aside(kind, inside) or repeated and not inside and only_links(inner):
+                tag = kind.split(".")[0]
+                wraps = not inside and (tag == "form" or anywhere and tag not in SIDE_TAGS) and _holds_article(inner)
+                if _aside(kind, inside) and not wraps or repeated and not inside and only_links(inner):
                     side.append(own)
                     continue
-                rank = next((n for n, words in enumerate(ARTICLE_WORDS) if words.intersection(kind.split("."))), None)
+                rank = _article_rank(kind)
                 if rank is not None:
                     found[rank].append(own)
-                visit(inner, own, inside or rank is not None)
-
-    visit(wrapper, "", False)
-    return {"main": next((x for x in found if x), []), "side": side}
+                visit(inner, own, inside or rank is not None, anywhere)
+
+    for anywhere in (False, True):
+        found: tuple[list[str], ...] = ([], [], [])
+        side: list[str] = []
+        visit(wrapper, "", False, anywhere)
+        if any(found):
+            break
+    return {"main": [] if anywhere else next(x for x in found if x), "side": side}
 
 
 def main_text(page: str, marks: dict[str, list[str]]) -> str:

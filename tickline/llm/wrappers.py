@@ -30,9 +30,9 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 
 
 def element_kind(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role, without numbers."""
-    words = sorted({w for found in _NAMED.findall(attributes) for w in re.findall(r"[a-z]+", "".join(found).lower())})
-    return ".".join([tag, *words])
+    """The tag with the names of its class, id and role, without numbers; words of a name are joined by hyphens."""
+    names = {"-".join(re.findall(r"[a-z]+", name)) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()}
+    return ".".join([tag, *sorted(names - {""})])
 
 
 def page_parts(html: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
