@@ -183,6 +183,16 @@ def test_teasers_in_side_matter_are_no_article():
     assert main_text(page, site_marks(page_wrapper(page))) == "One"
 
 
+def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
+    page = "<div class=box>Our offer</div><div class=box><p>{}</p><p>Written by us</p><p>{}</p></div><div class=box>All rights</div>"
+    rows = [(n, f"http://a.example/{n}", page.format(f"First {n}", f"Second {n}")) for n in range(4)]
+    rows += [(n, f"http://b.example/x?n={n}", page.format("Same", "page")) for n in (4, 5)]
+    rows += [(6, "http://c.example/", page.format("Only", "one"))]
+    found = {r["page_id"]: r["text"] for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {n: found[n] for n in range(4)} == {n: f"First {n}\nSecond {n}" for n in range(4)}
+    assert found[4] == found[5] == "Our offer\nSame\nWritten by us\npage\nAll rights" and "Only" in found[6]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     wrapper = align(page_wrapper("<h1>a</h1><p>b</p>"), page_wrapper("<h1>a</h1><h2>x</h2><p>b</p><p>c</p>"))
     kinds = {kind: (repeated, item[0]) for repeated, items in wrapper for kind, item in items.items()}

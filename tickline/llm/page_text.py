@@ -4,18 +4,22 @@ The folded tags of all pages of a host are aligned to one wrapper
 (``tickline.llm.wrappers``).  Equal foldings are counted once, so a host with very
 many pages brings only its few different layouts together, and these are merged in
 two steps.  The wrapper shows which element holds the article and which repeated
-groups are menus; then every page is read whole with the marks of its host."""
+groups are menus.  Texts are no part of the foldings: they are counted by host and
+element, and one that most pages of a host repeat belongs to the wrapper.  Then every
+page is read whole with the marks of its host."""
 
 from __future__ import annotations
 
 import html as references
 import json
+from collections.abc import Collection
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tickline.llm.rows import with_text_columns
 from tickline.llm.url_filters import url_host
@@ -94,41 +98,71 @@ def site_marks(wrapper: list) -> dict[str, list[str]]:
     return {"main": [] if anywhere else next(x for x in found if x), "side": side}
 
 
-def main_text(page: str, marks: dict[str, list[str]]) -> str:
-    """The blocks of the article, one to a line; white space within a block is one
-    space.  A page without the article element of its site gives all that isn't
-    side matter."""
-    main, side = set(marks["main"]), set(marks["side"])
-    state: dict[tuple[str, ...], tuple[bool, bool]] = {(): (False, False)}
-
-    def look(path: tuple[str, ...]) -> tuple[bool, bool]:
-        if path not in state:
-            inside, dropped = look(path[:-1])
-            own = "/" + "/".join(path)
-            state[path] = (inside or own in main, dropped or own in side)
-        return state[path]
-
-    blocks: list[tuple[bool, str]] = []
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """(path, text) of each block of text; white space within a block is one space."""
+    blocks: list[tuple[tuple[str, ...], str]] = []
     parts: list[str] = []
-    within = False
+    at: tuple[str, ...] = ()
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((within, text))
+            blocks.append((at, text))
         parts.clear()
 
     for what, path, text in page_parts(page):
         if what in ("open", "break"):
             close()
-            continue
-        inside, dropped = look(path)
-        if not dropped:
-            within = inside
+        else:
+            at = path
             parts.append(references.unescape(text))
     close()
-    article = [text for inside, text in blocks if inside]
-    return "\n".join(article or [text for _, text in blocks])
+    return blocks
+
+
+def block_key(path: tuple[str, ...], text: str) -> int:
+    """A number for a text in its element."""
+    return int.from_bytes(blake2b("\0".join((*path, text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(page: str, marks: dict[str, list[str]], repeated: Collection[int] = ()) -> str:
+    """The blocks of the article, one to a line, without those whose key is in
+    ``repeated``.  A page without the article element of its site gives all that
+    isn't side matter.  Where under a tenth of the text would be left, the pages are
+    copies of each other and tell nothing about their site: all of it stays."""
+    main, side = set(marks["main"]), set(marks["side"])
+    state: dict[tuple[str, ...], tuple[bool, bool]] = {(): (False, False)}
+
+    def look(path: tuple[str, ...]) -> tuple[bool, bool]:
+        if path not in state:
+            inside, dropped = look(path[:-1])
+            own = "/" + "/".join(path)
+            state[path] = (inside or own in main, dropped or own in side)
+        return state[path]
+
+    blocks = [(path, text) for path, text in page_blocks(page) if not look(path)[1]]
+    blocks = [(path, text) for path, text in blocks if look(path)[0]] or blocks
+    own = [text for path, text in blocks if not repeated or block_key(path, text) not in repeated]
+    whole = [text for _, text in blocks]
+    return "\n".join(own if 10 * sum(map(len, own)) >= sum(map(len, whole)) else whole)
+
+
+def _repeated_texts(hosted: DataFrame, html: str, url: str) -> DataFrame:
+    """(_host, _repeated): the keys of texts that more than half of the pages of a
+    host have in the same element, on several addresses."""
+    def compute(texts: pa.Array, _: pa.RecordBatch) -> list[pa.Array]:
+        return [pa.array([list({block_key(*b) for b in page_blocks(t)}) for t in texts.to_pylist()], pa.list_(pa.int64()))]
+
+    site = F.xxhash64("_host").alias("_site")
+    # addresses that differ in scheme, query or ending mostly show one page
+    address = F.xxhash64(F.regexp_replace(F.lower(F.coalesce(F.col(url), F.lit(""))), r"^[a-z]+://|[?#].*$|(?:/|\.html?)(?=$|[?#])", ""))
+    keys = with_text_columns(hosted.select(site, address.alias("_address"), html), html,
+                             StructType([StructField("_keys", ArrayType(LongType()))]), compute)
+    counts = keys.select("_site", "_address", F.explode("_keys").alias("_key")).groupBy("_site", "_key").agg(
+        F.count("*").alias("n"), F.min("_address").alias("_low"), F.max("_address").alias("_high")).where("_low < _high")
+    pages = hosted.groupBy("_host").agg(F.count("*").alias("pages")).withColumn("_site", site)
+    return counts.join(pages, "_site").where("2 * n > pages").groupBy("_host").agg(
+        F.to_json(F.sort_array(F.collect_list("_key"))).alias("_repeated"))
 
 
 def _merge(column: str, finish: bool):
@@ -156,13 +190,16 @@ def extract_page_text(pages: DataFrame, html: str = "html", url: str = "url") ->
     marks = merged.groupBy("_host").applyInPandas(_merge("_layout", True), result).withColumnRenamed("_layout", "_marks")
 
     def compute(texts: pa.Array, rows: pa.RecordBatch) -> list[pa.Array]:
-        known: dict[str, dict[str, list[str]]] = {}
+        known: dict[tuple[str, str], tuple[dict[str, list[str]], set[int]]] = {}
         found = []
-        for page, told in zip(texts.to_pylist(), rows.column("_marks").to_pylist()):
-            if told not in known:
-                known[told] = json.loads(told)
-            found.append(main_text(page, known[told]))
+        for page, *told in zip(texts.to_pylist(), rows.column("_marks").to_pylist(), rows.column("_repeated").to_pylist()):
+            of_site = tuple(told)
+            if of_site not in known:
+                known[of_site] = json.loads(told[0]), set(json.loads(told[1]))
+            found.append(main_text(page, *known[of_site]))
         return [pa.array(found, pa.string())]
 
+    marks = marks.join(_repeated_texts(hosted, html, url), "_host", "left").na.fill("[]", ["_repeated"])
     joined = hosted.join(marks, "_host")
-    return with_text_columns(joined, html, StructType([StructField("text", StringType())]), compute).drop("_host", "_marks")
+    return with_text_columns(joined, html, StructType([StructField("text", StringType())]), compute).drop(
+        "_host", "_marks", "_repeated")
