@@ -8,9 +8,11 @@ from datetime import datetime
 import numpy as np
 
 from tickline.llm.components import connected_groups
-from tickline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from tickline.llm.near_duplicates import BAND_ROWS, band_count, drop_near_duplicates, group_near_duplicates
 from tickline.llm.repeated_passages import remove_repeated_passages
+from tickline.llm.shingles import signatures
 from tickline.llm.url_filters import filter_urls
+from tickline.llm.words import mix
 
 
 def mutated(draw, words, changes):
@@ -42,6 +44,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_bands_overlook_less_than_one_link_in_a_million():
+    for percent in range(50, 101):
+        assert (1 - (percent / 100) ** BAND_ROWS) ** band_count(percent / 100) < 1e-6, percent
+    slots = band_count(0.6) * BAND_ROWS
+    hashes = mix(np.arange(400, dtype=np.uint64))
+    one, other = signatures(np.concatenate((hashes[:300], hashes[100:])), np.array([0, 300, 600]), slots)
+    assert slots > 256 and abs(np.mean(one == other) - 0.5) < 0.1
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(3, "a b c d e f g"), (1, "a b c d e f g"), (1, "a b c d e f g"), (4, None), (None, "a b c d e f g"), (5, "")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string")

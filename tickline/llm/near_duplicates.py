@@ -10,11 +10,13 @@
    node compared with that pivot.  What each lacks of the pivot and has beyond it
    gives their common shingles exactly, and sums of these rule most pairs out.
 
-With the default bands a link of the given similarity is overlooked with a
+There are so many bands that a link of the given similarity is overlooked with a
 probability below one in a million."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,10 +29,17 @@ from tickline.llm.shingles import band_hashes, shingle_sets, signatures
 from tickline.llm.storage import stored
 from tickline.llm.words import mix
 
-SLOTS, BAND_ROWS = 125, 5
+LEAST_BANDS, BAND_ROWS = 25, 5
+OVERLOOKED = 1e-6
+
+
+def band_count(similarity: float) -> int:
+    """Bands of which at least one agrees for sets of this similarity, but for a share of OVERLOOKED."""
+    agrees = min(similarity, 0.99) ** BAND_ROWS
+    return max(LEAST_BANDS, math.ceil(math.log(OVERLOOKED) / math.log1p(-agrees)))
 
 
-def _signed(docs: DataFrame, text: str, length: int) -> DataFrame:
+def _signed(docs: DataFrame, text: str, length: int, bands_of_set: int) -> DataFrame:
     """With ``n_shingles``, two sums that name the set, and a hash for each band."""
     fields = StructType([StructField("n_shingles", LongType()), StructField("_set_a", LongType()),
                          StructField("_set_b", LongType()), StructField("_bands", ArrayType(LongType()))])
@@ -41,7 +50,7 @@ def _signed(docs: DataFrame, text: str, length: int) -> DataFrame:
         for salt in (1, 2):
             sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(hashes + np.uint64(salt)), dtype=np.uint64)))
             names.append(pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)))
-        bands = band_hashes(signatures(hashes, first, SLOTS), BAND_ROWS)
+        bands = band_hashes(signatures(hashes, first, bands_of_set * BAND_ROWS), BAND_ROWS)
         edges = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
         return [pa.array(np.diff(first)), *names, pa.ListArray.from_arrays(pa.array(edges), pa.array(bands.ravel().view(np.int64)))]
 
@@ -107,7 +116,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     percent = round(100 * similarity)
     texts = docs.select(F.col(key).alias("node"), F.col(text).alias("_text"))
     hashed = texts.withColumn("text_hash", F.xxhash64("_text"))
-    signed = stored(_signed(hashed, "_text", shingle_words).drop("_text"), "signatures")
+    signed = stored(_signed(hashed, "_text", shingle_words, band_count(percent / 100)).drop("_text"), "signatures")
     name = ["n_shingles", "_set_a", "_set_b"]
     nodes = stored(signed.where("n_shingles > 0 and node is not null").groupBy(*name)
                    .agg(F.min("node").alias("node"), F.first("_bands").alias("_bands")), "distinct-sets")

@@ -35,7 +35,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(hashes: np.ndarray, first: np.ndarray, slots: int) -> np.ndarray:
-    """One row of ``slots`` values (at most 256) for each set.  The share of equal
+    """One row of ``slots`` values (at most 65,536) for each set.  The share of equal
     values estimates the similarity of two sets; empty sets have no values."""
     out = np.full((len(first) - 1, slots), _EMPTY, dtype=np.uint64)
     low = 0
@@ -49,7 +49,7 @@ def signatures(hashes: np.ndarray, first: np.ndarray, slots: int) -> np.ndarray:
 def _fill_signatures(hashes: np.ndarray, counts: np.ndarray, out: np.ndarray) -> None:
     slots = out.shape[1]
     owner = np.repeat(np.arange(len(counts)), counts)
-    order = np.tile(np.arange(slots, dtype=np.uint8), (len(hashes), 1))
+    order = np.tile(np.arange(slots, dtype=np.uint8 if slots <= 256 else np.uint16), (len(hashes), 1))
     row, flat = np.arange(len(hashes)), out.reshape(-1)
     for rank in range(slots):
         if not len(row):
