@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm import (benchmark_leaks, near_duplicates, page_text, pieces, pseudonyms, quality_classifier,
+from tickline.llm import (benchmark_leaks, language_id, near_duplicates, page_text, pieces, pseudonyms, quality_classifier,
                           quality_rules, repeated_passages, token_counts)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -88,3 +88,13 @@ def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The test items that each document gives away."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return benchmark_leaks.find_benchmark_leaks(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them, by a checksum of the id, is
+    held out from learning for measuring it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train_language_model(docs.where(~held_out))
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return language_id.identify_languages(rows, model).drop("text")
