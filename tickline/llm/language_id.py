@@ -155,8 +155,12 @@ def train_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text
     having, total = _document_frequencies(known, "_text")
     rarity = np.log((1 + total) / (1 + having)) + 1
 
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key")
-    picked = known.select("_key", "_lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TRAINING_DOCUMENTS)
+    # only so many keys with the smallest hashes take part in the choice, however common the language
+    place = F.xxhash64("_key")
+    likely = known.groupBy("_lang").agg(F.expr(f"8 * {TRAINING_DOCUMENTS} / count(*) - 1").alias("_share"))
+    keys = known.select("_key", "_lang").join(F.broadcast(likely), "_lang").where(place / F.lit(2.0**63) <= F.col("_share"))
+    order = Window.partitionBy("_lang").orderBy(place, "_key")
+    picked = keys.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TRAINING_DOCUMENTS)
     # the picked keys are bounded by TRAINING_DOCUMENTS for each language
     rows = known.join(F.broadcast(picked.select("_key", "_lang").distinct()), ["_key", "_lang"])
 
