@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tickline.llm.spelling_variants import TRIE_LETTERS, group_spelling_variants
+from tickline.llm.spelling_variants import TRIE_LETTERS, group_spelling_variants, split_words
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -36,7 +36,7 @@ def test_variants_equal_brute_force(spark):
         expected[word] = (best if best and n[best] >= 4 * n[word] else None, n[word], len(near))
     texts = [(i, " 1".join(w.replace("a", "A") if k % 3 else w for k, w in enumerate(words[i::7])), 0, "x") for i in range(7)]
     docs = spark.createDataFrame(texts + [(8, None, 0, "x"), (9, "", 0, "x"), (10, "..", 0, "x")], "doc_id long, text string, n int, word string")
-    found = group_spelling_variants(docs, min_letters=3, min_count=2, dominance=4).collect()
+    found = group_spelling_variants(split_words(docs), min_letters=3, min_count=2, dominance=4).collect()
     assert len(found) == len(n)
     assert {r["word"]: (r["form"], r["n"], r["n_near"]) for r in found} == expected
     for r in found:
@@ -48,10 +48,11 @@ def test_variants_equal_brute_force(spark):
 
 def test_forms_lead_on_to_the_last_word(spark):
     text = " ".join(["lettera"] * 2 + ["letterb"] * 8 + ["lettebb"] * 40 + ["lettbbb"] * 200 + ["letbbbb"] * 900)
-    rows = group_spelling_variants(spark.createDataFrame([(text,)], "text string"), dominance=4).collect()
+    rows = group_spelling_variants(split_words(spark.createDataFrame([(text,)], "text string")), dominance=4).collect()
     assert {r["root"] for r in rows} == {"letbbbb"} and len(rows) == 5
 
 
 def test_no_words(spark):
-    assert group_spelling_variants(spark.createDataFrame([], "text string")).count() == 0
-    assert group_spelling_variants(spark.createDataFrame([(None,), ("once upon",)], "text string")).count() == 0
+    docs = spark.createDataFrame([(None,), ("once upon",)], "text string")
+    for rows in (docs, docs.limit(0)):
+        assert group_spelling_variants(split_words(rows)).count() == 0

@@ -33,13 +33,16 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CODES = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def count_words(docs: DataFrame, text: str = "text", min_letters: int = 7, min_count: int = 2) -> DataFrame:
-    """(word, n) for the letter runs of all texts, A-Z in lower case.  Shorter and
-    rarer words are left out; a null text has none."""
-    runs = F.regexp_extract_all(F.col(text), F.lit(LETTERS), F.lit(0))
-    words = docs.select(F.explode(runs).alias("word")).where(F.char_length("word") >= min_letters)
-    words = words.select(F.translate("word", _CAPITALS, _CAPITALS.lower()).alias("word"))
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+def split_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with a row for each letter run of its text, as ``word``, in place of the
+    text; A-Z are in lower case.  A null text has none."""
+    runs = F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(LETTERS), F.lit(0))
+    return docs.select(*[c for c in docs.columns if c not in (text, "word")], F.explode(runs).alias("word"))
+
+
+def count_words(words: DataFrame, min_letters: int = 7, min_count: int = 2) -> DataFrame:
+    """(word, n) for rows of single words; shorter, rarer and null ones are left out."""
+    return words.where(F.char_length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,14 +133,16 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     return roots
 
 
-def group_spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = 7, min_count: int = 2,
-                            dominance: int = 10) -> DataFrame:
-    """One row for each word of :func:`count_words`: ``form``, its most frequent
+def group_spelling_variants(words: DataFrame, min_letters: int = 7, min_count: int = 2, dominance: int = 10) -> DataFrame:
+    """The words of a corpus, given as one row for each occurrence (see
+    :func:`split_words`), with the words they are variants of.
+
+    One row for each word of :func:`count_words`: ``form``, its most frequent
     neighbour (the smallest of equals), if that is at least ``dominance`` times as
     frequent, else null; ``root``, the last word on the way from form to form; its
     occurrences ``n``, its neighbours ``n_near`` and the occurrences ``form_n`` of
     the form.  Without any word the result is empty."""
-    words = stored(count_words(docs, text, min_letters, min_count), "words")
+    words = stored(count_words(words, min_letters, min_count), "words")
     near = find_neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     variants = F.col("best.n") <= -dominance * F.col("n")
