@@ -12,6 +12,13 @@ from tickline.sources import live
 from tickline.sources.live import CallSchedule, TransportError, call_with_retries
 
 
+class NoAnswer:
+    """A transport without any answer."""
+
+    def __call__(self, request, attempt):
+        raise TransportError("no response")
+
+
 class FakeClock:
     def __init__(self):
         self.now = 0.0
@@ -115,13 +122,12 @@ def test_live_calls_fetch_every_requested_symbol(spark):
     from tickline import schemas
     from tickline.operators.requests import validate_requests
     from tickline.plans.ingest import live_calls
-    from tickline.sources.live import ReplayTransport
     from tests.helpers import utc
 
     requests = spark.createDataFrame([(1, None, utc(2026, 3, 16), ["AAA", "BBB"], "overview", None)],
                                      schemas.INGEST_REQUESTS)
     valid = validate_requests(requests).where("reject_reason IS NULL")
-    attempts = live_calls(ReplayTransport(), quota=1000, period_seconds=1.0, base_delay=0.0)(valid)
+    attempts = live_calls(NoAnswer(), quota=1000, period_seconds=1.0, base_delay=0.0)(valid)
     rows = attempts.collect()
     assert sorted((r["symbol"], r["attempt"]) for r in rows) == [(s, a) for s in ("AAA", "BBB") for a in (1, 2, 3, 4)]
     assert all(r["transport_error"] and r["http_status"] is None for r in rows)
@@ -134,7 +140,7 @@ def test_building_plans_over_live_fetches_runs_nothing(spark):
     from tickline.operators.latest import latest_bars
     from tickline.operators.requests import route_requests, validate_requests
     from tickline.operators.responses import classify_responses, resolve_attempts
-    from tickline.sources.live import ReplayTransport, fetch_live
+    from tickline.sources.live import fetch_live
     from tests.helpers import utc
 
     requests = spark.createDataFrame([(1, None, utc(2026, 3, 16), ["AAA"], "intraday", None)],
@@ -142,7 +148,7 @@ def test_building_plans_over_live_fetches_runs_nothing(spark):
     sc = spark.sparkContext
     sc.setJobGroup("build-only", "build-only")
     try:
-        fetched = fetch_live(route_requests(validate_requests(requests)), ReplayTransport(), quota=10)
+        fetched = fetch_live(route_requests(validate_requests(requests)), NoAnswer(), quota=10)
         resolve_attempts(fetched)
         classify_responses(fetched)
         raw = fetched.selectExpr("request_id AS id", "symbol", "interval", "body AS raw_data",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickline.operators import (
     coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
 )
-from tickline.plans import bronze, ingest, models, replay
+from tickline.plans import bronze, ingest, models, polling, replay
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import configure, new_run_dir
 from tickline.sources.tables import read_table, stream_table, table_path
@@ -330,6 +330,14 @@ def replay_schedule(spark, folder):
     return replay.replay_schedule(lake, _t(spark, folder, "watchlist"), archive, load_time)
 
 
+def poll_feeds(spark, folder):
+    """Poll the watchlist at every archived tick under one quota; one row per call."""
+    lake = Lakehouse(configure(spark), new_run_dir(spark, "poll_feeds"))
+    archive = _t(spark, folder, "tick_responses")
+    load_time = _aware(_scalar(archive.select(F.max(F.greatest("requested_at", "responded_at")))))
+    return polling.poll_archive(lake, _t(spark, folder, "watchlist"), archive, load_time)
+
+
 def refresh_models(spark, folder):
     """Rebuild the daily summary table in full and return it."""
     lake = _lake(spark, folder, "refresh_models")
