@@ -4,8 +4,10 @@ the full rebuild, and layers are created idempotently."""
 from __future__ import annotations
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -298,19 +300,54 @@ def test_stream_stores_the_resolved_document_and_finds_late_requests(spark, tmp_
     from tests.helpers import utc
 
     lake, t = Lakehouse(spark, str(tmp_path / "lake")), utc(2026, 3, 16)
+    posted, landing = [1], tmp_path / "landing"
 
-    def attempts(*rows):  # (request_id, attempt, status, body), made up for the test
-        return spark.createDataFrame([(r, 0, "ZQX", "overview", None, a, t, t, s, b, None) for r, a, s, b in rows],
-                                     schemas.FETCH_RESPONSES)
+    def requests():
+        return spark.createDataFrame([(i, None, t, ["ZQX"], "overview", None) for i in posted], schemas.INGEST_REQUESTS)
 
-    def posted(*ids):
-        return stream_ingest.valid_symbols(spark.createDataFrame([(i, None, t, ["ZQX"], "overview", None) for i in ids],
-                                                                 schemas.INGEST_REQUESTS))
+    def land(*rows):  # (request_id, attempt, status, body), made up for the test
+        spark.createDataFrame([(r, 0, "ZQX", "overview", None, a, t, t, s, b, None) for r, a, s, b in rows],
+                              schemas.FETCH_RESPONSES).coalesce(1).write.mode("append").parquet(str(landing))
+        stream_ingest.stream_ingest(lake, requests, spark.readStream.schema(schemas.FETCH_RESPONSES).parquet(str(landing)), t,
+                                    str(tmp_path / "progress"), available_now=True).awaitTermination()
+        return sorted(r["raw_data"] for r in lake.read("raw_overview").collect())
 
-    stream_ingest.process_attempts(lake, posted(1), attempts((1, 3, 200, '{"n":3}'), (2, 1, 200, '{"n":9}')), 0, t)
-    assert lake.read("raw_overview").count() == 0
-    stream_ingest.process_attempts(lake, posted(1, 2), attempts((1, 2, 200, '{"n":2}'), (1, 1, 500, "x")), 1, t)
-    assert sorted(r["raw_data"] for r in lake.read("raw_overview").collect()) == ['{"n":2}', '{"n":9}']
+    assert land((1, 3, 200, '{"n":3}'), (2, 1, 200, '{"n":9}')) == []  # attempts are missing; request 2 is not posted
+    posted.append(2)
+    assert land((1, 2, 200, '{"n":2}'), (1, 1, 500, "x")) == ['{"n":2}', '{"n":9}']
+    assert land((1, 1, 500, "x"), (2, 1, 200, '{"n":9}')) == ['{"n":2}', '{"n":9}']  # copies change nothing
+    log = stream_ingest.current_log(lake, requests(), t).collect()
+    assert len(log) == lake.read("ingest_log").count() == 2 and all(r["loaded"] for r in log)
+
+
+def test_a_run_without_a_time_in_its_name_is_replayed(spark, tmp_path, folder):
+    from tickline.plans import replay
+
+    archive = read_table(spark, folder, "tick_responses")
+    runs = sorted(r[0] for r in archive.where("run_id like 'scheduled%'").select("run_id").distinct().collect())
+    manual = archive.where(F.col("run_id") == runs[0]).withColumn("run_id", F.lit("scheduled__manual"))
+    rows = replay.replay_schedule(Lakehouse(spark, str(tmp_path / "lake")), read_table(spark, folder, "watchlist"),
+                                  archive.where(F.col("run_id") == runs[0]).unionByName(manual), "2026-03-26T15:00:00").collect()
+    found = {name: Counter(r[1:4] for r in rows if r["run_id"] == name and r["outcome"] == "scheduled") for name in (runs[0], "scheduled__manual")}
+    assert found[runs[0]] == found["scheduled__manual"] and found[runs[0]]
+
+
+def test_a_load_repeated_after_a_failure_corrects_the_log(spark, tmp_path, folder, monkeypatch):
+    lake, load_time = Lakehouse(spark, str(tmp_path / "lake")), default_load_time(spark, folder)
+    tables = read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses")
+
+    def fail(*_):
+        raise PySparkException("disk full")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "append_bronze", fail)
+        ingest.ingest_batch(lake, *tables, load_time)
+    before = lake.read("ingest_log").collect()
+    assert before and not any(r["loaded"] for r in before) and any(r["success"] for r in before)
+    result = ingest.ingest_batch(lake, *tables, load_time + timedelta(days=1))
+    after = lake.read("ingest_log").collect()
+    assert len(after) == len(before) and sum(r["loaded"] for r in after) == result.bronze.count() > 0
+    assert all(r["loaded"] == r["success"] for r in after)
 
 
 def test_bronze_ids_stay_above_reservations(spark, tmp_path, folder):

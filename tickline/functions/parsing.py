@@ -29,8 +29,9 @@ def json_document(text: Column | str) -> Column:
     becomes null.  The parser stops after the first value and ignores the rest, so
     the text is read as the first element of an array whose last one must follow."""
     both = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{AFTER_DOCUMENT}"]')))
-    follows = F.try_variant_get(both, "$[1]", "string") == AFTER_DOCUMENT
-    return F.when(follows, F.try_variant_get(both, "$[0]", "variant"))
+    # as the element of an array, the parsed value is used twice but made once
+    return F.transform(F.array(both), lambda doc: F.when(
+        F.try_variant_get(doc, "$[1]", "string") == AFTER_DOCUMENT, F.try_variant_get(doc, "$[0]", "variant")))[0]
 
 
 def member_text(value: Column | str, key: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.operators.staging import INTRADAY_BARS_CTE, intraday_bars
+from tickline.operators.summary import daily_summary
 
 MAX_SYMBOL_LENGTH = 10
 
@@ -73,38 +74,18 @@ def summary_contracts(summary: DataFrame) -> DataFrame:
     return _report("daily_summary", counts)
 
 
-def derived_contracts(raw_intraday: DataFrame) -> DataFrame:
-    """The checks of the staged bars and of the daily summary that follows from
-    them, parsing every document once.  The summary has a row for each symbol and
-    day of the bars with a time, so its key is unique and its date never null."""
-    bars = intraday_bars(raw_intraday, ["1min"]).select(
-        "raw_id", "pos", "symbol", F.to_date("ts").alias("trade_date")).distinct()
-    days = bars.groupBy("symbol", "trade_date").agg(F.count(F.lit(1)).alias("bars"))
-    no_symbol, no_date = F.col("symbol").isNull(), F.col("trade_date").isNull()
-    counts = days.agg(
-        F.sum(F.when(no_symbol, F.col("bars"))).alias("bars_without_symbol"),
-        F.sum(F.when(no_date, F.col("bars"))).alias("bars_without_time"),
-        F.count_if(no_symbol & ~no_date).alias("days_without_symbol"),
-    ).na.fill(0)
-    return counts.select(F.expr("""stack(5,
-        'stg_intraday', 'symbol_not_null', bars_without_symbol, 'stg_intraday', 'ts_not_null', bars_without_time,
-        'daily_summary', 'symbol_not_null', days_without_symbol, 'daily_summary', 'trade_date_not_null', 0L,
-        'daily_summary', 'symbol_trade_date_unique', 0L) AS (table_name, check_name, violations)"""))
-
-
 def quality_contracts(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame,
                       summary: DataFrame | None = None) -> DataFrame:
     """The table-contract report: 5 checks per bronze table, 2 on staged bars
     and 3 on the daily summary.
 
-    ``summary`` is the stored summary table to check; without it the summary
-    is derived from ``raw_intraday`` together with the staged-bar checks."""
+    ``summary`` is the stored summary table to check; without it the summary is
+    built from ``raw_intraday``."""
     report = bronze_contracts("raw_intraday", raw_intraday)
     report = report.unionByName(bronze_contracts("raw_crypto_daily", raw_crypto_daily))
     report = report.unionByName(bronze_contracts("raw_overview", raw_overview))
-    if summary is None:
-        return report.unionByName(derived_contracts(raw_intraday))
-    return report.unionByName(quality_not_null(raw_intraday)).unionByName(summary_contracts(summary))
+    built = daily_summary(raw_intraday) if summary is None else summary
+    return report.unionByName(quality_not_null(raw_intraday)).unionByName(summary_contracts(built))
 
 
 def bronze_distinct(raw_intraday: DataFrame, raw_crypto_daily: DataFrame, raw_overview: DataFrame) -> DataFrame:

@@ -1,54 +1,48 @@
 """Continuous ingest from landed call attempts.
 
-Attempts of one requested symbol may be split across micro-batches, so each
-batch stores its attempts (partitioned by batch id, overwritten on replay),
-re-resolves every requested symbol it touched from all of that symbol's
-stored attempts, appends documents whose outcome is final to bronze (idempotent
-per request_id and position) and records the outcomes of the touched symbols,
-again partitioned by batch id.  The current log is the newest recorded
-outcome of every requested symbol.
-
-An outcome is final once no arriving attempt can change it: a data attempt
-with every earlier attempt present, or all allowed attempts present and
-failed.  Final outcomes are appended to ``ingest_log`` (once per symbol);
-outcomes still waiting for attempts stay in the per-batch records only.
-
-Stored attempts are also partitioned by a range bucket of the request id, so
-a batch reads back only the buckets of the requests it touched (usually one
-or two, since request ids grow over time) instead of every attempt stored.
-"""
+Attempts of one requested symbol may be split across micro-batches.  Spark's keyed
+state holds, for every symbol that is still open, the best attempt so far and which
+ones have arrived; once no further attempt can change the outcome the state is
+dropped.  A batch therefore reads its own attempts and no stored ones.
+
+An outcome is final when it is data and every earlier attempt has arrived, or when
+all allowed attempts have arrived and failed.  Final outcomes reach bronze and
+``ingest_log``, once per symbol; those still open are only recorded in
+``stream_outcomes``.  A copy of an attempt that arrives after the end opens a state
+again, whose outcome never outranks the final one.
+
+Outcomes whose request has not been posted yet wait in ``stream_unposted``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tickline import schemas
 from tickline.operators.requests import validate_requests
-from tickline.operators.responses import MAX_ATTEMPTS, resolve_attempts
+from tickline.operators.responses import MAX_ATTEMPTS, reduce_attempts
 from tickline.plans.bronze import KEY, append_bronze
 from tickline.plans.ingest import OUTCOME_COLUMNS, append_log, outcome_rows
 from tickline.plans.lakehouse import Lakehouse, empty_frame
 from tickline.session import checkpoint_root
 
-ATTEMPTS = "stream_attempts"
 OUTCOMES = "stream_outcomes"
-ATTEMPT_SCHEMA = T.StructType(schemas.FETCH_RESPONSES.fields + [
-    T.StructField("request_bucket", T.LongType()), T.StructField("batch_id", T.LongType()),
-])
-# Request ids per stored-attempt bucket.
-REQUESTS_PER_BUCKET = 1 << 20
-# Attempts that arrived before their request was posted; later batches look again.
-UNMATCHED = "stream_unmatched"
-UNMATCHED_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("position", T.IntegerType()),
-                                 T.StructField("batch_id", T.LongType())])
-OUTCOME_SCHEMA = T.StructType(schemas.INGEST_LOG.fields + [T.StructField("batch_id", T.LongType())])
+OUTCOME_SCHEMA = T.StructType(schemas.INGEST_LOG.fields + [T.StructField("final", T.BooleanType()), T.StructField("batch_id", T.LongType())])
+UNPOSTED = "stream_unposted"
+_BEST = [T.StructField("final_attempt", T.IntegerType()), T.StructField("outcome", T.StringType()),
+         T.StructField("requested_us", T.LongType()), T.StructField("payload", T.StringType()), T.StructField("error", T.StringType())]
+STATE = T.StructType([*_BEST, T.StructField("arrived", T.LongType())])  # one bit for each attempt
+RESOLVED = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("position", T.IntegerType()), *_BEST,
+                         T.StructField("final", T.BooleanType())])
+UNPOSTED_SCHEMA = T.StructType([*RESOLVED.fields, T.StructField("batch_id", T.LongType())])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def valid_symbols(requests: DataFrame) -> DataFrame:
@@ -57,51 +51,57 @@ def valid_symbols(requests: DataFrame) -> DataFrame:
     )
 
 
-def final_keys(attempts: DataFrame, resolved: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Requested symbols whose resolution can no longer change: every attempt up
-    to the final one has arrived, and the final one is data or the last allowed."""
-    final = resolved.select(*KEY, "final_attempt", "outcome")
-    present = attempts.join(final, KEY).where(F.col("attempt") <= F.col("final_attempt")).groupBy(
-        *KEY, "final_attempt", "outcome"
-    ).agg(F.count_distinct("attempt").alias("present"))
-    complete = F.col("present") == F.col("final_attempt")
-    settled = (F.col("outcome") == "data") | (F.col("final_attempt") >= max_attempts)
-    return present.where(complete & settled).select(*KEY)
-
-
-def process_attempts(lake: Lakehouse, valid: DataFrame, batch: DataFrame, batch_id: int,
-                     load_time: datetime | str) -> None:
-    """Handle one micro-batch of landed attempts."""
-    checkpoint_root(lake.spark)
-    bucket = F.floor(F.col("request_id") / F.lit(REQUESTS_PER_BUCKET)).cast("bigint")
-    attempts = batch.distinct().withColumn("request_bucket", bucket).withColumn(
-        "batch_id", F.lit(batch_id).cast("bigint")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    (attempts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_bucket", "batch_id").parquet(lake.path(ATTEMPTS)))
-    arrived = attempts.select(*KEY).distinct()
-    lake.overwrite_partitions(arrived.join(valid, KEY, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                              UNMATCHED, "batch_id")
-    waiting = lake.read(UNMATCHED, UNMATCHED_SCHEMA).select(*KEY).join(valid, KEY, "left_semi").join(
-        lake.read(OUTCOMES, OUTCOME_SCHEMA), KEY, "left_anti")
-    touched = arrived.unionByName(waiting).distinct().checkpoint()
-    # the bucket is a partition column, so the join reads the touched buckets
-    stored = lake.read(ATTEMPTS, ATTEMPT_SCHEMA).join(
-        touched.withColumn("request_bucket", bucket), ["request_bucket", *KEY], "left_semi").drop("request_bucket", "batch_id")
-    resolved = resolve_attempts(stored).persist(StorageLevel.MEMORY_AND_DISK)
-    valid_touched = valid.join(touched, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    final = final_keys(stored, resolved).checkpoint()
-    delivered = valid_touched.join(
-        resolved.where(F.col("outcome") == "data").select(*KEY, "payload"), KEY
-    ).join(final, KEY, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    bronze = append_bronze(lake, delivered, load_time)
-    outcomes = outcome_rows(valid_touched, resolved, bronze, load_time)
-    append_log(lake, outcomes.join(final, KEY, "left_semi"), load_time)
-    lake.overwrite_partitions(
-        outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), OUTCOMES, "batch_id"
-    )
-    for frame in (delivered, valid_touched, resolved, attempts):
-        frame.unpersist()
+class OpenSymbols(StatefulProcessor):
+    """Resolves the attempts of one requested symbol as they arrive."""
+
+    def __init__(self, max_attempts: int = MAX_ATTEMPTS):
+        self.max_attempts = max_attempts
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("symbol", STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known = self.state.get() if self.state.exists() else None
+        best, arrived = (tuple(known[:-1]), known[-1]) if known else (None, 0)
+        for frame in rows:
+            for row in frame[[f.name for f in _BEST]].itertuples(index=False, name=None):
+                first, payload, error = (None if pd.isna(v) else v for v in row[2:])
+                row = (int(row[0]), row[1], None if first is None else int(first), payload, error)
+                arrived |= 1 << row[0]
+                first = min((r[2] for r in (best, row) if r and r[2] is not None), default=None)
+                best = row if best is None or self._rank(row) < self._rank(best) else best
+                best = (*best[:2], first, *best[3:])
+        attempt, data = best[0], best[1] == "data"
+        needed = attempt if data else self.max_attempts
+        final = arrived & (2 << needed) - 2 == (2 << needed) - 2
+        if final:
+            self.state.clear()
+        else:
+            self.state.update((*best, arrived))
+        yield pd.DataFrame([(*key, *best, final)], columns=RESOLVED.names)
+
+    @staticmethod
+    def _rank(row: tuple) -> tuple:
+        """Data before failures; the first data attempt, the last failed one."""
+        return (0, row[0]) if row[1] == "data" else (1, -row[0])
+
+
+def load_outcomes(lake: Lakehouse, valid: DataFrame, resolved: DataFrame, batch_id: int, load_time: datetime | str) -> None:
+    """Store what one micro-batch resolved; the same batch again changes nothing."""
+    this = F.lit(batch_id).cast("bigint")
+    waiting = lake.read(UNPOSTED, UNPOSTED_SCHEMA).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+    newest = Window.partitionBy(*KEY).orderBy(F.desc("final"), F.desc("_new"))
+    known = resolved.withColumn("_new", F.lit(1)).unionByName(waiting.withColumn("_new", F.lit(0))).withColumn(
+        "_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "_new").checkpoint()
+    lake.overwrite_partitions(known.join(valid, KEY, "left_anti").withColumn("batch_id", this), UNPOSTED, "batch_id")
+    requested = valid.join(known.select(*KEY), KEY, "left_semi").checkpoint()
+    final = known.where("final")
+    delivered = requested.join(final.where("outcome = 'data'").select(*KEY, "payload"), KEY).checkpoint()
+    calls = known.withColumn("requested_at", F.timestamp_micros("requested_us"))
+    outcomes = outcome_rows(requested, calls, append_bronze(lake, delivered, load_time), load_time).join(
+        known.select(*KEY, "final"), KEY).checkpoint()
+    append_log(lake, outcomes.where("final").drop("final"), load_time)
+    lake.overwrite_partitions(outcomes.withColumn("batch_id", this), OUTCOMES, "batch_id")
 
 
 def stream_ingest(lake: Lakehouse, requests: Callable[[], DataFrame], response_stream: DataFrame, load_time: datetime | str,
@@ -109,23 +109,30 @@ def stream_ingest(lake: Lakehouse, requests: Callable[[], DataFrame], response_s
                   processing_time: str | None = "5 minutes") -> StreamingQuery:
     """Start the continuous ingest of ``response_stream``.  ``requests`` reads the
     posted requests; it is called for every batch, so later requests count too."""
-    checkpoint_root(lake.spark)
+    spark = lake.spark
+    checkpoint_root(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_attempts(lake, valid_symbols(requests()).checkpoint(), batch, batch_id, load_time)
+        load_outcomes(lake, valid_symbols(requests()).checkpoint(), batch.checkpoint(), batch_id, load_time)
 
-    writer = response_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
+    attempts = reduce_attempts(response_stream).withColumn("requested_us", F.unix_micros("requested_at"))
+    resolved = attempts.groupBy(*KEY).transformWithStateInPandas(OpenSymbols(), RESOLVED, "Update", "None")
+    writer = resolved.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)  # keyed state of this kind needs it; a query keeps the setting it starts with
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def current_log(lake: Lakehouse, requests: DataFrame, load_time: datetime | str) -> DataFrame:
-    """The newest recorded outcome of every valid requested symbol; symbols
-    with no landed attempt are reported unsuccessful."""
+    """The final or else newest recorded outcome of every valid requested symbol;
+    symbols with no landed attempt are reported unsuccessful."""
     recorded = lake.read(OUTCOMES, OUTCOME_SCHEMA)
-    newest = recorded.withColumn(
-        "_n", F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc()))
-    ).where("_n = 1").select(*OUTCOME_COLUMNS)
+    order = Window.partitionBy(*KEY).orderBy(F.desc("final"), F.desc("batch_id"))
+    newest = recorded.withColumn("_n", F.row_number().over(order)).where("_n = 1").select(*OUTCOME_COLUMNS)
     valid = valid_symbols(requests)
     missing = outcome_rows(
         valid.join(newest.select(*KEY), KEY, "left_anti"),
