@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tickline.llm.benchmark_leaks import find_benchmark_leaks
 from tickline.llm.pieces import decode_pieces, sample_pieces
-from tickline.llm.pseudonyms import PERSONAL, luhn_sum, pseudonymize
+from tickline.llm.pseudonyms import PERSONAL, SOCIAL, luhn_sum, pseudonymize
 from tickline.llm.quality_classifier import score_quality, train_quality_scorer
 from tickline.llm.quality_rules import RULES, TextSlice, apply_quality_rules, fails_base, order_rules, passes
 from tickline.llm.token_counts import count_tokens
@@ -103,11 +103,29 @@ def test_a_number_ends_before_the_next_one(spark):
     assert new["12 4111111111111111"] == "12 " + new["4111111111111111"]
 
 
+def test_cards_are_found_whatever_stands_around_them(spark):
+    """All numbers are made up for the test."""
+    card = "4111 1111 1111 1111"
+    texts = [f"2024 {card}", f"7 {card} 12", f"12 345 {card}", f"{card} {card}", f"1 2 3 {card.replace(' ', '-')}", f"no {card.replace(' ', '')}."]
+    for row in pseudonymize(table(spark, texts), "key").collect():
+        assert "1111 1111" not in row["text"] and "1111-1111" not in row["text"] and "11111111" not in row["text"], row
+    plain = "1 22 333 4444 " * 20_000 + "5"
+    assert pseudonymize(table(spark, ["3 4 " * 30_000, "7" * 50_000]), "key").where("n_pseudonyms > 100000").count() == 0
+    assert len(pseudonymize(table(spark, [plain]), "key").first()["text"]) == len(plain)
+
+
+def test_social_security_numbers_stay_valid(spark):
+    rows = spark.range(1, 3000).selectExpr("id", """concat_ws('-', lpad(1 + id * 7 % 665, 3, '0'), lpad(1 + id % 99, 2, '0'),
+        lpad(id, 4, '0')) AS text""")
+    changed = pseudonymize(rows, "key")
+    assert changed.where(changed["text"].rlike(f"^{SOCIAL}$")).select("text").distinct().count() == 2999
+
+
 def test_a_card_of_19_digits_is_found_in_groups(spark):
     """The number is made up for the test."""
     texts = ["6212 3456 7890 1234 56" + str(n) for n in range(10)]
-    changed = pseudonymize(table(spark, texts), "key").where("n_pseudonyms = 1")
-    assert changed.select("text").distinct().count() == 1  # one last digit fits
+    changed = pseudonymize(table(spark, texts), "key").where("not startswith(text, '6212')")
+    assert changed.select("text").distinct().count() == 1  # one last digit fits the whole number
 
 
 def test_dates_are_permuted_without_collisions(spark):
@@ -183,14 +201,26 @@ def test_teasers_in_side_matter_are_no_article():
     assert main_text(page, site_marks(page_wrapper(page))) == "One"
 
 
-def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
-    page = "<div class=box>Our offer</div><div class=box><p>{}</p><p>Written by us</p><p>{}</p></div><div class=box>All rights</div>"
-    rows = [(n, f"http://a.example/{n}", page.format(f"First {n}", f"Second {n}")) for n in range(4)]
-    rows += [(n, f"http://b.example/x?n={n}", page.format("Same", "page")) for n in (4, 5)]
-    rows += [(6, "http://c.example/", page.format("Only", "one"))]
-    found = {r["page_id"]: r["text"] for r in extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert {n: found[n] for n in range(4)} == {n: f"First {n}\nSecond {n}" for n in range(4)}
-    assert found[4] == found[5] == "Our offer\nSame\nWritten by us\npage\nAll rights" and "Only" in found[6]
+def test_repeated_text_is_left_out_only_around_the_article(spark):
+    """Elements have neutral names; headings and bylines that all pages share stay."""
+    page = ("<div class=box>Our offer</div><div class=box><h2>Introduction</h2><p>{}</p><p>Written by us</p><p>{}</p><h2>References</h2>"
+            "</div><div class=box>All rights</div>")
+    rows = [(n, f"http://a.example/{n}", page.format(f"First {n}", f"Second {n}")) for n in range(3)]
+    rows += [(n, f"http://two.example/{n}", page.format(f"First {n}", f"Second {n}")) for n in (3, 4)]
+    rows += [(5, "http://one.example/", page.format("Only", "one")), (6, None, None)]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    found = {r["page_id"]: r["text"] for r in extract_page_text(pages).collect()}
+    article = "Introduction\nFirst {0}\nWritten by us\nSecond {0}\nReferences"
+    assert {n: found[n] for n in range(5)} == {n: article.format(n) for n in range(5)}
+    assert found[5] == "Our offer\nIntroduction\nOnly\nWritten by us\none\nReferences\nAll rights" and found[6] == ""
+    assert extract_page_text(pages.limit(0)).count() == 0
+
+
+def test_articles_keep_what_all_pages_of_their_host_share(spark):
+    rows = [(n, f"http://a.example/{n}", f"<nav>Home</nav><article><h2>Introduction</h2><p>Text {n}</p><h2>References</h2></article>")
+            for n in range(3)]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {f"Introduction\nText {n}\nReferences" for n in range(3)}
 
 
 def test_alignment_makes_optional_and_repeated_groups():

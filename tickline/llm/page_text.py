@@ -5,15 +5,18 @@ The folded tags of all pages of a host are aligned to one wrapper
 many pages brings only its few different layouts together, and these are merged in
 two steps.  The wrapper shows which element holds the article and which repeated
 groups are menus.  Texts are no part of the foldings: they are counted by host and
-element, and one that most pages of a host repeat belongs to the wrapper.  Then every
-page is read whole with the marks of its host."""
+element.  Where no element is known to hold the article, the texts that most pages of
+a host repeat show what lies outside of it.  Then every page is read whole with the
+marks of its host."""
 
 from __future__ import annotations
 
 import html as references
 import json
+from collections import Counter
 from collections.abc import Collection
 from hashlib import blake2b
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -98,21 +101,24 @@ def site_marks(wrapper: list) -> dict[str, list[str]]:
     return {"main": [] if anywhere else next(x for x in found if x), "side": side}
 
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block of text; white space within a block is one space."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, tuple[int, ...]]]:
+    """(path, text, numbers) of each block of text; white space within a block is one
+    space.  The numbers tell elements of the same path apart."""
+    blocks: list[tuple[tuple[str, ...], str, tuple[int, ...]]] = []
     parts: list[str] = []
     at: tuple[str, ...] = ()
+    opened: Counter[tuple[str, ...]] = Counter()
 
     def close() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((at, text))
+            blocks.append((at, text, tuple(opened[at[:n]] for n in range(1, len(at) + 1))))
         parts.clear()
 
     for what, path, text in page_parts(page):
         if what in ("open", "break"):
             close()
+            opened[path] += what == "open"
         else:
             at = path
             parts.append(references.unescape(text))
@@ -126,10 +132,10 @@ def block_key(path: tuple[str, ...], text: str) -> int:
 
 
 def main_text(page: str, marks: dict[str, list[str]], repeated: Collection[int] = ()) -> str:
-    """The blocks of the article, one to a line, without those whose key is in
-    ``repeated``.  A page without the article element of its site gives all that
-    isn't side matter.  Where under a tenth of the text would be left, the pages are
-    copies of each other and tell nothing about their site: all of it stays."""
+    """The blocks of the article, one to a line.  A page without the article element
+    of its site gives the smallest element around all texts of its own, those whose
+    key isn't in ``repeated``; what the site repeats outside of it is left out.
+    Within the article nothing is, however many pages have it."""
     main, side = set(marks["main"]), set(marks["side"])
     state: dict[tuple[str, ...], tuple[bool, bool]] = {(): (False, False)}
 
@@ -140,18 +146,20 @@ def main_text(page: str, marks: dict[str, list[str]], repeated: Collection[int]
             state[path] = (inside or own in main, dropped or own in side)
         return state[path]
 
-    blocks = [(path, text) for path, text in page_blocks(page) if not look(path)[1]]
-    blocks = [(path, text) for path, text in blocks if look(path)[0]] or blocks
-    own = [text for path, text in blocks if not repeated or block_key(path, text) not in repeated]
-    whole = [text for _, text in blocks]
-    return "\n".join(own if 10 * sum(map(len, own)) >= sum(map(len, whole)) else whole)
+    blocks = [b for b in page_blocks(page) if not look(b[0])[1]]
+    article = [text for path, text, _ in blocks if look(path)[0]]
+    if article:
+        return "\n".join(article)
+    own = [tuple(zip(path, numbers))[:-1] for path, text, numbers in blocks if block_key(path, text) not in repeated]
+    around = tuple(commonprefix(own))
+    return "\n".join(text for path, text, numbers in blocks if tuple(zip(path, numbers))[:len(around)] == around)
 
 
 def _repeated_texts(hosted: DataFrame, html: str, url: str) -> DataFrame:
     """(_host, _repeated): the keys of texts that more than half of the pages of a
     host have in the same element, on several addresses."""
     def compute(texts: pa.Array, _: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([list({block_key(*b) for b in page_blocks(t)}) for t in texts.to_pylist()], pa.list_(pa.int64()))]
+        return [pa.array([list({block_key(path, text) for path, text, _ in page_blocks(t)}) for t in texts.to_pylist()], pa.list_(pa.int64()))]
 
     site = F.xxhash64("_host").alias("_site")
     # addresses that differ in scheme, query or ending mostly show one page

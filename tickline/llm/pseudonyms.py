@@ -32,13 +32,10 @@ DATE = (r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[
         r"(?![\w/-]|\.[0-9])")
 ADDRESS = (r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
            r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![\w]|\.[0-9])")
-# In one piece or in the groups printed on cards.  A short number after four groups of four may
-# belong to a card of up to 19 digits or be another number; the check digit tells.
-_PRINTED = (r"(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4}(?:[ -][0-9]{1,3}(?![\w/-]|\.[0-9]))?"
-            r"|(?:[0-9]{4}[ -]){3}(?:[0-9]|[0-9]{5,7})|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}[ -][0-9]{5}[ -][0-9]{6}"
-            r"|[0-9]{6}[ -][0-9]{13}|[0-9]{8}[ -][0-9]{5,11})(?![\w-])")
-# Any other groups, unless a printed card follows the first ones.
-CARD = (rf"(?=[0-9])(?<![\w.+-])(?:{_PRINTED}|(?!(?:[0-9]{{1,12}}[ -]){{1,4}}{_PRINTED})[0-9](?:[ -]?[0-9]){{12,18}}(?![\w-]))")
+# Groups of digits in which a card may begin with any group.  Other values end them.
+_OTHER_VALUE = rf"{SOCIAL}|{DATE}|{ADDRESS}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}(?![\w-])"
+CARD = rf"(?<![\w.+-])[0-9](?:(?:[ -](?!{_OTHER_VALUE}))?[0-9]){{12,}}+(?![\w]|-[0-9A-Za-z_])"
+CARD_DIGITS = (13, 19)
 PERSONAL = "|".join((EMAIL, PHONE, SOCIAL, DATE, ADDRESS, CARD))
 # Every match of PERSONAL has one of these; most texts have none and skip the search.
 HINT = r"@|[0-9][0-9.][0-9./-]|\.[0-9]\.[0-9]|[0-9] [0-9]|[0-9]-[0-9]"
@@ -116,20 +113,50 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(code, _named(permute_digits(_only_digits(rest), key, "phone"), lambda d: _fill(rest, d)))
 
 
-def _card(value: Column, key: str) -> Column:
-    """Valid card numbers only; the check digit is made to fit.  What follows a valid number of 16 digits stays."""
-    first = F.regexp_extract(value, "^(?:[0-9]{4}[ -]){3}[0-9]{4}(?=[ -])", 0)
-    alone = (first != "") & (luhn_sum(_only_digits(first)) % 10 == 0)
-    return _named(F.when(alone, first).otherwise(value), lambda number: F.concat(
-        _card_number(number, key), F.substr(value, F.length(number) + 1)))
+def _cards(value: Column, key: str) -> Column:
+    """Every card number among groups of digits: from the first group on, the shortest
+    row of groups with a right check digit is replaced by another card number."""
+    low, high = CARD_DIGITS
+
+    def replace_all(groups: Column) -> Column:
+        def text(start: Column, count: Column) -> Column:
+            return F.array_join(F.slice(groups, start, count), "")
+
+        def is_card(start: Column, count: Column) -> Column:
+            digits = _only_digits(text(start, count))
+            return F.when(F.length(digits).between(low, high), luhn_sum(digits) % 10 == 0).otherwise(False)
+
+        def look(state: Column, at: Column) -> Column:
+            counts = F.filter(F.sequence(F.lit(1), F.least(F.lit(high), F.size(groups) - at + 1)), lambda n: is_card(at, n))
+            return F.when(at < state["next"], state).otherwise(_named(F.get(counts, F.lit(0)), lambda n: F.when(n.isNull(), state).otherwise(
+                F.struct(F.concat(state["done"], text(state["next"], at - state["next"]), _card_number(text(at, n), key)).alias("done"),
+                         (at + n).alias("next")))))
+
+        start = F.struct(F.lit("").alias("done"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, look,
+                           lambda state: F.concat(state["done"], text(state["next"], F.size(groups))))
+
+    return _named(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), replace_all)
 
 
 def _card_number(value: Column, key: str) -> Column:
+    """Another card number; its check digit is made to fit."""
     digits = _only_digits(value)
+
     def checked(body: Column) -> Column:
         return F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string"))
+
     moved = _named(permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card"), checked)
-    return F.when(luhn_sum(digits) % 10 == 0, _named(moved, lambda d: _fill(value, d))).otherwise(value)
+    return _named(moved, lambda d: _fill(value, d))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Area numbers run from 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = (F.substring(value, start, size).cast("int") for start, size in ((1, 3), (5, 2), (8, 4)))
+    moved = feistel(area - 1 - (area > 666).cast("int"), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999), key, "social")
+    return _named(moved, lambda m: F.concat_ws(
+        "-", F.lpad((m["a"] + 1 + (m["a"] >= 665).cast("int")).cast("string"), 3, "0"),
+        F.lpad((F.floor(m["b"] / 9999) + 1).cast("string"), 2, "0"), F.lpad((m["b"] % 9999 + 1).cast("string"), 4, "0")))
 
 
 def _date(value: Column, key: str) -> Column:
@@ -167,9 +194,9 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), _email(value, key))
             .when(is_a(ADDRESS), _address(value, key))
             .when(is_a(DATE), _date(value, key))
-            .when(is_a(SOCIAL), _named(permute_digits(_only_digits(value), key, "social"), lambda d: _fill(value, d)))
+            .when(is_a(SOCIAL), _social(value, key))
             .when(is_a(PHONE), _phone(value, key))
-            .otherwise(_card(value, key)))
+            .otherwise(_cards(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _passing_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret of the pseudonyms: the variable PSEUDONYM_KEY, or a key for trials."""
-    return os.environ.get(PSEUDONYM_KEY_VARIABLE, "trial-key")
+    """The secret of the pseudonyms: the variable PSEUDONYM_KEY.  Without it a random
+    key is drawn, so that equal values stay linked within this session only."""
+    return os.environ.get(PSEUDONYM_KEY_VARIABLE) or _passing_key()
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
