@@ -7,9 +7,9 @@ import pytest
 
 from tests.conftest import assert_close_rows, assert_same_rows, data_dir
 from tickline.operators import (
-    coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
+    coverage, history, hourly, latest, market, monitoring, quality, quota, requests, responses, staging, summary, watched,
 )
-from tickline.plans import ingest, jobs, replay
+from tickline.plans import compaction, ingest, jobs, replay
 
 CASES = {
     "stg_intraday": (jobs.stg_intraday, staging.STG_INTRADAY_SQL),
@@ -48,6 +48,10 @@ CASES = {
     "market_snapshot": (jobs.market_snapshot, market.MARKET_SNAPSHOT_SQL),
     "quota_waits": (jobs.quota_waits, quota.QUOTA_WAITS_SQL),
     "load_outages": (jobs.load_outages, monitoring.LOAD_OUTAGES_SQL),
+    "bar_history": (jobs.bar_history, history.BAR_HISTORY_SQL),
+    "watchlist_coverage": (jobs.watchlist_coverage, watched.WATCHLIST_COVERAGE_SQL),
+    "compact_bronze": (jobs.compact_bronze, compaction.COMPACT_BRONZE_SQL),
+    "stream_monitoring": (jobs.stream_monitoring, hourly.HOURLY_FIGURES_SQL),
     "scheduled_tick": (jobs.scheduled_tick, ingest.SCHEDULED_TICK_SQL),
     "rebuild_from_archive": (jobs.rebuild_from_archive, replay.REBUILD_FROM_ARCHIVE_SQL),
     "replay_schedule": (jobs.replay_schedule, replay.REPLAY_SCHEDULE_SQL),
@@ -67,3 +71,9 @@ def test_coin_periods_match_reference_sql(spark, folder):
     path = data_dir(folder)
     assert_close_rows(jobs.crypto_daily_summary(spark, path), market.CRYPTO_DAILY_SUMMARY_SQL, path,
                       ["symbol", "period", "period_end"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sectors_match_reference_sql(spark, folder):
+    path = data_dir(folder)
+    assert_close_rows(jobs.sector_performance(spark, path), history.SECTOR_PERFORMANCE_SQL, path, ["sector", "trade_date"])

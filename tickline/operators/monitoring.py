@@ -151,13 +151,17 @@ def data_freshness(log: DataFrame, as_of: datetime | str | None = None) -> DataF
     per_symbol = log.where(F.col("ingested_at") <= at).groupBy("symbol").agg(
         F.max(F.when(is_loaded(), F.col("ingested_at"))).alias("last_loaded_at")
     )
-    age = seconds_between(at, F.col("last_loaded_at"))
+    return freshness_bands(per_symbol, at)
+
+
+def freshness_bands(per_symbol: DataFrame, at: Column) -> DataFrame:
+    """``per_symbol`` with the age of ``last_loaded_at`` in seconds and its band."""
     band = (
         F.when(F.col("age_seconds") < GREEN_BELOW_SECONDS, "green")
         .when(F.col("age_seconds") < YELLOW_BELOW_SECONDS, "yellow")
         .otherwise("red")
     )
-    return per_symbol.withColumn("age_seconds", age).withColumn("band", band)
+    return per_symbol.withColumn("age_seconds", seconds_between(at, F.col("last_loaded_at"))).withColumn("band", band)
 
 
 def _last_day(log: DataFrame, as_of, hours: int) -> DataFrame:
@@ -174,6 +178,11 @@ def _rates(grouped) -> DataFrame:
         F.count_if(F.col("success")).alias("succeeded"),
         F.count_if(~F.col("success")).alias("failed"),
     )
+    return success_share(counted)
+
+
+def success_share(counted: DataFrame) -> DataFrame:
+    """``counted`` with ``success_rate``, null where nothing was requested."""
     return counted.withColumn(
         "success_rate",
         F.when(F.col("total") > 0, F.col("succeeded").cast("double") / F.col("total")),

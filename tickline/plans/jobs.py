@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import (
-    coverage, latest, market, monitoring, quality, quota, requests, responses, staging, summary,
+    coverage, history, latest, market, monitoring, quality, quota, requests, responses, staging, summary, watched,
 )
-from tickline.plans import bronze, ingest, models, polling, replay
+from tickline.plans import bronze, compaction, ingest, models, polling, replay
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import configure, new_run_dir
 from tickline.sources.tables import read_table, stream_table, table_path
 from tickline.streaming import bars as stream_bar_jobs
 from tickline.streaming import ingest as stream_ingest_jobs
+from tickline.streaming import monitoring as stream_monitoring_jobs
 
 
 def _t(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
@@ -131,6 +132,22 @@ def market_snapshot(spark, folder):
     return market.market_snapshot(_t(spark, folder, "raw_overview"), _t(spark, folder, "raw_intraday"))
 
 
+def bar_history(spark, folder):
+    """Every version of every bar with the time in which it was the newest known."""
+    return history.bar_history(_t(spark, folder, "raw_intraday"))
+
+
+def sector_performance(spark, folder):
+    """Risers, fallers and the weighted change of every sector and trading day."""
+    return history.sector_performance(_t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_overview"))
+
+
+def watchlist_coverage(spark, folder):
+    """Watched symbols compared with stored documents, whatever the spelling."""
+    return watched.watchlist_coverage(_t(spark, folder, "watchlist"), _t(spark, folder, "raw_intraday"),
+                                      _t(spark, folder, "raw_crypto_daily"), _t(spark, folder, "raw_overview"))
+
+
 # --- quality ---------------------------------------------------------------
 
 def quality_not_null(spark, folder):
@@ -400,3 +417,17 @@ def stream_ingest(spark, folder):
                                              load_time, f"{lake.root}/_stream_checkpoint", available_now=True)
     query.awaitTermination()
     return stream_ingest_jobs.current_log(lake, requests_df, load_time)
+
+
+def stream_monitoring(spark, folder):
+    """Run the monitoring stream over the stored log and return the hourly figures."""
+    lake = _lake(spark, folder, "stream_monitoring")
+    stream_monitoring_jobs.stream_monitoring(lake, stream_table(spark, folder, "ingest_log"), f"{lake.root}/_stream_checkpoint",
+                                             available_now=True).awaitTermination()
+    return stream_monitoring_jobs.read_figures(lake)
+
+
+def compact_bronze(spark, folder):
+    """Write compacted copies of the raw price tables and report the use of every stored document."""
+    lake = _lake(spark, folder, "compact_bronze")
+    return compaction.compact_bronze(lake, _t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_crypto_daily"))
