@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import (
-    coverage, history, latest, market, monitoring, quality, quota, requests, responses, staging, summary, watched,
+    correlation, coverage, history, latest, market, monitoring, quality, quota, requests, responses, staging, summary, watched,
 )
 from tickline.plans import bronze, compaction, ingest, models, polling, replay
 from tickline.plans.lakehouse import Lakehouse
@@ -142,6 +142,11 @@ def sector_performance(spark, folder):
     return history.sector_performance(_t(spark, folder, "raw_intraday"), _t(spark, folder, "raw_overview"))
 
 
+def correlate_symbols(spark, folder):
+    """The correlation of the minute-by-minute changes of every two symbols."""
+    return correlation.correlate_symbols(_t(spark, folder, "raw_intraday"))
+
+
 def watchlist_coverage(spark, folder):
     """Watched symbols compared with stored documents, whatever the spelling."""
     return watched.watchlist_coverage(_t(spark, folder, "watchlist"), _t(spark, folder, "raw_intraday"),
