@@ -18,6 +18,10 @@ with exponential backoff, as :func:`tickline.sources.live.fetch_live` does.  Eve
 attempt is one row in the archived-response layout, so the result feeds
 ``resolve_attempts`` and the bronze append unchanged.
 
+A batch makes only the calls that its query asks for: conditions on what is known
+before a call (symbol, feed, interval, position) are applied to the list of calls, so
+the others cost neither time nor quota.
+
 A stream makes no calls for ticks that passed while it was stopped or busy: the
 newest one is polled, the others are skipped.  Each answer is written to the
 journal before the next call.  A task or a stream that is started again reads its
@@ -30,13 +34,15 @@ from __future__ import annotations
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, In, InputPartition, IsNotNull, IsNull,
+)
 from pyspark.sql.types import StructType, TimestampType
 
 from tickline import schemas
@@ -44,6 +50,8 @@ from tickline.operators.requests import CRYPTO_MARKET, DEFAULT_INTERVAL, FUNCTIO
 from tickline.sources import live
 
 DEFAULT_EVERY_SECONDS = 300
+# Columns whose values are known before a call is made.
+CALL_COLUMNS = ("request_id", "position", "symbol", "data_type", "interval")
 _TIMES = [f.name for f in schemas.FETCH_RESPONSES if isinstance(f.dataType, TimestampType)]
 
 
@@ -82,13 +90,41 @@ class Calls:
         self.transport = live.HttpTransport(options["base_url"], options["apikey"])
 
 
+def meets(call: dict, condition: Filter) -> bool | None:
+    """Whether the rows of a call meet a condition; None if only its answer can tell."""
+    column = ".".join(getattr(condition, "attribute", ()))
+    if column not in CALL_COLUMNS:
+        return None
+    value = call.get(column)
+    match condition:
+        case EqualTo():
+            return value is not None and value == condition.value
+        case In():
+            return value is not None and value in condition.value
+        case IsNotNull():
+            return value is not None
+        case IsNull():
+            return value is None
+    return None
+
+
 class QuoteServiceReader(DataSourceReader):
     def __init__(self, options: dict):
         self.calls = Calls(options)
-        self.request_id = int(options.get("request_id", 0))
+        request_id = int(options.get("request_id", 0))
+        self.wanted = [{"request_id": request_id, "position": n, **r} for n, r in enumerate(self.calls.requests)]
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Drops the calls that the query would discard; returns the conditions on answers."""
+        for condition in filters:
+            verdicts = [meets(call, condition) for call in self.wanted]
+            if None in verdicts:
+                yield condition
+            else:
+                self.wanted = [call for call, met in zip(self.wanted, verdicts) if met]
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition([{"request_id": self.request_id, "position": n, **r} for n, r in enumerate(self.calls.requests)])]
+        return [InputPartition(self.wanted)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         calls = self.calls
@@ -172,6 +208,7 @@ class QuoteServicePoller(DataSourceStreamReader):
 
 def register(spark: SparkSession) -> None:
     """Make the format ``quote_service`` available to ``spark.read`` and ``spark.readStream``."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(QuoteServiceDataSource)
 
 
