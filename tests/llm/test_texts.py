@@ -15,7 +15,7 @@ from tickline.llm.benchmark_leaks import find_benchmark_leaks
 from tickline.llm.pieces import decode_pieces, sample_pieces
 from tickline.llm.pseudonyms import PERSONAL, SOCIAL, luhn_sum, pseudonymize
 from tickline.llm.quality_classifier import score_quality, train_quality_scorer
-from tickline.llm.quality_rules import RULES, TextSlice, apply_quality_rules, fails_base, order_rules, passes
+from tickline.llm.quality_rules import RULES, TextSlice, apply_quality_rules, fails_base, order_rules, passes, try_rules
 from tickline.llm.token_counts import count_tokens
 from tickline.llm.wrappers import align, page_wrapper
 from tickline.llm.page_text import extract_page_text, main_text, site_marks
@@ -150,10 +150,59 @@ def test_rule_counts_equal_a_plain_version():
 def test_the_order_of_rules_does_not_change_the_verdict():
     texts = pa.array(["GO NOW " * 30, "## || ** " * 30, "plain words of a text that says a little " * 2, "9 8 7 6 5 " * 20])
     alive = ~fails_base(TextSlice(texts))
-    verdicts = {tuple(passes(TextSlice(texts), rules, alive)) for rules in (RULES, RULES[::-1], order_rules(RULES, texts))}
+    by_gain = order_rules(RULES, [try_rules(texts, RULES)] * 2)
+    assert sorted(r.name for r in by_gain) == sorted(r.name for r in RULES)
+    verdicts = {tuple(passes(TextSlice(texts), rules, alive)) for rules in (RULES, RULES[::-1], by_gain)}
     assert len(verdicts) == 1
 
 
+def test_rules_that_reject_more_in_less_time_come_first():
+    order = order_rules(RULES[:4], [[(2.0, 4), (1.0, 3), (3.0, 0), (1.0, 0)], [(2.0, 4), (1.0, 3), (3.0, 0), (1.0, 0)]])
+    assert order == (RULES[1], RULES[0], RULES[3], RULES[2])
+    assert order_rules(RULES, []) == RULES
+
+
+def test_counts_of_some_texts_are_those_of_the_texts_alone():
+    texts = pa.array([t or "" for t in ODD] + ["same same again again " * 9, "a\na\nb\n" * 5])
+    rows = np.array([1, 4, 7, 12, len(texts) - 2, len(texts) - 1])
+    whole, alone = TextSlice(texts), TextSlice(texts.take(pa.array(rows)))
+    names = ["n_words", "word_chars", "n_dup_lines", "n_repeat_words", "n_echoes"]
+    for taken in ([], names[:1], names[:4], names):
+        for name in taken:
+            getattr(whole, name)
+        part = whole.of(rows).of(np.array([0, 2, 3, 4, 5]))
+        for name in names:
+            assert getattr(part, name).tolist() == getattr(alone, name)[[0, 2, 3, 4, 5]].tolist(), (taken, name)
+
+
+def test_quality_verdicts_equal_a_plain_version(spark):
+    """Every rule as a sentence about words and characters, on texts near and beyond each limit."""
+    draw = np.random.default_rng(8)
+    def made(alphabet, n):
+        return " ".join("".join(draw.choice(list(alphabet), draw.integers(1, 9))) for _ in range(n))
+    texts = [t or "" for t in ODD] + [made(a, n) for a in ("abcdefghij", "abcDEFGH", "abcd1234", "ab#*$%&|<>cdefgh", "é漢abcd", "a")
+                                      for n in (19, 20, 60, 200) for _ in range(3)]
+    texts += ["\n".join(made("abc", 1) for _ in range(90)), "x" * 400 + " y" * 30, "one two " * 40]
+
+    def verdict(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {i + k for i in range(len(words) - 7) if windows[tuple(words[i:i + 8])] > 1 for k in range(8)}
+        failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+        symbols, chars = len(re.findall(r"[#*$%&|<>]", text)), sum(map(len, words))
+        capitals, letters = len(re.findall("[A-Z]", text)), len(re.findall("[A-Za-z]", text))
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        rejected = failed or (
+            symbols / len(words) > 0.3 or capitals / max(letters, 1) > 0.5 or len(re.findall("[0-9]", text)) / chars > 0.3
+            or not 2 <= chars / len(words) <= 15 or sum(a == b for a, b in zip(words, words[1:])) / len(words) > 0.2
+            or (len(lines) - len(set(lines))) / (text.count("\n") + 1) > 0.6)
+        return symbols, failed, not rejected
+
+    found = {r["doc_id"]: (r["n_symbols"], r["base_failed"], r["kept"]) for r in apply_quality_rules(table(spark, texts)).collect()}
+    expected = {n: verdict(text) for n, text in enumerate(texts)}
+    assert found == expected and len(set(expected.values())) > 4
+
+
 def test_classifier_tells_held_out_junk(spark):
     draw = np.random.default_rng(5)
     def text(good):
