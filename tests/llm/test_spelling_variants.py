@@ -56,3 +56,10 @@ def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("once upon",)], "text string")
     for rows in (docs, docs.limit(0)):
         assert group_spelling_variants(split_words(rows)).count() == 0
+
+
+def test_short_runs_are_left_out_whole(spark):
+    text = "Seven77letters lettersÿ-o'clock übergangs×weise " + "x" * 5000 + " abcdefg"
+    docs = spark.createDataFrame([(text,), (None,), ("",)], "text string")
+    runs = [r["word"] for r in split_words(docs).collect()]
+    assert "clock" in runs and [w for w in runs if len(w) >= 7] == [r["word"] for r in split_words(docs, min_letters=7).collect()]

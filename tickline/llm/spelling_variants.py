@@ -27,16 +27,16 @@ from pyspark.sql import functions as F
 from tickline.llm.storage import stored
 from tickline.llm.words import RollingHash, mix
 
-LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
+LETTER = "[A-Za-z\\u00C0-\\u00FF]"
 TRIE_LETTERS = 32
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CODES = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def split_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a row for each letter run of its text, as ``word``, in place of the
-    text; A-Z are in lower case.  A null text has none."""
-    runs = F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(LETTERS), F.lit(0))
+def split_words(docs: DataFrame, text: str = "text", min_letters: int = 1) -> DataFrame:
+    """``docs`` with a row for each run of at least ``min_letters`` letters in its text, as
+    ``word``, in place of the text; A-Z are in lower case.  A null text has none."""
+    runs = F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(f"{LETTER}{{{min_letters},}}"), F.lit(0))
     return docs.select(*[c for c in docs.columns if c not in (text, "word")], F.explode(runs).alias("word"))
 
 
@@ -97,7 +97,7 @@ def _neighbours_by_hash(words: DataFrame) -> DataFrame:
     def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for word, key in zip(batch.column("word").to_pylist(), batch.column("key").to_pylist()):
-                letters = np.frombuffer(word.encode("latin-1"), dtype=np.uint8)  # LETTERS has no others
+                letters = np.frombuffer(word.encode("latin-1"), dtype=np.uint8)  # LETTER has no others
                 hashes, at = RollingHash(letters, _CODES), np.arange(len(letters) + 1)
                 before, behind = mix(hashes.of(np.zeros_like(at), at)), hashes.of(at, len(letters) - at)
                 both = np.concatenate((before + behind, before[:-1] + behind[1:]))
@@ -135,7 +135,8 @@ def _last_forms(forms: DataFrame) -> DataFrame:
 
 def group_spelling_variants(words: DataFrame, min_letters: int = 7, min_count: int = 2, dominance: int = 10) -> DataFrame:
     """The words of a corpus, given as one row for each occurrence (see
-    :func:`split_words`), with the words they are variants of.
+    :func:`split_words`, which may leave out runs shorter than ``min_letters``), with
+    the words they are variants of.
 
     One row for each word of :func:`count_words`: ``form``, its most frequent
     neighbour (the smallest of equals), if that is at least ``dominance`` times as
