@@ -11,7 +11,7 @@ from tickline.llm.components import connected_groups
 from tickline.llm.near_duplicates import BAND_ROWS, band_count, drop_near_duplicates, group_near_duplicates
 from tickline.llm.repeated_passages import remove_repeated_passages
 from tickline.llm.shingles import signatures
-from tickline.llm.url_filters import filter_urls
+from tickline.llm.url_filters import filter_urls, url_host, url_page
 from tickline.llm.words import mix
 
 
@@ -100,3 +100,15 @@ def test_captures_meet_the_list_of_their_time(spark):
                         spark.createDataFrame(changes, "list_name string, entry string, action string, changed_at timestamp"))
     assert {r["page_id"]: r["lists"] for r in found.collect()} == {
         1: [], 2: ["ads"], 3: [], 4: ["spam"], 5: [], 6: [], 7: [], 8: []}
+
+
+def test_hosts_and_pages_of_addresses(spark):
+    expected = {
+        "https://Bad.Example./a/?q#f": ("bad.example", "bad.example/a"), "bad.example:8080/x": ("bad.example", "bad.example/x"),
+        "http://joe:12@bad.example:81/x//": ("bad.example", "bad.example/x"), "//bad.example": ("bad.example", "bad.example"),
+        "joe:12@bad.example/y": ("bad.example", "bad.example/y"), " localhost:80 ": ("localhost", "localhost"),
+        "http://bad.example": ("bad.example", "bad.example"), "": (None, None), "http:///x": (None, None),
+    }
+    rows = spark.createDataFrame([(url,) for url in [*expected, None]], "url string")
+    found = {r[0]: (r[1], r[2]) for r in rows.select("url", url_host(rows.url), url_page(rows.url)).collect()}
+    assert found == expected | {None: (None, None)}

@@ -20,14 +20,15 @@ HOST_PARTS = 16
 
 
 def url_host(url: Column) -> Column:
-    """The host in lower case, without user, port or final dot; null if there is none."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """The host in lower case, without user, port or final dot; null if there is none.
+    What stands before a colon and a digit is a host with its port, not a scheme."""
+    host = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:(?![0-9]))?+(?://)?+(?:[^/?#@]*@)?+([^/?#:]+)", 1)
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
 
 def url_page(url: Column) -> Column:
     """Host and path, without query, fragment and final slashes."""
-    path = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?[^/?#]*(/[^?#]*)", 1)
+    path = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?+(?://)?+[^/?#]*(/[^?#]*)", 1)
     return F.concat(url_host(url), F.regexp_replace(path, "/+$", ""))
 
 
