@@ -1,6 +1,7 @@
 """Flattening stored quote documents into typed rows.
 
-A document is parsed once into a variant.  Its series is an object whose keys
+A document is parsed once into a variant, or read as one where the table stores it
+parsed (see :func:`parsed_document`).  Its series is an object whose keys
 are bar times; ``variant_explode`` turns it into one row per key (an array
 series gives one row per element with a null key), and the string leaves are
 typed with try-casts, so a bad value becomes null instead of failing the job.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.functions import (
     bar_time,
@@ -73,6 +75,14 @@ def series_name(interval) -> F.Column:
     return F.concat(F.lit("Time Series ("), interval, F.lit(")"))
 
 
+def parsed_document(raw: DataFrame) -> F.Column:
+    """The documents of ``raw`` as variants: its column ``document`` if that holds
+    them parsed, so that the text is neither read nor parsed, else ``raw_data`` parsed."""
+    if "document" in raw.columns and isinstance(raw.schema["document"].dataType, T.VariantType):
+        return F.col("document")
+    return json_document("raw_data")
+
+
 def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> DataFrame:
     """One row per member of each stored intraday document's own series.
 
@@ -91,7 +101,7 @@ def intraday_members(raw: DataFrame, intervals: list[str] | None = None) -> Data
         "symbol",
         F.coalesce(F.col("interval"), F.lit(DEFAULT_INTERVAL)).alias("interval"),
         "ingested_at",
-        json_document("raw_data").alias("doc"),
+        parsed_document(raw).alias("doc"),
     )
     top = docs.lateralJoin(
         spark.tvf.variant_explode(F.col("doc").outer()).select(
@@ -148,7 +158,7 @@ def crypto_bars(raw: DataFrame) -> DataFrame:
         F.col("id").alias("raw_id"),
         "symbol",
         "ingested_at",
-        F.try_variant_get(json_document("raw_data"), f'$["{CRYPTO_SERIES}"]', "variant").alias("series"),
+        F.try_variant_get(parsed_document(raw), f'$["{CRYPTO_SERIES}"]', "variant").alias("series"),
     )
     members = docs.lateralJoin(spark.tvf.variant_explode(F.col("series").outer())).where(
         F.col("key").isNotNull()
@@ -169,7 +179,7 @@ def overview_rows(raw: DataFrame) -> DataFrame:
     """Typed fundamentals of every stored copy whose document is an object with a
     non-empty text ``Symbol``."""
     configure(raw.sparkSession)
-    doc = json_document("raw_data")
+    doc = parsed_document(raw)
     docs = raw.select(
         F.col("id").alias("raw_id"),
         "ingested_at",

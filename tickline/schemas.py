@@ -75,6 +75,7 @@ WATCHLIST = T.StructType([
 
 # Bronze rows written by this library carry their request identity, so that
 # reloading a batch can be recognised, and are partitioned by ingest_date.
+# ``document`` is raw_data as parsed at load (null where it is not JSON).
 BRONZE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("symbol", T.StringType()),
@@ -83,6 +84,7 @@ BRONZE = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
     T.StructField("request_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
+    T.StructField("document", T.VariantType()),
     T.StructField("ingest_date", T.DateType()),
 ])
 
