@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tickline.operators.latest import latest_bars
 from tickline.operators.responses import resolve_attempts
+from tickline.operators.staging import BAR_COLUMNS, quarantine_bad_bars, stage_crypto_daily, stage_intraday, stage_overview
 from tickline.operators.summary import daily_summary
 from tickline.plans import bronze, ingest, models
 from tickline.plans.jobs import default_load_time
@@ -370,7 +371,7 @@ def test_bronze_ids_stay_above_reservations(spark, tmp_path, folder):
         assert r["id"] > marks[r["target_table"]]
 
 
-def test_upsert_rewrites_only_touched_dates(spark, tmp_path, folder):
+def test_upsert_adds_bars_and_rewrites_summaries_of_touched_dates(spark, tmp_path, folder):
     raw = read_table(spark, folder, "raw_intraday")
     lake = Lakehouse(spark, str(tmp_path / "lake"))
     models.initial_build(lake, raw)
@@ -381,16 +382,65 @@ def test_upsert_rewrites_only_touched_dates(spark, tmp_path, folder):
         root = tmp_path / "lake" / "transformed" / table
         return {p.parent.name + "/" + p.name: p.stat().st_mtime_ns for p in root.glob("trade_date=*/*.parquet")}
 
-    before = {t: files(t) for t in ("intraday_bars", "fct_market_summary")}
+    bars, summaries = files("bar_versions"), files("fct_market_summary")
     touched = {f"trade_date={d}" for d in models.upsert(lake, late)}
-    assert touched
-    for table, old in before.items():
-        new = files(table)
-        kept = {k: v for k, v in old.items() if k.split("/")[0] not in touched}
-        assert kept and all(new.get(k) == v for k, v in kept.items())
+    kept = {k: v for k, v in summaries.items() if k.split("/")[0] not in touched}
+    assert touched and kept and kept.items() <= files("fct_market_summary").items()
+    after = files("bar_versions")
+    assert bars.items() <= after.items()
+    added = [str(tmp_path / "lake" / "transformed" / "bar_versions" / name) for name in after.keys() - bars.keys()]
+    assert {name.split("/")[0] for name in after.keys() - bars.keys()} == touched
+    assert bag(spark.read.parquet(*added).select(*BAR_COLUMNS)) == bag(latest_bars(late))
     assert bag(models.read_summary(lake)) == bag(daily_summary(raw))
 
 
+def test_compacting_keeps_the_newest_versions(spark, tmp_path, folder):
+    forget_layers(spark)
+    raw = read_table(spark, folder, "raw_intraday")
+    lo, hi = raw.select(F.min("ingested_at"), F.max("ingested_at")).first()
+    late = raw.where(F.col("ingested_at") >= F.lit(lo + (hi - lo) / 2))
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    assert models.compact_bars(lake) == []
+    lake.create_layers()
+    models.initial_build(lake, raw)
+    touched = models.upsert(lake, late)
+    bars = bag(latest_bars(raw))
+    assert models.compact_bars(lake) == []
+    assert lake.read("bar_versions").count() > sum(bars.values()) == spark.table("transformed.intraday_bars").count()
+    assert set(touched) <= set(models.compact_bars(lake, small_files=1))
+    assert lake.read("bar_versions").count() == sum(bars.values())
+    assert bag(models.read_bars(lake)) == bars == bag(spark.table("transformed.intraday_bars").select(*BAR_COLUMNS))
+
+
+def test_a_stream_compacts_its_bars(spark, tmp_path, folder, monkeypatch):
+    raw = read_table(spark, folder, "raw_intraday")
+    for part in range(4):
+        raw.where(F.col("id") % 4 == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "raw_intraday.parquet"))
+    seen = []
+    monkeypatch.setattr(stream_bars, "compact_bars", lambda lake: seen.append(models.compact_bars(lake, small_files=1)))
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    documents = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in" / "raw_intraday.parquet"))
+    stream_bars.stream_bars(lake, documents, str(tmp_path / "checkpoint"), available_now=True, compact_every=2).awaitTermination()
+    assert len(seen) == 2 and all(seen)
+    assert lake.read("bar_versions").count() == latest_bars(raw).count()
+    assert bag(models.read_bars(lake)) == bag(latest_bars(raw))
+
+
+def test_stored_documents_are_not_parsed_again(spark, tmp_path, folder):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    ingest.ingest_batch(lake, read_table(spark, folder, "ingest_requests"), read_table(spark, folder, "fetch_responses"),
+                        default_load_time(spark, folder))
+    for table, stage in (("raw_intraday", stage_intraday), ("raw_intraday", daily_summary), ("raw_intraday", quarantine_bad_bars),
+                         ("raw_crypto_daily", stage_crypto_daily), ("raw_overview", stage_overview)):
+        stored = lake.read(table)
+        staged, from_text = stage(stored), stage(stored.drop("document"))
+        parsed, text = (df._jdf.queryExecution().optimizedPlan().toString().lower() for df in (staged, from_text))
+        assert "parsejson" in text and "parsejson" not in parsed
+        assert "raw_data" not in staged._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[1]
+        assert bag(staged) == bag(from_text)
+        assert staged.count() > 0 or stage is quarantine_bad_bars
+
+
 def test_stream_ingest_resumes_after_stop(spark, tmp_path, folder):
     load_time = default_load_time(spark, folder)
     requests = read_table(spark, folder, "ingest_requests")

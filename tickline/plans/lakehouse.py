@@ -34,10 +34,19 @@ TABLES = {
     "raw_crypto_daily": (RAW, schemas.BRONZE, "ingest_date"),
     "raw_overview": (RAW, schemas.BRONZE, "ingest_date"),
     "ingest_log": (RAW, schemas.STORED_LOG, "ingest_date"),
-    "intraday_bars": (TRANSFORMED, schemas.STORED_BAR, "trade_date"),
+    "bar_versions": (TRANSFORMED, schemas.STORED_BAR, "trade_date"),
     "fct_market_summary": (TRANSFORMED, schemas.DAILY_SUMMARY, "trade_date"),
 }
 
+# The bar table as SQL users see it.  trade_date is part of the key, so that a filter on
+# it reaches the partitions.
+CURRENT_BARS_VIEW = f"""
+CREATE VIEW IF NOT EXISTS {TRANSFORMED}.intraday_bars AS
+SELECT * EXCEPT (version) FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_date, symbol, interval, ts ORDER BY ingested_at DESC, raw_id DESC) AS version
+    FROM {TRANSFORMED}.bar_versions)
+WHERE version = 1"""
+
 # Job records kept beside the layer tables: model test results,
 # failure gates of scheduled runs and the recovery queue.
 RECORDS = {
@@ -155,8 +164,8 @@ class Lakehouse:
         return rows
 
     def create_layers(self) -> DataFrame:
-        """Create both namespaces and all tables if missing (idempotent) and
-        return (namespace, table_name, location) of every table.  A catalog table
+        """Create both namespaces, all tables and the view ``intraday_bars`` if missing
+        (idempotent) and return (namespace, table_name, location) of every table.  A catalog table
         of the same name that lies elsewhere is left alone; this deployment then
         works through its paths only."""
         spark = self.spark
@@ -179,6 +188,8 @@ class Lakehouse:
                 spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             self.registered.add(table)
             created.append((namespace, table, location))
+        if "bar_versions" in self.registered:
+            spark.sql(CURRENT_BARS_VIEW)
         listing = T.StructType([T.StructField(n, T.StringType()) for n in ("namespace", "table_name", "location")])
         return literal_rows(spark, created, listing)
 

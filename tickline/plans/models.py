@@ -1,12 +1,11 @@
 """Model builds: the full refresh of the daily summary and the incremental
 merges of the bar table and the summary.
 
-The bar table holds the newest version of every (symbol, interval, ts) bar,
-partitioned by trade_date.  A merge rewrites only the trade dates that new
-rows touch: it unions the stored bars of those dates with the new versions,
-keeps the newest per key, checkpoints the result (cutting the read of the
-partitions about to be replaced) and overwrites just those partitions.
-Re-merging the same rows leaves the tables unchanged.
+The bar table keeps versions of (symbol, interval, ts) bars, partitioned by
+trade_date.  A merge only appends the new versions, so a poll writes no more than
+its own bars; readers take the newest version of each bar, and ``compact_bars``
+removes the others from time to time.  Merging the same rows again changes no bar.
+The summary is rewritten for the trade dates that new rows touch.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from tickline.operators.summary import summarize_days
 from tickline.plans.lakehouse import Lakehouse
 from tickline.session import checkpoint_root
 
+BARS = "bar_versions"
 SUMMARY_COLUMNS = ["symbol", "trade_date", "open_price", "high_price", "low_price", "close_price",
                    "total_volume", "vwap", "record_count"]
 
@@ -57,38 +57,67 @@ def read_summary(lake: Lakehouse) -> DataFrame:
     return lake.read("fct_market_summary").select(*SUMMARY_COLUMNS)
 
 
+def current_bars(lake: Lakehouse, dates: list[date] | None = None) -> DataFrame:
+    """The newest version of every stored bar with its trade_date, reading only the
+    partitions of ``dates`` if given."""
+    versions = lake.read(BARS)
+    if dates is not None:
+        versions = versions.where(F.col("trade_date").isin(dates))
+    return newest_per_key(versions, ["trade_date", "symbol", "interval", "ts"])
+
+
 def read_bars(lake: Lakehouse) -> DataFrame:
-    return lake.read("intraday_bars").select(*BAR_COLUMNS)
+    return current_bars(lake).select(*BAR_COLUMNS)
+
+
+def _few_files(bars: DataFrame) -> DataFrame:
+    """``bars`` gathered by trade_date before a write: a day goes to few tasks, and to
+    more than one only if it is large, instead of one file for each task and day."""
+    return bars.hint("rebalance", "trade_date")
 
 
 def merge_bars(lake: Lakehouse, new_raw: DataFrame) -> list[date]:
-    """Upsert the bars of newly stored documents into the bar table; an incoming
+    """Add the bars of newly stored documents to the bar table; an incoming
     version replaces a stored one only when its (ingested_at, raw_id) is
-    greater.  Returns the touched trade dates.
+    greater.  Stored files stay as they are.  Returns the touched trade dates.
 
     The touched dates are collected to the driver: one value per calendar day,
-    so their number is bounded by the span of the data, not its size.  As
-    literals they prune the bar table to exactly those partitions."""
-    checkpoint_root(lake.spark)
+    so their number is bounded by the span of the data, not its size."""
     incoming = latest_bars(new_raw).withColumn("trade_date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = sorted(r[0] for r in incoming.select("trade_date").distinct().collect())
         if not touched:
             return []
-        stored = lake.read("intraday_bars").where(F.col("trade_date").isin(touched))
-        merged = newest_per_key(stored.unionByName(incoming), ["symbol", "interval", "ts"]).checkpoint()
-        lake.overwrite_partitions(merged, "intraday_bars")
-        lake.publish("intraday_bars", touched)
+        lake.append(_few_files(incoming), BARS)
+        lake.publish(BARS, touched)
     finally:
         incoming.unpersist()
     return touched
 
 
+def compact_bars(lake: Lakehouse, small_files: int = 48, small_bytes: int = 32 * 2**20) -> list[date]:
+    """Rewrite the trade dates that hold more than ``small_files`` files below
+    ``small_bytes`` with only the newest version of each bar, and return them.
+
+    No merge may run at the same time.  The bars to keep are checkpointed before their
+    partitions are replaced."""
+    if not lake.exists(BARS):
+        return []
+    checkpoint_root(lake.spark)
+    files = lake.read(BARS).select("trade_date", "_metadata.file_name", "_metadata.file_size").distinct()
+    crowded = files.where(F.col("file_size") < small_bytes).groupBy("trade_date").count().where(F.col("count") > small_files)
+    dates = sorted(r["trade_date"] for r in crowded.collect())
+    if dates:
+        lake.overwrite_partitions(_few_files(current_bars(lake, dates).checkpoint()), BARS)
+        lake.publish(BARS, dates)
+    return dates
+
+
 def merge_summary(lake: Lakehouse, touched: list[date], interval: str = DEFAULT_INTERVAL) -> None:
     """Recompute the summary of the touched trade dates from all their stored bars."""
     if not touched:
         return
-    bars = lake.read("intraday_bars").where(F.col("trade_date").isin(touched) & (F.col("interval") == interval))
+    bars = current_bars(lake, touched).where(F.col("interval") == interval)
     lake.overwrite_partitions(summarize_days(bars, ["symbol"]).select(*SUMMARY_COLUMNS), "fct_market_summary")
     lake.publish("fct_market_summary", touched)
 
@@ -104,10 +133,10 @@ def upsert(lake: Lakehouse, new_raw: DataFrame, interval: str = DEFAULT_INTERVAL
 def initial_build(lake: Lakehouse, raw: DataFrame, interval: str = DEFAULT_INTERVAL) -> None:
     """Build the bar table and the summary from scratch from ``raw``."""
     bars = latest_bars(raw).withColumn("trade_date", F.to_date("ts"))
-    bars.write.mode("overwrite").partitionBy("trade_date").parquet(lake.path("intraday_bars"))
+    _few_files(bars).write.mode("overwrite").partitionBy("trade_date").parquet(lake.path(BARS))
     summary = summarize_days(read_bars(lake).where(F.col("interval") == interval), ["symbol"])
     summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("trade_date").parquet(
         lake.path("fct_market_summary")
     )
-    lake.publish("intraday_bars")
+    lake.publish(BARS)
     lake.publish("fct_market_summary")
